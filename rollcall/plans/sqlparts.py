@@ -88,11 +88,11 @@ def csv_cells(line: str) -> str:
     raw = f"regexp_extract_all(',' || {clean}, '{_CELL}', 1)"
     unq = (f"CASE WHEN regexp_matches(x, '{_QUOTED}') THEN replace(regexp_extract(x, '{_QUOTED}', 1), "
            f"'\"\"', '\"') || regexp_extract(x, '{_QUOTED}', 2) ELSE x END")
-    return f"list_transform({raw}, x -> {unq})"
+    return f"list_transform({raw}, lambda x: {unq})"
 
 
 def trimmed_cells(line: str) -> str:
-    return f"list_transform({csv_cells(line)}, y -> {strip('y')})"
+    return f"list_transform({csv_cells(line)}, lambda y: {strip('y')})"
 
 
 def cell(cells: str, pos: int | str) -> str:
