@@ -12,15 +12,15 @@ from rollcall.functions.numbers import to_double
 from rollcall.functions.text import graduation_year, parse_flag, recode_period
 from rollcall.plans import sqlparts as q
 from rollcall.sinks.runs import LoadRun
-from rollcall.sources.tables import distinct_rows, read_table
+from rollcall.sources.tables import distinct_rows, files_dated, read_table
 
 EXPORT_KEY = ["export_file", "row_no"]
 
 
 # ---------------------------------------------------------------- class attendance
 
-def typed_class_attendance(raw: DataFrame) -> DataFrame:
-    """Class attendance export rows to the attendance table's columns."""
+def typed_class_attendance(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Class attendance export rows to the attendance table's columns (plus ``keep``)."""
     dated = raw.withColumn("_date", parse_mdy(F.col("att_date")))
     d = F.col("_date")
     return dated.select(
@@ -34,31 +34,35 @@ def typed_class_attendance(raw: DataFrame) -> DataFrame:
         F.col("period"),
         school_year(d).alias("sy"),
         semester(d).alias("semester"),
+        *keep,
     )
 
 
-def class_attendance_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The class attendance export, one row per (file, row)."""
-    return distinct_rows(read_table(spark, tables_dir, "class_attendance"), EXPORT_KEY)
+def class_attendance_rows(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
+    """The class attendance export, one row per (file, row); only files dated ``run_date`` if given."""
+    raw = files_dated(read_table(spark, tables_dir, "class_attendance"), "export_file", run_date)
+    return distinct_rows(raw, EXPORT_KEY)
 
 
-def class_attendance_load(spark: SparkSession, tables_dir: str, run_root: str | None = None) -> DataFrame:
+def class_attendance_load(spark: SparkSession, tables_dir: str, run_date: str | None = None,
+                          run_root: str | None = None) -> DataFrame:
     """Load every class attendance export as one batch into an empty attendance table.
 
     Stored rows dated within the batch's range are replaced; the cleaned batch is
-    archived. Returns the table after the load.
+    archived. Returns the table after the load. ``run_date`` limits the batch to
+    files dated that day.
     """
-    batch = typed_class_attendance(class_attendance_rows(spark, tables_dir))
+    batch = typed_class_attendance(class_attendance_rows(spark, tables_dir, run_date))
     run = LoadRun(spark, "class_attendance", run_root)
     target = run.table("attendance", schemas.CLASS_ATTENDANCE, partition_by="date")
     run.load(batch, target, "reload", date_col="date", archive_name="attendance")
     return run.read(target, schemas.CLASS_ATTENDANCE)
 
 
-def _typed_class_attendance_sql(source: str) -> str:
+def _typed_class_attendance_sql(source: str, extra: str = "") -> str:
     d = q.mdy("att_date")
     return f"""
-SELECT {q.entry_id('export_file')} AS entryID, student_name AS name, CAST(student_id AS BIGINT) AS id,
+SELECT {extra}{q.entry_id('export_file')} AS entryID, student_name AS name, CAST(student_id AS BIGINT) AS id,
        {d} AS date, code, class_desc AS course, class_code AS class, period,
        {q.school_year(d)} AS sy, {q.semester(d)} AS semester
 FROM (SELECT DISTINCT * FROM {source})"""
@@ -191,8 +195,9 @@ LEFT JOIN student_exports r ON a.student_name = r.name"""
 
 # ---------------------------------------------------------------- half-day marks
 
-def typed_half_day(raw: DataFrame, week: str = "W01", senior_year: int = 2026) -> DataFrame:
-    """Half-day export rows to the half-day table's columns."""
+def typed_half_day(raw: DataFrame, week: str = "W01", senior_year: int = 2026,
+                   keep: tuple[str, ...] = ()) -> DataFrame:
+    """Half-day export rows to the half-day table's columns (plus ``keep``)."""
     return raw.select(
         entry_id(F.col("export_file")).alias("entryID"),
         F.lit(week).alias("week"),
@@ -203,23 +208,25 @@ def typed_half_day(raw: DataFrame, week: str = "W01", senior_year: int = 2026) -
         F.col("code"),
         parse_flag(F.col("excused")).alias("excused"),
         to_double(F.col("pct_absent")).alias("percentAbs"),
+        *keep,
     )
 
 
 def half_day_attendance_load(spark: SparkSession, tables_dir: str, week: str = "W01", senior_year: int = 2026,
-                             run_root: str | None = None) -> DataFrame:
-    """Load all half-day exports as one batch with a date-range reload; returns the table."""
-    batch = typed_half_day(read_table(spark, tables_dir, "half_day_marks"), week, senior_year)
+                             run_date: str | None = None, run_root: str | None = None) -> DataFrame:
+    """Load the half-day exports (of ``run_date`` if given) as one batch with a date-range reload."""
+    raw = files_dated(read_table(spark, tables_dir, "half_day_marks"), "export_file", run_date)
+    batch = typed_half_day(raw, week, senior_year)
     run = LoadRun(spark, "half_day", run_root)
     target = run.table("half_day", schemas.HALF_DAY, partition_by="date")
     run.load(batch, target, "reload", date_col="date", archive_name="half_day")
     return run.read(target, schemas.HALF_DAY)
 
 
-def _typed_half_day_sql(source: str, week: str = "W01", senior_year: int = 2026) -> str:
+def _typed_half_day_sql(source: str, week: str = "W01", senior_year: int = 2026, extra: str = "") -> str:
     flag = f"upper({q.strip('excused')})"
     return f"""
-SELECT {q.entry_id('export_file')} AS entryID, '{week}' AS week, {q.mdy('mark_date')} AS date,
+SELECT {extra}{q.entry_id('export_file')} AS entryID, '{week}' AS week, {q.mdy('mark_date')} AS date,
        student_name AS name, CAST(student_id AS BIGINT) AS id,
        {q.graduation_year('grade_level', senior_year)} AS yog, code,
        CASE WHEN {flag} IN ('Y','YES','T','TRUE','1') THEN true

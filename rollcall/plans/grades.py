@@ -13,7 +13,7 @@ from rollcall.operators.layout import compact_left, move_cell, pad_cells
 from rollcall.plans import sqlparts as q
 from rollcall.sinks.runs import LoadRun
 from rollcall.sources.grid import cell, report_grid
-from rollcall.sources.tables import read_table
+from rollcall.sources.tables import files_dated, read_table
 
 # Gradebook cell positions: name, id, course, score, spilled score.
 GRADEBOOK = {"name": 1, "id": 4, "course": 5, "score": 9, "spill": 10}
@@ -46,9 +46,10 @@ def typed_grades(grid: DataFrame, week: str, sy: str) -> DataFrame:
 
 
 def grades_load(spark: SparkSession, tables_dir: str, week: str = "W01", sy: str = "SY26",
-                run_root: str | None = None) -> DataFrame:
+                run_date: str | None = None, run_root: str | None = None) -> DataFrame:
     """Append weekly grade snapshots from headerless gradebook exports; returns the table."""
-    grid = report_grid(read_table(spark, tables_dir, "report_lines"), "grades/")
+    lines = files_dated(read_table(spark, tables_dir, "report_lines"), "file", run_date)
+    grid = report_grid(lines, "grades/")
     run = LoadRun(spark, "grades", run_root)
     target = run.table("grades", schemas.GRADES)
     run.load(typed_grades(grid, week, sy), target, "append", archive_name="grades")
@@ -123,9 +124,11 @@ def typed_assignments(grid: DataFrame, term: str = "-") -> DataFrame:
     return rows.select(entry_id(F.col("file")).alias("entryID"), F.lit(term).alias("term"), *text, *counts)
 
 
-def assignments_load(spark: SparkSession, tables_dir: str, term: str = "-", run_root: str | None = None) -> DataFrame:
+def assignments_load(spark: SparkSession, tables_dir: str, term: str = "-", run_date: str | None = None,
+                     run_root: str | None = None) -> DataFrame:
     """Append one typed row per assignment from grade-distribution reports; returns the table."""
-    grid = report_grid(read_table(spark, tables_dir, "report_lines"), "assignments/", first_line=3)
+    lines = files_dated(read_table(spark, tables_dir, "report_lines"), "file", run_date)
+    grid = report_grid(lines, "assignments/", first_line=3)
     run = LoadRun(spark, "assignments", run_root)
     target = run.table("assignments", schemas.ASSIGNMENTS)
     run.load(typed_assignments(grid, term), target, "append", archive_name="assignments")

@@ -69,7 +69,7 @@ def replace(df: DataFrame, table: str, schema: StructType) -> None:
 
 
 @contextlib.contextmanager
-def _dynamic_partition_overwrite(spark: SparkSession):
+def dynamic_partition_overwrite(spark: SparkSession):
     """Overwrite only the partitions present in the written rows, for this block only."""
     key = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(key)
@@ -134,7 +134,7 @@ def reload_date_range(df: DataFrame, table: str, date_col: str, order_col: str |
         kept_dates = {r[0] for r in dated.select(date_col).distinct().collect()}
         stale = [d for d in _partition_dates(spark, table, date_col)
                  if d not in kept_dates and any(lo <= d <= hi for _, lo, hi in ranges)]
-        with _dynamic_partition_overwrite(spark):
+        with dynamic_partition_overwrite(spark):
             _to_table_layout(dated, table).hint("rebalance", date_col).write.insertInto(table, overwrite=True)
         if stale:
             specs = ", ".join(f"PARTITION (`{date_col}` = '{d.isoformat()}')" for d in sorted(stale))

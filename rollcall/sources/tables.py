@@ -18,3 +18,19 @@ def distinct_rows(df: DataFrame, keys: list[str]) -> DataFrame:
     that holds many copies is still spread over many tasks.
     """
     return df.dropDuplicates(keys)
+
+
+def files_dated(df: DataFrame, path_col: str, run_date: str | None) -> DataFrame:
+    """Rows of files whose name carries the date ``run_date`` (yyyyMMdd); all rows when None.
+
+    The substring test reaches the Parquet scan as a pushed filter; the exact
+    test then checks that it is the file name's date.
+    """
+    if run_date is None:
+        return df
+    from pyspark.sql import functions as F
+
+    from rollcall.functions.dates import file_date_digits
+
+    path = F.col(path_col)
+    return df.where(path.contains(run_date) & (file_date_digits(path) == F.lit(run_date)))
