@@ -19,6 +19,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Folder listings of partitioned tables run as one small job, not one task per folder.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
 }
 
 

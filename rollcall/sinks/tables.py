@@ -80,6 +80,30 @@ def dynamic_partition_overwrite(spark: SparkSession):
         spark.conf.set(key, before)
 
 
+# Rows per output file when a partitioned write spreads one partition value over several tasks.
+ROWS_PER_FILE = 1_000_000
+
+
+def spread_partitions(df: DataFrame, part_col: str, counts: dict, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Lay rows out for a partitioned write: each partition value goes to
+    ``ceil(rows / rows_per_file)`` hash buckets, so a busy day is written by many
+    tasks and a quiet one by a single task (one file).
+
+    ``counts`` maps partition values to row counts; it has one entry per value
+    (calendar days), which bounds its size. The explicit partition count keeps
+    adaptive execution from folding many small partition values into one task.
+    """
+    spark = df.sparkSession
+    buckets = {k: max(1, -(-n // rows_per_file)) for k, n in counts.items()}
+    if max(buckets.values(), default=1) == 1:
+        salt = F.lit(0)
+    else:
+        lookup = F.create_map(*[F.lit(x) for k, b in buckets.items() for x in (k, b)])
+        salt = F.pmod(F.xxhash64(*df.columns), F.coalesce(F.element_at(lookup, F.col(part_col)), F.lit(1)))
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, F.col(part_col), salt)
+
+
 def _partition_dates(spark: SparkSession, table: str, col: str) -> list[_dt.date]:
     dates = []
     for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
@@ -131,11 +155,11 @@ def reload_date_range(df: DataFrame, table: str, date_col: str, order_col: str |
 
     if ranges:
         dated = survivors.where(F.col(date_col).isNotNull())
-        kept_dates = {r[0] for r in dated.select(date_col).distinct().collect()}
+        counts = {r[0]: r[1] for r in dated.groupBy(date_col).count().collect()}
         stale = [d for d in _partition_dates(spark, table, date_col)
-                 if d not in kept_dates and any(lo <= d <= hi for _, lo, hi in ranges)]
+                 if d not in counts and any(lo <= d <= hi for _, lo, hi in ranges)]
         with dynamic_partition_overwrite(spark):
-            _to_table_layout(dated, table).hint("rebalance", date_col).write.insertInto(table, overwrite=True)
+            spread_partitions(_to_table_layout(dated, table), date_col, counts).write.insertInto(table, overwrite=True)
         if stale:
             specs = ", ".join(f"PARTITION (`{date_col}` = '{d.isoformat()}')" for d in sorted(stale))
             spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
