@@ -167,14 +167,20 @@ def reload_date_range(df: DataFrame, table: str, date_col: str, order_col: str |
     _to_table_layout(nulls, table).write.insertInto(table)
 
 
+def csv_writer(df: DataFrame, mode: str):
+    """A CSV writer with a header that keeps values exactly (Spark trims spaces by default)."""
+    return (df.write.mode(mode).option("header", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+
+
 def archive_snapshot(df: DataFrame, root: str, name: str, as_of: _dt.datetime | None = None) -> str:
     """Write cleaned rows as a CSV snapshot ``<root>/<name>-yyyy-MM-dd_HH-mm-ss``; returns the path."""
     as_of = as_of or _dt.datetime.now()
     path = f"{root.rstrip('/')}/{name}-{as_of:%Y-%m-%d_%H-%M-%S}"
-    df.write.mode("errorifexists").option("header", True).csv(path)
+    csv_writer(df, "errorifexists").csv(path)
     return path
 
 
 def export_csv(df: DataFrame, path: str) -> None:
     """Write a result as CSV with a header, replacing an earlier export at ``path``."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    csv_writer(df, "overwrite").csv(path)

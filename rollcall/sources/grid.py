@@ -84,7 +84,7 @@ def read_grid_files(spark: SparkSession, path: str) -> DataFrame:
     dropped when empty. Quoted cells may not span lines. A file is one task;
     flat exports of any size go through ``spark.read.csv`` instead.
     """
-    raw = (spark.read.option("wholetext", True).text(path)
+    raw = (spark.read.text(path, wholetext=True)
            .select(F.col("_metadata.file_path").alias("file"), F.col("value")))
     parts = F.split(F.col("value"), r"\r?\n", -1)
     exploded = raw.select("file", F.posexplode(parts).alias("pos", "line"),

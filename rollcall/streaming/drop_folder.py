@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from rollcall.functions.dates import file_date_digits
-from rollcall.sinks.tables import dynamic_partition_overwrite, reload_date_range, stage
+from rollcall.sinks.tables import csv_writer, dynamic_partition_overwrite, reload_date_range, stage
 from rollcall.sources.tables import distinct_rows
 
 BATCH_ID = "batch_id"
@@ -64,7 +64,7 @@ def reload_batches(table: str, typed: Callable[..., DataFrame], path_col: str =
         cleaned = stage(typed(rows, keep=("_file_order",)))
         reload_date_range(cleaned, table, "date", order_col="_file_order", already_staged=True)
         if archive_root:
-            cleaned.drop("_file_order").write.mode("overwrite").option("header", True).csv(
+            csv_writer(cleaned.drop("_file_order"), "overwrite").csv(
                 f"{archive_root}/{archive_name}-batch-{batch_id:06d}")
 
     return apply
