@@ -29,7 +29,8 @@ def carry_forward(df: DataFrame, by: list[str], order: str, values: dict[str, Co
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = base.withColumns({f"_l_{n}": F.last(f"_v_{n}", ignorenulls=True).over(in_chunk) for n in names})
 
-    # Last value of each chunk: the max of (order, value) over its non-null rows.
+    # Last value of each chunk: the max of (order, value) over its non-null rows,
+    # combined map-side before a shuffle of one row per chunk.
     summary = base.groupBy(*by, "_chunk").agg(*[
         F.max(F.when(F.col(f"_v_{n}").isNotNull(), F.struct(F.col(order).alias("o"), F.col(f"_v_{n}").alias("v"))))
         .getField("v").alias(f"_s_{n}") for n in names])

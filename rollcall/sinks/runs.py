@@ -59,4 +59,5 @@ class LoadRun:
 
     def read(self, table: str, schema: StructType) -> DataFrame:
         """The table's content with the columns in declared order."""
+        self.spark.catalog.refreshTable(table)
         return self.spark.table(table).select(*[f.name for f in schema.fields])

@@ -16,6 +16,13 @@ from rollcall.sinks.tables import create_table
 EXPORT_KEY = ["export_file", "row_no"]
 
 
+def _read(spark: SparkSession, table: str, schema) -> DataFrame:
+    """The table's declared columns. Batches write through the stream's own session,
+    so this session's cached file listing is refreshed first."""
+    spark.catalog.refreshTable(table)
+    return spark.table(table).select(*schema.fieldNames())
+
+
 def ingest_class_attendance(spark: SparkSession, drop_folder: str, source_schema, table: str, checkpoint: str,
                             archive_root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Apply each dropped class attendance file once, as a date-range reload of ``table``."""
@@ -23,7 +30,7 @@ def ingest_class_attendance(spark: SparkSession, drop_folder: str, source_schema
     apply = reload_batches(table, typed_class_attendance, key=EXPORT_KEY, archive_root=archive_root,
                            archive_name="attendance")
     consume_drop_folder(spark, drop_folder, source_schema, apply, checkpoint, files_per_batch=files_per_batch)
-    return spark.table(table).select(*schemas.CLASS_ATTENDANCE.fieldNames())
+    return _read(spark, table, schemas.CLASS_ATTENDANCE)
 
 
 def ingest_half_day(spark: SparkSession, drop_folder: str, source_schema, table: str, checkpoint: str,
@@ -36,7 +43,7 @@ def ingest_half_day(spark: SparkSession, drop_folder: str, source_schema, table:
 
     apply = reload_batches(table, typed)
     consume_drop_folder(spark, drop_folder, source_schema, apply, checkpoint, files_per_batch=files_per_batch)
-    return spark.table(table).select(*schemas.HALF_DAY.fieldNames())
+    return _read(spark, table, schemas.HALF_DAY)
 
 
 def ingest_swipes(spark: SparkSession, drop_folder: str, source_schema, table: str, checkpoint: str,
@@ -45,7 +52,7 @@ def ingest_swipes(spark: SparkSession, drop_folder: str, source_schema, table: s
     create_table(spark, table, batch_keyed_table_schema(schemas.SWIPES), partition_by=BATCH_ID)
     apply = append_batches(table, typed_swipes, key=EXPORT_KEY)
     consume_drop_folder(spark, drop_folder, source_schema, apply, checkpoint, files_per_batch=files_per_batch)
-    return spark.table(table).select(*schemas.SWIPES.fieldNames())
+    return _read(spark, table, schemas.SWIPES)
 
 
 def ingest_total_attendance(spark: SparkSession, drop_folder: str, source_schema, table: str, checkpoint: str,
@@ -58,4 +65,4 @@ def ingest_total_attendance(spark: SparkSession, drop_folder: str, source_schema
 
     apply = append_batches(table, repair)
     consume_drop_folder(spark, drop_folder, source_schema, apply, checkpoint, files_per_batch=files_per_batch)
-    return spark.table(table).select(*schemas.DAY_COUNTS.fieldNames())
+    return _read(spark, table, schemas.DAY_COUNTS)
