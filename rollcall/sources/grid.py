@@ -36,7 +36,7 @@ def unquote(cell: Column) -> Column:
 def split_csv_line(line: Column) -> Column:
     """Split one CSV line at commas outside double quotes into an array of cells."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), clean_line(line)), F.lit(CELL), F.lit(1))
-    return F.transform(raw, unquote)
+    return F.transform(raw, lambda c: F.when(c.startswith('"'), unquote(c)).otherwise(c))
 
 
 def strip_cells(cells: Column) -> Column:
@@ -73,7 +73,11 @@ def report_grid(lines: DataFrame, prefix: str | None = None, first_line: int = 1
     cells = split_csv_line(F.col("line"))
     if trim:
         cells = strip_cells(cells)
-    return df.select("file", F.col("line_no").alias("row_no"), cells.alias("cells"))
+    # The row is emitted by a generator so that later filters on cell values run
+    # on the parsed cells; otherwise the optimizer pushes them below this
+    # projection with the whole split inlined, and every line is split twice.
+    row = F.struct(F.col("file"), F.col("line_no").alias("row_no"), cells.alias("cells"))
+    return df.select(F.inline(F.array(row)))
 
 
 def read_grid_files(spark: SparkSession, path: str) -> DataFrame:
