@@ -50,9 +50,25 @@ def _to_table_layout(df: DataFrame, table: str) -> DataFrame:
     return conform(df, target)
 
 
+def partition_column(spark: SparkSession, table: str) -> str | None:
+    """The table's partition column, if it has one."""
+    parts = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+    return parts[0] if parts else None
+
+
 def append(df: DataFrame, table: str) -> None:
-    """Append ``df`` (conformed to the table's schema) to ``table``."""
-    _to_table_layout(df, table).write.insertInto(table)
+    """Append ``df`` (conformed to the table's schema) to ``table``.
+
+    Rows for a partitioned table are first laid out by partition value (see
+    ``spread_partitions``); the per-value counts that needs are one row per value.
+    """
+    rows = _to_table_layout(df, table)
+    part = partition_column(df.sparkSession, table)
+    if part is not None:
+        counts = {r[0]: r[1] for r in rows.groupBy(part).count().collect()}
+        if counts:
+            rows = spread_partitions(rows, part, counts)
+    rows.write.insertInto(table)
 
 
 def refill(df: DataFrame, table: str) -> None:
