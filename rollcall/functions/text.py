@@ -77,6 +77,11 @@ def text_after_first(col: Column, marker: str) -> Column:
     return F.when(pos > 0, F.substring(col, pos + len(marker), 1 << 30))
 
 
+def text_after_prefix(col: Column, prefix: str) -> Column:
+    """Trimmed remainder of a value starting with ``prefix``; null otherwise."""
+    return F.when(col.startswith(prefix), strip(F.substring(col, len(prefix) + 1, 1 << 30)))
+
+
 def number_after_first(col: Column, marker: str) -> Column:
     """The digits right after the first ``marker``, as a bigint; null when there are none."""
     digits = F.regexp_extract(text_after_first(col, marker), r"^([0-9]+)", 1)

@@ -24,11 +24,12 @@ def pivot_measures(df: DataFrame, index: str, column: str, measures: list[str],
     Absent pairs are null; a pair given twice for one index fails the job.
     ``values`` is passed explicitly so no job is spent discovering them.
     """
-    checked = df.withColumn("_dup", F.count(F.lit(1)).over(Window.partitionBy(index, column)))
-    checked = checked.withColumn("_guard", F.when(F.col("_dup") > 1, F.raise_error(
-        F.concat(F.lit("duplicate pivot pair: "), F.col(index).cast("string"), F.lit("/"), F.col(column)))))
-    wide = checked.groupBy(index).pivot(column, values).agg(
-        *[F.first(F.col(m)).alias(m) for m in measures], F.max("_guard").alias("_g"))
+    dup = F.count(F.lit(1)).over(Window.partitionBy(index, column)) > 1
+    failure = F.raise_error(F.concat(F.lit("duplicate pivot pair: "), F.col(index).cast("string"), F.lit("/"),
+                                     F.col(column)))
+    # The guard sits inside every measure, so it cannot be pruned away.
+    checked = df.select(index, column, *[F.when(dup, failure).otherwise(F.col(m)).alias(m) for m in measures])
+    wide = checked.groupBy(index).pivot(column, values).agg(*[F.first(F.col(m)).alias(m) for m in measures])
     cols = [F.col(index)]
     for m in measures:
         for v in values:

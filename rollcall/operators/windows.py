@@ -59,3 +59,15 @@ def first_after(df: DataFrame, by: list[str], order: str, opener: Column, value:
         F.min(F.struct(F.col(order).alias("row"), F.col("_value").alias("value"))).alias("_first"))
     return first.select(*by, "opener_row", F.col("_first.row").alias("value_row"),
                         F.col("_first.value").alias("value"))
+
+
+def next_row_value(rows: DataFrame, source: DataFrame, by: list[str], order: str, value: Column,
+                   alias: str) -> DataFrame:
+    """Add ``alias`` to ``rows``: ``value`` of the ``source`` row whose integer ``order``
+    is one more, within ``by``; null when there is no such row.
+
+    An equi join on the next row number replaces a ``lead`` window, so no file
+    is gathered into one task.
+    """
+    nxt = source.select(*by, (F.col(order) - 1).alias(order), value.alias(alias))
+    return rows.join(nxt, [*by, order], "left")

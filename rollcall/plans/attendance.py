@@ -10,6 +10,7 @@ from rollcall.functions.dates import entry_id, file_date, file_date_digits, norm
     school_year, semester
 from rollcall.functions.numbers import to_double
 from rollcall.functions.text import graduation_year, parse_flag, recode_period
+from rollcall.operators.lookups import lookup_override
 from rollcall.plans import sqlparts as q
 from rollcall.sinks.runs import LoadRun
 from rollcall.sources.tables import distinct_rows, files_dated, read_table
@@ -181,10 +182,11 @@ FROM (SELECT DISTINCT period FROM class_attendance)"""
 
 def attendance_roster_override(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attendance rows with the id replaced by every roster id whose name matches exactly."""
-    rows = class_attendance_rows(spark, tables_dir).select("export_file", "row_no", "student_name")
+    rows = class_attendance_rows(spark, tables_dir).select(
+        "export_file", "row_no", "student_name", F.col("student_id").alias("id"))
     roster = read_table(spark, tables_dir, "student_exports").select(
         F.col("name").alias("student_name"), F.col("student_id").alias("id"))
-    return rows.join(roster, "student_name", "left").select("export_file", "row_no", "student_name", "id")
+    return lookup_override(rows, roster, "student_name", "id").select("export_file", "row_no", "student_name", "id")
 
 
 ATTENDANCE_ROSTER_OVERRIDE_SQL = """

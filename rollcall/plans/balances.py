@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from rollcall import schemas
 from rollcall.functions.dates import entry_id
 from rollcall.functions.numbers import parse_accounting, parse_percent, to_double, to_long
-from rollcall.functions.text import extract_amount, strip
+from rollcall.functions.text import extract_amount, strip, text_after_prefix
 from rollcall.operators.reshape import append_summary_rows
-from rollcall.operators.windows import carry_forward, first_after
+from rollcall.operators.windows import carry_forward, first_after, next_row_value
 from rollcall.plans import sqlparts as q
 from rollcall.sinks.runs import LoadRun
 from rollcall.sinks.tables import export_csv
@@ -77,12 +77,10 @@ def statement_balances(spark: SparkSession, tables_dir: str, export_path: str |
     """
     grid = report_grid(read_table(spark, tables_dir, "report_lines"), "statements/")
     c1 = cell(F.col("cells"), 1)
-    balance = F.when(c1.startswith(BALANCE_TEXT), strip(F.substring(c1, len(BALANCE_TEXT) + 1, 1 << 30)))
-    pairs = first_after(grid, ["file"], "row_no", c1.contains(LABEL_TEXT),
-                        F.when(balance != "", balance))
-    names = grid.select("file", (F.col("row_no") - 1).alias("opener_row"),
-                        cell(F.col("cells"), 2).alias("NAME"))
-    out = pairs.join(names, ["file", "opener_row"], "left").select("NAME", F.col("value").alias("BALANCE"))
+    balance = text_after_prefix(c1, BALANCE_TEXT)
+    pairs = first_after(grid, ["file"], "row_no", c1.contains(LABEL_TEXT), F.when(balance != "", balance))
+    labels = pairs.select("file", F.col("opener_row").alias("row_no"), F.col("value").alias("BALANCE"))
+    out = next_row_value(labels, grid, ["file"], "row_no", cell(F.col("cells"), 2), "NAME").select("NAME", "BALANCE")
     if export_path:
         export_csv(out, export_path)
     return out

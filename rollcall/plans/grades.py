@@ -10,6 +10,7 @@ from rollcall.functions.dates import entry_id
 from rollcall.functions.numbers import to_long, to_long_strict
 from rollcall.functions.text import is_blank, recode_period, split_score
 from rollcall.operators.layout import compact_left, move_cell, pad_cells
+from rollcall.operators.project import coalesce_spill, drop_total_rows
 from rollcall.plans import sqlparts as q
 from rollcall.sinks.runs import LoadRun
 from rollcall.sources.grid import cell, report_grid
@@ -26,8 +27,7 @@ def typed_grades(grid: DataFrame, week: str, sy: str) -> DataFrame:
     that is empty, has spilled into cell 10.
     """
     cells = F.col("cells")
-    score = F.when(cell(cells, GRADEBOOK["score"]) != "", cell(cells, GRADEBOOK["score"])) \
-        .otherwise(cell(cells, GRADEBOOK["spill"]))
+    score = coalesce_spill(cell(cells, GRADEBOOK["score"]), cell(cells, GRADEBOOK["spill"]))
     percent, letter = split_score(score)
     rows = grid.withColumn("_id", to_long(cell(cells, GRADEBOOK["id"]))).where(F.col("_id").isNotNull())
     return rows.select(
@@ -115,8 +115,7 @@ def typed_assignments(grid: DataFrame, term: str = "-") -> DataFrame:
     count that is not an integer fails the load.
     """
     values = compact_left(F.col("cells"))
-    rows = grid.withColumn("_v", values).where(
-        (F.size("_v") > 0) & ~F.lower(F.get(F.col("_v"), 0)).contains("totals"))
+    rows = grid.withColumn("_v", values).where((F.size("_v") > 0) & drop_total_rows(F.get(F.col("_v"), 0)))
     v = F.col("_v")
     text = [F.get(v, i).alias(n) for i, n in enumerate(ASSIGNMENT_FIELDS)]
     text[2] = recode_period(F.get(v, 2)).alias("period")
