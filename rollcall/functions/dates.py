@@ -21,19 +21,22 @@ def parse_mdy(col: Column, pivot: int = CENTURY_PIVOT) -> Column:
     """``M/D/YY`` or ``M/D/YYYY`` text to a date.
 
     Two-digit years below ``pivot`` are 20xx, the others 19xx. Null, other forms
-    and impossible dates (``13/45/24``, ``2/30/25``) give null.
+    and impossible dates (``13/45/24``, ``2/30/25``) give null. The day is
+    checked against the month's length before the date is built, so nothing
+    fails under ANSI mode and no formatter parses text.
     """
     s = strip(col)
-    ok = s.rlike(MDY)
-    month = F.regexp_extract(s, MDY, 1)
-    day = F.regexp_extract(s, MDY, 2)
-    year_text = F.regexp_extract(s, MDY, 3)
-    year_num = year_text.cast("int")
+    parts = F.split(s, "/")
+    month = F.get(parts, 0).try_cast("int")
+    day = F.get(parts, 1).try_cast("int")
+    year_text = F.get(parts, 2)
+    year_num = year_text.try_cast("int")
     year = (F.when(F.length(year_text) == 4, year_num)
              .when(year_num < pivot, year_num + 2000)
              .otherwise(year_num + 1900))
-    iso = F.concat_ws("-", F.lpad(year.cast("string"), 4, "0"), F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.when(ok, F.try_to_date(iso, "yyyy-MM-dd"))
+    month_ok = s.rlike(MDY) & month.between(1, 12)
+    month_days = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    return F.when(month_ok, F.when(day.between(1, month_days), F.make_date(year, month, day)))
 
 
 def file_name(path: Column) -> Column:

@@ -4,14 +4,19 @@ Used to group student ids that share names. Labels start as each id itself; ever
 round a name takes the smallest label among its ids, then every id the smallest
 label among its names. Rounds stop when no label changes, so the number of
 rounds follows the longest chain of links, not the data size. Each round's
-labels are checkpointed to the shared folder to keep the plan short.
+labels are written to the shared folder, which keeps every plan one round long.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.session import shared_dir
+from rollcall.sinks.tables import stage
+
 
 def connected_components(edges: DataFrame, node: str, link: str, max_rounds: int = 100) -> DataFrame:
     """``edges(node, link)`` to ``(node, component)``, component = smallest node connected.
@@ -19,11 +24,12 @@ def connected_components(edges: DataFrame, node: str, link: str, max_rounds: int
     Aggregations combine map-side, so a link shared by a huge number of nodes is
     pre-reduced before the shuffle rather than gathered into one task.
     """
-    e = edges.select(F.col(node).alias("n"), F.col(link).alias("k")).distinct().checkpoint(eager=True)
+    root = f"{shared_dir(edges.sparkSession)}/rollcall-components/{uuid.uuid4().hex}"
+    e = stage(edges.select(F.col(node).alias("n"), F.col(link).alias("k")).distinct(), f"{root}/edges")
     labels = e.select("n").distinct().withColumn("label", F.col("n"))
-    for _ in range(max_rounds):
+    for step in range(max_rounds):
         by_link = e.join(labels, "n").groupBy("k").agg(F.min("label").alias("label"))
-        new = e.join(by_link, "k").groupBy("n").agg(F.min("label").alias("label")).checkpoint(eager=True)
+        new = stage(e.join(by_link, "k").groupBy("n").agg(F.min("label").alias("label")), f"{root}/labels-{step}")
         changed = (new.alias("a").join(labels.alias("b"), "n")
                    .where(F.col("a.label") != F.col("b.label")).limit(1).count())
         labels = new

@@ -39,7 +39,7 @@ class LoadRun:
         ``mode`` is ``append``, ``refill``, ``replace`` (needs ``schema``) or
         ``reload`` (needs ``date_col``; ``order_col`` orders several files).
         """
-        staged = tables.stage(batch)
+        staged = tables.stage(batch, f"{self.root}/staging/{uuid.uuid4().hex}")
         if mode == "append":
             tables.append(staged, table)
         elif mode == "refill":

@@ -7,7 +7,7 @@
   date range (null-dated rows always survive), then append the batch.
 
 Every load first stages the batch: it is computed, validated by the declared
-casts and checkpointed to the shared folder before the target is touched, so a
+casts and written to the shared folder before the target is touched, so a
 bad batch fails without changing stored rows and the target and the archive
 read the same materialized rows.
 """
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import contextlib
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,10 +40,18 @@ def create_table(spark: SparkSession, table: str, schema: StructType,
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(schema)}) USING parquet{parts}")
 
 
-def stage(df: DataFrame) -> DataFrame:
-    """Compute and checkpoint a batch, cutting its lineage. Cast failures surface here."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def stage(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute a batch once and write it as Parquet in the shared folder; returns the written rows.
+
+    Cast failures surface here, before any target is touched, and the returned
+    frame has no lineage back to the sources. ``path`` defaults to a new folder
+    under ``spark.checkpoint.dir``; writing to an existing ``path`` replaces it,
+    so a retried batch stages the same way.
+    """
+    spark = df.sparkSession
+    path = path or f"{shared_dir(spark)}/rollcall-stage/{uuid.uuid4().hex}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def _to_table_layout(df: DataFrame, table: str) -> DataFrame:

@@ -11,13 +11,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def distinct_rows(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Keep one row per key, for exports where rows sharing the key are copies.
+    """One row per key, for exports where rows sharing ``keys`` are copies.
 
-    A file delivered twice repeats every row; the copies are identical, so which
-    one survives does not matter. The shuffle hashes the whole key, so a file
-    that holds many copies is still spread over many tasks.
+    A file delivered twice repeats every row identically, so dropping duplicate
+    rows keeps one per key; rows that share the key but differ are both kept
+    rather than one being lost. Copies collapse in the map-side hash
+    aggregation, so a file delivered many times never reaches one task whole.
     """
-    return df.dropDuplicates(keys)
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"key columns not found: {missing}")
+    return df.distinct()
 
 
 def files_dated(df: DataFrame, path_col: str, run_date: str | None) -> DataFrame:

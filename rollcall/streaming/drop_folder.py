@@ -50,18 +50,19 @@ def file_order(path_col: str) -> F.Column:
     return F.concat(F.coalesce(file_date_digits(F.col(path_col)), F.lit("00000000")), F.lit("|"), F.col(path_col))
 
 
-def reload_batches(table: str, typed: Callable[..., DataFrame], path_col: str = "export_file",
+def reload_batches(table: str, typed: Callable[..., DataFrame], stage_root: str, path_col: str = "export_file",
                    key: list[str] | None = None, archive_root: str | None = None,
                    archive_name: str = "batch") -> Callable[[DataFrame, int], None]:
     """Batch function: each file of the batch reloads its own date range, in file order.
 
     ``typed(rows, keep=...)`` turns raw rows into the table's columns. Rows
-    sharing ``key`` within a file are copies and count once.
+    sharing ``key`` within a file are copies and count once. Each batch is
+    staged under ``stage_root`` by batch id, so a retry restages in place.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = distinct_rows(batch, key) if key else batch
         rows = rows.withColumn("_file_order", file_order(path_col))
-        cleaned = stage(typed(rows, keep=("_file_order",)))
+        cleaned = stage(typed(rows, keep=("_file_order",)), f"{stage_root}/batch-{batch_id:06d}")
         reload_date_range(cleaned, table, "date", order_col="_file_order", already_staged=True)
         if archive_root:
             csv_writer(cleaned.drop("_file_order"), "overwrite").csv(

@@ -27,8 +27,8 @@ def ingest_class_attendance(spark: SparkSession, drop_folder: str, source_schema
                             archive_root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Apply each dropped class attendance file once, as a date-range reload of ``table``."""
     create_table(spark, table, schemas.CLASS_ATTENDANCE, partition_by="date")
-    apply = reload_batches(table, typed_class_attendance, key=EXPORT_KEY, archive_root=archive_root,
-                           archive_name="attendance")
+    apply = reload_batches(table, typed_class_attendance, f"{checkpoint}-staging", key=EXPORT_KEY,
+                           archive_root=archive_root, archive_name="attendance")
     consume_drop_folder(spark, drop_folder, source_schema, apply, checkpoint, files_per_batch=files_per_batch)
     return _read(spark, table, schemas.CLASS_ATTENDANCE)
 
@@ -41,7 +41,7 @@ def ingest_half_day(spark: SparkSession, drop_folder: str, source_schema, table:
     def typed(rows, keep=()):
         return typed_half_day(rows, week, senior_year, keep)
 
-    apply = reload_batches(table, typed)
+    apply = reload_batches(table, typed, f"{checkpoint}-staging")
     consume_drop_folder(spark, drop_folder, source_schema, apply, checkpoint, files_per_batch=files_per_batch)
     return _read(spark, table, schemas.HALF_DAY)
 
