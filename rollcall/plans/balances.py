@@ -10,7 +10,7 @@ from rollcall.functions.dates import entry_id
 from rollcall.functions.numbers import parse_accounting, parse_percent, to_double, to_long
 from rollcall.functions.text import extract_amount, strip, text_after_prefix
 from rollcall.operators.reshape import append_summary_rows
-from rollcall.operators.windows import carry_forward, first_after, next_row_value
+from rollcall.operators.windows import DEFAULT_CHUNK_ROWS, carry_forward, first_after, next_row_value
 from rollcall.plans import sqlparts as q
 from rollcall.sinks.runs import LoadRun
 from rollcall.sinks.tables import export_csv
@@ -20,14 +20,14 @@ from rollcall.sources.tables import read_table
 STATEMENT_START = "This is a"
 
 
-def typed_account_balances(grid: DataFrame) -> DataFrame:
+def typed_account_balances(grid: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Statement lines with the id carried down from the nearest filled id cell above.
 
     A statement with no id above it fails the job, naming its file and line.
     """
     cells = F.col("cells")
     id_text = strip(cell(cells, 3))
-    marked = carry_forward(grid, ["file"], "row_no", {"_id": F.when(id_text != "", id_text)})
+    marked = carry_forward(grid, ["file"], "row_no", {"_id": F.when(id_text != "", id_text)}, chunk_rows)
     statements = marked.where(cell(cells, 1).startswith(STATEMENT_START))
     missing = F.raise_error(F.concat(F.lit("statement before any id: "), F.col("file"),
                                      F.lit(" line "), F.col("row_no").cast("string")))
@@ -69,7 +69,8 @@ LABEL_TEXT = "To the parent/guardian of:"
 BALANCE_TEXT = "This is a current statement of your account.  The total amount due is  "
 
 
-def statement_balances(spark: SparkSession, tables_dir: str, export_path: str | None = None) -> DataFrame:
+def statement_balances(spark: SparkSession, tables_dir: str, export_path: str | None = None,
+                       chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Pair each addressee with the first amount due after their label, from printed letters.
 
     The name sits in cell 2 of the line after the label, found by joining on the
@@ -78,7 +79,8 @@ def statement_balances(spark: SparkSession, tables_dir: str, export_path: str |
     grid = report_grid(read_table(spark, tables_dir, "report_lines"), "statements/")
     c1 = cell(F.col("cells"), 1)
     balance = text_after_prefix(c1, BALANCE_TEXT)
-    pairs = first_after(grid, ["file"], "row_no", c1.contains(LABEL_TEXT), F.when(balance != "", balance))
+    pairs = first_after(grid, ["file"], "row_no", c1.contains(LABEL_TEXT), F.when(balance != "", balance),
+                        chunk_rows)
     labels = pairs.select("file", F.col("opener_row").alias("row_no"), F.col("value").alias("BALANCE"))
     out = next_row_value(labels, grid, ["file"], "row_no", cell(F.col("cells"), 2), "NAME").select("NAME", "BALANCE")
     if export_path:
@@ -156,9 +158,11 @@ def data_quality_load(spark: SparkSession, tables_dir: str, week: str = "W01", e
         F.lit(week).alias("week"))
     files = read_table(spark, tables_dir, "report_lines").where(
         F.col("file").startswith("data-quality/")).select("file").distinct()
-    summary = files.crossJoin(spark.createDataFrame(
-        [(m, errors if i < 2 else None, float(percent) if i < 2 else None) for i, m in enumerate(SUMMARY_MEASURES)],
-        "measure string, errorCount bigint, percentError double")).select(
+    supplied = F.array(*[F.struct(F.lit(m).alias("measure"),
+                                  F.lit(errors if i < 2 else None).cast("bigint").alias("errorCount"),
+                                  F.lit(float(percent) if i < 2 else None).cast("double").alias("percentError"))
+                         for i, m in enumerate(SUMMARY_MEASURES)])
+    summary = files.select("file", F.inline(supplied)).select(
         "file", F.lit("total").alias("qualityArea"), "measure", F.lit(None).cast("double").alias("weight"),
         "errorCount", "percentError", F.lit(grade).alias("grade"), F.lit(week).alias("week"))
     batch = append_summary_rows(rows, summary).drop("file")

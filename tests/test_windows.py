@@ -50,3 +50,36 @@ def test_first_after_pairs_like_printed_letters(spark):
                                "file string, row_no long, label string, bal string")
     got = first_after(df, ["file"], "row_no", F.col("label").isNotNull(), F.col("bal"), chunk_rows=2)
     assert sorted((r["opener_row"], r["value"]) for r in got.collect()) == [(1, "5.00"), (5, "7.00")]
+
+
+def test_report_repairs_do_not_depend_on_chunking(spark, data_root):
+    from rollcall.plans import balances, reports
+    from rollcall.sources.grid import report_grid
+
+    lines = spark.read.parquet(f"{data_root}/sf0.001/report_lines.parquet")
+    whole = reports.repair_attendance_report(lines, "total-attendance/", "W01")
+    chunked = reports.repair_attendance_report(lines, "total-attendance/", "W01", chunk_rows=7)
+    assert whole.count() > 0
+    assert sorted(map(tuple, whole.collect()), key=repr) == sorted(map(tuple, chunked.collect()), key=repr)
+    grid = report_grid(lines, "balances/", first_line=2)
+    assert sorted(map(tuple, balances.typed_account_balances(grid).collect()), key=repr) == \
+        sorted(map(tuple, balances.typed_account_balances(grid, chunk_rows=5).collect()), key=repr)
+    tables_dir = f"{data_root}/sf0.001"
+    assert sorted(map(tuple, balances.statement_balances(spark, tables_dir).collect())) == \
+        sorted(map(tuple, balances.statement_balances(spark, tables_dir, chunk_rows=3).collect()))
+
+
+def test_results_do_not_depend_on_shuffle_partitions(spark, data_root):
+    from rollcall.plans import reports
+
+    tables_dir = f"{data_root}/sf0.001"
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for n in ("1", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append(sorted(map(tuple, reports.attendance_rates_from_reports(spark, tables_dir).collect()),
+                                  key=repr))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
