@@ -35,7 +35,7 @@ def pivot_measures(df: DataFrame, index: str, column: str, measures: list[str],
         for v in values:
             src = f"{v}_{m}" if len(measures) > 1 else v
             cols.append(F.col(f"`{src}`").alias(f"{v}-{m}"))
-    return wide.select(*cols).orderBy(index)
+    return wide.select(*cols)
 
 
 def append_summary_rows(df: DataFrame, rows: DataFrame) -> DataFrame:

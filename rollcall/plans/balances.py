@@ -13,7 +13,7 @@ from rollcall.operators.reshape import append_summary_rows
 from rollcall.operators.windows import DEFAULT_CHUNK_ROWS, carry_forward, first_after, next_row_value
 from rollcall.plans import sqlparts as q
 from rollcall.sinks.runs import LoadRun
-from rollcall.sinks.tables import export_csv
+from rollcall.sinks.tables import exported
 from rollcall.sources.grid import cell, clean_line, report_grid
 from rollcall.sources.tables import read_table
 
@@ -74,7 +74,8 @@ def statement_balances(spark: SparkSession, tables_dir: str, export_path: str |
     """Pair each addressee with the first amount due after their label, from printed letters.
 
     The name sits in cell 2 of the line after the label, found by joining on the
-    next line number. With ``export_path`` the pairs are also written as CSV.
+    next line number. The pairs are also written as CSV with a header, to
+    ``export_path`` or a new run folder.
     """
     grid = report_grid(read_table(spark, tables_dir, "report_lines"), "statements/")
     c1 = cell(F.col("cells"), 1)
@@ -83,9 +84,7 @@ def statement_balances(spark: SparkSession, tables_dir: str, export_path: str |
                         chunk_rows)
     labels = pairs.select("file", F.col("opener_row").alias("row_no"), F.col("value").alias("BALANCE"))
     out = next_row_value(labels, grid, ["file"], "row_no", cell(F.col("cells"), 2), "NAME").select("NAME", "BALANCE")
-    if export_path:
-        export_csv(out, export_path)
-    return out
+    return exported(out, "statement_balances", export_path)
 
 
 STATEMENT_BALANCES_SQL = f"""

@@ -209,3 +209,14 @@ def archive_snapshot(df: DataFrame, root: str, name: str, as_of: _dt.datetime |
 def export_csv(df: DataFrame, path: str) -> None:
     """Write a result as CSV with a header, replacing an earlier export at ``path``."""
     csv_writer(df, "overwrite").csv(path)
+
+
+def exported(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Compute a result once, export it as CSV (by default to a new run folder), and
+    return the computed rows."""
+    from rollcall.session import run_root
+
+    root = run_root(df.sparkSession, name)
+    rows = stage(df, f"{root}/staging")
+    export_csv(rows, path or f"{root}/export")
+    return rows
