@@ -79,9 +79,10 @@ def date_range_reload(spark: SparkSession, tables_dir: str, cutoff: str | None =
     ``cutoff`` (yyyyMMdd) defaults to the latest export date. Stored rows dated
     within the new batch's range are replaced, others survive.
     """
-    rows = class_attendance_rows(spark, tables_dir).withColumn("_fd", file_date_digits(F.col("export_file")))
     if cutoff is None:
-        cutoff = rows.agg(F.max("_fd")).first()[0]
+        files = read_table(spark, tables_dir, "class_attendance").select(file_date_digits(F.col("export_file")).alias("d"))
+        cutoff = files.agg(F.max("d")).first()[0]
+    rows = class_attendance_rows(spark, tables_dir).withColumn("_fd", file_date_digits(F.col("export_file")))
     stored = typed_class_attendance(rows.where(F.col("_fd") < F.lit(cutoff)))
     batch = typed_class_attendance(rows.where(F.col("_fd") == F.lit(cutoff)))
     run = LoadRun(spark, "date_range_reload", run_root)
