@@ -39,10 +39,21 @@ def typed_class_attendance(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
     )
 
 
-def class_attendance_rows(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
-    """The class attendance export, one row per (file, row); only files dated ``run_date`` if given."""
+# Export columns the attendance table is built from.
+ATTENDANCE_COLUMNS = ["export_file", "row_no", "student_name", "student_id", "att_date", "code", "class_desc",
+                      "class_code", "period"]
+
+
+def class_attendance_rows(spark: SparkSession, tables_dir: str, run_date: str | None = None,
+                          cols: list[str] | None = None) -> DataFrame:
+    """The class attendance export, one row per (file, row); only files dated ``run_date`` if given.
+
+    Copies of a row are identical, so deduplicating just the needed ``cols``
+    (the file and row always included) is the same and reads fewer columns.
+    """
     raw = files_dated(read_table(spark, tables_dir, "class_attendance"), "export_file", run_date)
-    return distinct_rows(raw, EXPORT_KEY)
+    cols = ATTENDANCE_COLUMNS if cols is None else cols
+    return distinct_rows(raw.select(*dict.fromkeys([*EXPORT_KEY, *cols])), EXPORT_KEY)
 
 
 def class_attendance_load(spark: SparkSession, tables_dir: str, run_date: str | None = None,
@@ -106,7 +117,7 @@ UNION ALL SELECT * FROM batch"""
 
 def attendance_date_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each attendance row's date text, its parsed date and whether the text is a valid date."""
-    rows = class_attendance_rows(spark, tables_dir).select("export_file", "row_no", "att_date")
+    rows = class_attendance_rows(spark, tables_dir, cols=["att_date"])
     d = parse_mdy(F.col("att_date"))
     return rows.select("export_file", "row_no", "att_date", d.alias("date"),
                        F.when(F.col("att_date").isNotNull(), d.isNotNull()).alias("valid"))
@@ -147,7 +158,7 @@ FROM class_attendance GROUP BY export_file"""
 
 def late_attendance_rows(spark: SparkSession, tables_dir: str, late_after_days: int = 6) -> DataFrame:
     """Per export file: rows recording a date more than a week before the file's date."""
-    rows = class_attendance_rows(spark, tables_dir).select(
+    rows = class_attendance_rows(spark, tables_dir, cols=["att_date"]).select(
         "export_file", "row_no", file_date(F.col("export_file")).alias("file_date"),
         parse_mdy(F.col("att_date")).alias("date"))
     late = F.col("date").isNotNull() & (F.col("date") < F.date_sub(F.col("file_date"), late_after_days))
@@ -183,7 +194,7 @@ FROM (SELECT DISTINCT period FROM class_attendance)"""
 
 def attendance_roster_override(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attendance rows with the id replaced by every roster id whose name matches exactly."""
-    rows = class_attendance_rows(spark, tables_dir).select(
+    rows = class_attendance_rows(spark, tables_dir, cols=["student_name", "student_id"]).select(
         "export_file", "row_no", "student_name", F.col("student_id").alias("id"))
     roster = read_table(spark, tables_dir, "student_exports").select(
         F.col("name").alias("student_name"), F.col("student_id").alias("id"))
