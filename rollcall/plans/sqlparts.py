@@ -1,6 +1,6 @@
-"""DuckDB SQL fragments for the reference SQL kept beside each query.
+"""DuckDB SQL fragments for the expected-result SQL kept beside each query.
 
-The reference SQL states each query's result over the same export tables in
+The expected-result SQL states each query's result over the same export tables in
 plain SQL, so the Spark plans can be checked against an independent engine.
 """
 

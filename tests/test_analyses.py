@@ -1,4 +1,4 @@
-"""Queries without exact reference SQL, checked against brute-force results."""
+"""Queries without exact expected-result SQL, checked against brute-force results."""
 
 from __future__ import annotations
 
