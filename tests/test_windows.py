@@ -83,3 +83,26 @@ def test_results_do_not_depend_on_shuffle_partitions(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.integers(0, 3)), min_size=1, max_size=25))
+def test_forward_fill_is_idempotent(spark, values):
+    df = spark.createDataFrame([("f", i + 1, v) for i, v in enumerate(values)], "file string, row_no long, v long")
+    once = carry_forward(df, ["file"], "row_no", {"c": F.col("v")}, chunk_rows=4)
+    twice = carry_forward(once.select("file", "row_no", F.col("c").alias("v")), ["file"], "row_no",
+                          {"c": F.col("v")}, chunk_rows=3)
+    assert sorted((r["row_no"], r["c"]) for r in once.collect()) == sorted((r["row_no"], r["c"]) for r in twice.collect())
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.lists(st.one_of(st.none(), st.sampled_from(["", " ", "a", " b ", "\t"])), max_size=6),
+                min_size=1, max_size=5))
+def test_compaction_is_idempotent(spark, rows):
+    from rollcall.operators.layout import compact_left
+
+    df = spark.createDataFrame([(r,) for r in rows], "c array<string>")
+    once = df.select(compact_left(F.col("c")).alias("c"))
+    twice = once.select(compact_left(F.col("c")).alias("c"))
+    assert [r[0] for r in once.collect()] == [r[0] for r in twice.collect()]
+    assert all("" not in r[0] for r in once.collect())
