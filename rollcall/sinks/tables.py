@@ -129,6 +129,11 @@ def spread_partitions(df: DataFrame, part_col: str, counts: dict, rows_per_file:
     return df.repartition(n, F.col(part_col), salt)
 
 
+def _date_counts(df: DataFrame, date_col: str) -> dict:
+    """Rows per non-null date (one entry per calendar day present)."""
+    return {r[0]: r[1] for r in df.where(F.col(date_col).isNotNull()).groupBy(date_col).count().collect()}
+
+
 def _partition_dates(spark: SparkSession, table: str, col: str) -> list[_dt.date]:
     dates = []
     for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
@@ -161,9 +166,11 @@ def reload_date_range(df: DataFrame, table: str, date_col: str, order_col: str |
     """
     spark = df.sparkSession
     staged = df if already_staged else stage(df)
+    counts = None
     if order_col is None:
-        b = staged.agg(F.min(date_col).alias("lo"), F.max(date_col).alias("hi")).first()
-        ranges = [] if b["lo"] is None else [(None, b["lo"], b["hi"])]
+        # One file: its range is the smallest and largest dated day.
+        counts = _date_counts(staged, date_col)
+        ranges = [(None, min(counts), max(counts))] if counts else []
     else:
         ranges = [(r["k"], r["lo"], r["hi"]) for r in staged.groupBy(F.col(order_col).alias("k"))
                   .agg(F.min(date_col).alias("lo"), F.max(date_col).alias("hi"))
@@ -177,10 +184,11 @@ def reload_date_range(df: DataFrame, table: str, date_col: str, order_col: str |
         for key, lo, hi in ranges:
             covered_later = covered_later | ((k < F.lit(key)) & d.between(F.lit(lo), F.lit(hi)))
         survivors = staged.where(d.isNull() | ~covered_later)
+        counts = None
 
     if ranges:
         dated = survivors.where(F.col(date_col).isNotNull())
-        counts = {r[0]: r[1] for r in dated.groupBy(date_col).count().collect()}
+        counts = _date_counts(survivors, date_col) if counts is None else counts
         stale = [d for d in _partition_dates(spark, table, date_col)
                  if d not in counts and any(lo <= d <= hi for _, lo, hi in ranges)]
         with dynamic_partition_overwrite(spark):
