@@ -116,3 +116,10 @@ def drop_total_rows(col: Column, token: str = "totals") -> Column:
 def coalesce_spill(col: Column, spill: Column) -> Column:
     """A value that spilled into the neighbouring cell: ``col`` when non-empty, else ``spill``."""
     return F.when(F.coalesce(col, F.lit("")) != F.lit(""), col).otherwise(spill)
+
+
+def coerce_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Convert text columns to doubles; text that is not a number becomes null."""
+    from rollcall.functions.numbers import to_double
+
+    return df.withColumns({c: to_double(F.col(c)) for c in cols})

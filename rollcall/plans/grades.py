@@ -9,7 +9,7 @@ from rollcall import schemas
 from rollcall.functions.dates import entry_id
 from rollcall.functions.numbers import to_long, to_long_strict
 from rollcall.functions.text import is_blank, recode_period, split_score
-from rollcall.operators.layout import compact_left, move_cell, pad_cells
+from rollcall.operators.layout import compact_left, shift_first_run
 from rollcall.operators.project import coalesce_spill, drop_total_rows
 from rollcall.plans import sqlparts as q
 from rollcall.sinks.runs import LoadRun
@@ -74,17 +74,11 @@ GRADES_LOAD_SQL = _grades_sql()
 def grades_first_run_shift(spark: SparkSession, tables_dir: str, src: int = 9, dst: int = 8) -> DataFrame:
     """Move each gradebook's score cell one place left over its first run of filled lines.
 
-    The run ends at the file's first line whose cell ``src`` is empty. That line
-    is found with a per-file minimum (combined map-side), then joined back, so a
-    long gradebook is never one task. Cells are padded to at least 11.
+    The run ends at the file's first line whose cell ``src`` is empty; later lines
+    are unchanged. Cells are padded to at least 11.
     """
     grid = report_grid(read_table(spark, tables_dir, "report_lines"), "grades/")
-    grid = grid.withColumn("cells", pad_cells(F.col("cells"), 11))
-    first_blank = (grid.where(cell(F.col("cells"), src) == "")
-                   .groupBy("file").agg(F.min("row_no").alias("_stop")))
-    marked = grid.join(first_blank, "file", "left")
-    in_run = F.col("_stop").isNull() | (F.col("row_no") < F.col("_stop"))
-    return marked.select("file", "row_no", move_cell(F.col("cells"), src, dst, in_run).alias("cells"))
+    return shift_first_run(grid, src, dst, pad_to=11)
 
 
 GRADES_FIRST_RUN_SHIFT_SQL = f"""

@@ -96,3 +96,8 @@ def read_grid_files(spark: SparkSession, path: str) -> DataFrame:
     lines = (exploded.where(~((F.col("pos") == F.col("n") - 1) & (F.col("line") == F.lit(""))))
              .select("file", (F.col("pos") + 1).alias("line_no"), "line"))
     return report_grid(lines)
+
+
+def skip_preamble(grid: DataFrame, lines: int) -> DataFrame:
+    """Drop the first ``lines`` lines of every file of a grid (title blocks, print headers)."""
+    return grid.where(F.col("row_no") > lines)

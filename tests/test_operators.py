@@ -105,3 +105,24 @@ def test_next_row_value_and_pivot_guard(spark):
                                  "yog string, code string, Excused double, Unexcused double")
     with pytest.raises(Exception, match="duplicate pivot pair"):
         pivot_measures(long, "yog", "code", ["Excused", "Unexcused"], ["A"]).collect()
+
+
+def test_shift_first_run_moves_only_the_first_run(spark):
+    from rollcall.operators.layout import shift_first_run
+    from rollcall.sources.grid import skip_preamble
+
+    # made-up gradebook cells: src is cell 2; the run is lines 1-2, line 3 is blank, line 4 stays
+    rows = [("f", 1, ["x", "", "a"]), ("f", 2, ["x", "", "b"]), ("f", 3, ["x", "", ""]), ("f", 4, ["x", "", "c"]),
+            ("g", 1, ["y"])]
+    grid = spark.createDataFrame(rows, "file string, row_no long, cells array<string>")
+    got = sorted((r["file"], r["row_no"], list(r["cells"])) for r in shift_first_run(grid, 2, 1, pad_to=3).collect())
+    assert got == [("f", 1, ["x", "a", ""]), ("f", 2, ["x", "b", ""]), ("f", 3, ["x", "", ""]),
+                   ("f", 4, ["x", "", "c"]), ("g", 1, ["y", "", ""])]
+    assert skip_preamble(grid, 2).count() == 2
+
+
+def test_coerce_numeric(spark):
+    from rollcall.operators.project import coerce_numeric
+
+    df = spark.createDataFrame([("1.5", "x"), ("", "2")], "a string, b string")
+    assert [tuple(r) for r in coerce_numeric(df, ["a", "b"]).collect()] == [(1.5, None), (None, 2.0)]
