@@ -156,8 +156,8 @@ def reload_date_range(df: DataFrame, table: str, date_col: str, order_col: str |
 
     With ``order_col``, the batch holds several files applied in that column's
     order, each reloading its own range: a row is kept only if no later file's
-    range covers its date. The ranges are one row per file, collected to plan
-    the partitions to drop.
+    range covers its date, found through a table of the latest file covering each
+    day. The ranges are one row per file, collected to plan the partitions to drop.
 
     Pass ``already_staged=True`` when ``df`` is already staged.
 
@@ -179,11 +179,15 @@ def reload_date_range(df: DataFrame, table: str, date_col: str, order_col: str |
 
     survivors = staged
     if len(ranges) > 1:
-        d, k = F.col(date_col), F.col(order_col)
-        covered_later = F.lit(False)
-        for key, lo, hi in ranges:
-            covered_later = covered_later | ((k < F.lit(key)) & d.between(F.lit(lo), F.lit(hi)))
-        survivors = staged.where(d.isNull() | ~covered_later)
+        # The latest file covering each day; a row survives only if its own file is
+        # that file. One row per covered calendar day, joined back on the date.
+        spans = staged.groupBy(F.col(order_col).alias("_k")).agg(
+            F.min(date_col).alias("_lo"), F.max(date_col).alias("_hi")).where(F.col("_lo").isNotNull())
+        latest = (spans.select("_k", F.explode(F.sequence("_lo", "_hi")).alias(date_col))
+                  .groupBy(date_col).agg(F.max("_k").alias("_latest")))
+        survivors = (staged.join(latest, date_col, "left")
+                     .where(F.col(date_col).isNull() | (F.col(order_col) == F.col("_latest")))
+                     .select(*staged.columns))
         counts = None
 
     if ranges:
