@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 
@@ -22,19 +22,19 @@ def pivot_measures(df: DataFrame, index: str, column: str, measures: list[str],
 
     All columns of the first measure come first, then the next measure's.
     Absent pairs are null; a pair given twice for one index fails the job.
-    ``values`` is passed explicitly so no job is spent discovering them.
+    ``values`` is passed explicitly so no job is spent discovering them. The
+    pair counts are taken in the same aggregation, which combines map-side.
     """
-    dup = F.count(F.lit(1)).over(Window.partitionBy(index, column)) > 1
-    failure = F.raise_error(F.concat(F.lit("duplicate pivot pair: "), F.col(index).cast("string"), F.lit("/"),
-                                     F.col(column)))
-    # The guard sits inside every measure, so it cannot be pruned away.
-    checked = df.select(index, column, *[F.when(dup, failure).otherwise(F.col(m)).alias(m) for m in measures])
-    wide = checked.groupBy(index).pivot(column, values).agg(*[F.first(F.col(m)).alias(m) for m in measures])
+    wide = df.groupBy(index).pivot(column, values).agg(
+        *[F.first(F.col(m)).alias(m) for m in measures], F.count(F.lit(1)).alias("n"))
+    counts = [F.coalesce(F.col(f"`{v}_n`"), F.lit(0)) for v in values]
+    repeated = F.greatest(*counts, F.lit(0)) > 1 if len(counts) > 1 else (counts[0] > 1 if counts else F.lit(False))
+    failure = F.raise_error(F.concat(F.lit("duplicate pivot pair for "), F.col(index).cast("string")))
     cols = [F.col(index)]
     for m in measures:
         for v in values:
-            src = f"{v}_{m}" if len(measures) > 1 else v
-            cols.append(F.col(f"`{src}`").alias(f"{v}-{m}"))
+            # The check sits inside every output column, so it cannot be pruned away.
+            cols.append(F.when(repeated, failure).otherwise(F.col(f"`{v}_{m}`")).alias(f"{v}-{m}"))
     return wide.select(*cols)
 
 
