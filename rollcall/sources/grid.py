@@ -8,7 +8,7 @@ line; nothing is padded or cut.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import strip
@@ -80,22 +80,32 @@ def report_grid(lines: DataFrame, prefix: str | None = None, first_line: int = 1
     return df.select(F.inline(F.array(row)))
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read text files line by line into ``(file, line_no, line)`` with 1-based line numbers.
+
+    Files are split into blocks and read in parallel, so a huge file is not one
+    task. Within a block, rows get consecutive ids in file order; a small
+    summary per (file, block) gives each block's first id and line count, and a
+    running sum over a file's blocks gives the lines before it. Blank lines are
+    kept; a line break at the very end of a file does not add a line.
+    """
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"))
+    blocks = raw.groupBy("file", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("file", "_block", "_first",
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    numbered = raw.join(offsets, ["file", "_block"])
+    return numbered.select("file", (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("line_no"), "line")
+
+
 def read_grid_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read whole CSV report files into a grid, keeping blank lines and line order.
+    """Read CSV report files into a grid, keeping blank lines and line order.
 
-    Text files carry no row index, so each file is read whole and its lines are
-    numbered by position (1-based). The record after the final line break is
-    dropped when empty. Quoted cells may not span lines. A file is one task;
-    flat exports of any size go through ``spark.read.csv`` instead.
+    Quoted cells may not span lines (printed reports never break a cell).
     """
-    raw = (spark.read.text(path, wholetext=True)
-           .select(F.col("_metadata.file_path").alias("file"), F.col("value")))
-    parts = F.split(F.col("value"), r"\r?\n", -1)
-    exploded = raw.select("file", F.posexplode(parts).alias("pos", "line"),
-                          F.size(parts).alias("n"))
-    lines = (exploded.where(~((F.col("pos") == F.col("n") - 1) & (F.col("line") == F.lit(""))))
-             .select("file", (F.col("pos") + 1).alias("line_no"), "line"))
-    return report_grid(lines)
+    return report_grid(read_lines(spark, path))
 
 
 def skip_preamble(grid: DataFrame, lines: int) -> DataFrame:

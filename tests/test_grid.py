@@ -44,3 +44,29 @@ def test_read_grid_files_keeps_order_blank_lines_and_quotes(spark):
         ("20240112_report.csv", 1, ["x"]), ("20240112_report.csv", 2, [""]),
         ("20240112_report.csv", 3, ["y", "z"]), ("20240112_report.csv", 4, [""]),
     ]
+
+
+def test_read_lines_numbers_lines_across_many_splits(spark):
+    from rollcall.sources.grid import read_lines
+
+    folder = tempfile.mkdtemp(prefix="run-")
+    # made-up report text: numbered lines with blank lines between, long enough for many splits
+    texts = {
+        "a.csv": "\n".join(f"{i},row {i}" if i % 7 else "" for i in range(1, 400)) + "\n",
+        "b.csv": "\r\n".join(f"x{i}" for i in range(1, 150)),
+    }
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "w", newline="") as f:
+            f.write(text)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
+    try:
+        got = read_lines(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    by_file = {}
+    for r in got:
+        by_file.setdefault(r["file"].rsplit("/", 1)[1], {})[r["line_no"]] = r["line"]
+    for name, text in texts.items():
+        expected = text.splitlines()
+        assert by_file[name] == {i + 1: line for i, line in enumerate(expected)}
