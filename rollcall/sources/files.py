@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall.operators.project import drop_empty_rows
@@ -12,27 +12,36 @@ from rollcall.sources.grid import read_grid_files
 DEFAULT_NULL_TOKENS = ["", "NA", "N/A", "NULL", "null", "NaN", "nan"]
 
 
-def read_report(spark: SparkSession, path: str, null_tokens: list[str] | None = None) -> DataFrame:
+def read_report(spark: SparkSession, path: str, null_tokens: list[str] | None = None,
+                multiline: bool = True) -> DataFrame:
     """Read flat CSV exports with a header row; every cell stays text.
 
-    Quoted cells may hold commas, doubled quotes and line breaks. Files must
-    agree on their header: a file whose columns are reordered fails instead of
-    being read by position. Cells equal to a null token become null, and rows
-    with nothing in any column are dropped. ``export_file`` and ``row_no`` (the
-    1-based data row within its file, by position in the file) are added.
+    Quoted cells may hold commas and doubled quotes, and with ``multiline`` also
+    line breaks (each file is then parsed by one task; without it files are
+    split and read in parallel). Files must agree on their header: a file whose
+    columns are reordered fails instead of being read by position. Cells equal
+    to a null token become null, and rows with nothing in any column are
+    dropped. ``export_file`` and ``row_no`` (the 1-based data row within its
+    file) are added.
     """
     tokens = DEFAULT_NULL_TOKENS if null_tokens is None else null_tokens
-    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", multiline)
            .option("enforceSchema", False).option("inferSchema", False).option("nullValue", "\u0000")
            .csv(path))
     data_cols = raw.columns
     cleaned = raw.select(*[F.when(~F.col(f"`{c}`").isin(tokens), F.col(f"`{c}`")).alias(c) for c in data_cols],
                          F.col("_metadata.file_path").alias("export_file"),
+                         F.col("_metadata.file_block_start").alias("_block"),
                          F.monotonically_increasing_id().alias("_pos"))
-    # A multi-line CSV file is read whole by one task, so its rows get consecutive
-    # ids; the row number is the distance from the file's first id.
-    first = cleaned.groupBy("export_file").agg(F.min("_pos").alias("_first"))
-    numbered = cleaned.join(first, "export_file").withColumn("row_no", F.col("_pos") - F.col("_first") + 1)
+    # Rows of one file block are read in order by one task and get consecutive
+    # ids; a row's number is the rows of the file's earlier blocks plus its
+    # distance from the block's first id.
+    blocks = cleaned.groupBy("export_file", "_block").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("export_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("export_file", "_block", "_first",
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    numbered = cleaned.join(offsets, ["export_file", "_block"]).withColumn(
+        "row_no", F.col("_before") + F.col("_pos") - F.col("_first") + 1)
     return drop_empty_rows(numbered, data_cols).select("export_file", "row_no", *[F.col(f"`{c}`") for c in data_cols])
 
 

@@ -126,3 +126,16 @@ def test_coerce_numeric(spark):
 
     df = spark.createDataFrame([("1.5", "x"), ("", "2")], "a string, b string")
     assert [tuple(r) for r in coerce_numeric(df, ["a", "b"]).collect()] == [(1.5, None), (None, 2.0)]
+
+
+def test_read_report_split_parallel_keeps_row_numbers(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    # made-up flat export long enough to be split into many blocks
+    write(folder, "20240105_marks.csv", "id,code\n" + "".join(f"{10000000 + i},A\n" for i in range(1, 300)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    try:
+        rows = {r["row_no"]: r["id"] for r in read_report(spark, folder, multiline=False).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert rows == {i: str(10000000 + i) for i in range(1, 300)}
