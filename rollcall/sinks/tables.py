@@ -134,14 +134,18 @@ def _date_counts(df: DataFrame, date_col: str) -> dict:
     return {r[0]: r[1] for r in df.where(F.col(date_col).isNotNull()).groupBy(date_col).count().collect()}
 
 
-def _partition_dates(spark: SparkSession, table: str, col: str) -> list[_dt.date]:
-    dates = []
+def _partitions(spark: SparkSession, table: str, col: str) -> tuple[list[_dt.date], bool]:
+    """Stored partition dates of ``table`` and whether a null-date partition exists."""
+    dates, has_null = [], False
     for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
         for spec in row[0].split("/"):
             key, _, value = spec.partition("=")
-            if key == col and value != "__HIVE_DEFAULT_PARTITION__":
-                dates.append(_dt.date.fromisoformat(value))
-    return dates
+            if key == col:
+                if value == "__HIVE_DEFAULT_PARTITION__":
+                    has_null = True
+                else:
+                    dates.append(_dt.date.fromisoformat(value))
+    return dates, has_null
 
 
 def reload_date_range(df: DataFrame, table: str, date_col: str, order_col: str | None = None,
@@ -190,17 +194,21 @@ def reload_date_range(df: DataFrame, table: str, date_col: str, order_col: str |
                      .select(*staged.columns))
         counts = None
 
+    existing, null_stored = _partitions(spark, table, date_col)
+    nulls = survivors.where(F.col(date_col).isNull())
     if ranges:
-        dated = survivors.where(F.col(date_col).isNotNull())
         counts = _date_counts(survivors, date_col) if counts is None else counts
-        stale = [d for d in _partition_dates(spark, table, date_col)
-                 if d not in counts and any(lo <= d <= hi for _, lo, hi in ranges)]
+        stale = [d for d in existing if d not in counts and any(lo <= d <= hi for _, lo, hi in ranges)]
+        # With no stored null-dated rows yet, the batch's null-dated rows can go
+        # into the same overwrite: there is nothing in their partition to lose.
+        written = survivors if not null_stored else survivors.where(F.col(date_col).isNotNull())
         with dynamic_partition_overwrite(spark):
-            spread_partitions(_to_table_layout(dated, table), date_col, counts).write.insertInto(table, overwrite=True)
+            spread_partitions(_to_table_layout(written, table), date_col, counts).write.insertInto(table, overwrite=True)
         if stale:
             specs = ", ".join(f"PARTITION (`{date_col}` = '{d.isoformat()}')" for d in sorted(stale))
             spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
-    nulls = survivors.where(F.col(date_col).isNull())
+        if not null_stored:
+            return
     _to_table_layout(nulls, table).write.insertInto(table)
 
 
