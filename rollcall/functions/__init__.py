@@ -1,11 +1,11 @@
 """Column expressions: every function takes and returns a ``Column``.
 
-All of them are built from Spark's native functions, so they stay inside
-whole-stage code generation and never leave the JVM.
+All of them are built from Spark's native functions, so they run in the JVM;
+the scalar ones compile into whole-stage generated code.
 """
 
 from rollcall.functions.dates import (
-    file_date, file_date_digits, entry_id, parse_mdy, normalize_hms, parse_swipe_time,
+    file_date, file_date_digits, file_name, entry_id, parse_mdy, normalize_hms, parse_swipe_time,
     school_year, semester,
 )
 from rollcall.functions.numbers import (
@@ -15,12 +15,13 @@ from rollcall.functions.numbers import (
 from rollcall.functions.text import (
     strip, blank_to_null, is_blank, full_name, recode_period, semester_from_class_code,
     term_from_course_name, text_after_first, number_after_first, extract_amount,
-    graduation_year, parse_flag, split_score, normalize_name,
+    graduation_year, parse_flag, split_score, normalize_name, text_after_prefix,
 )
 
 __all__ = [
     "file_date",
     "file_date_digits",
+    "file_name",
     "entry_id",
     "parse_mdy",
     "normalize_hms",
@@ -48,4 +49,5 @@ __all__ = [
     "parse_flag",
     "split_score",
     "normalize_name",
+    "text_after_prefix",
 ]
