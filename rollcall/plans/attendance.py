@@ -91,7 +91,8 @@ def date_range_reload(spark: SparkSession, tables_dir: str, cutoff: str | None =
     within the new batch's range are replaced, others survive.
     """
     if cutoff is None:
-        files = read_table(spark, tables_dir, "class_attendance").select(file_date_digits(F.col("export_file")).alias("d"))
+        files = read_table(spark, tables_dir, "class_attendance").select(
+            file_date_digits(F.col("export_file")).alias("d"))
         cutoff = files.agg(F.max("d")).first()[0]
     rows = class_attendance_rows(spark, tables_dir).withColumn("_fd", file_date_digits(F.col("export_file")))
     stored = typed_class_attendance(rows.where(F.col("_fd") < F.lit(cutoff)))

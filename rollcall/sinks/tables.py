@@ -203,7 +203,8 @@ def reload_date_range(df: DataFrame, table: str, date_col: str, order_col: str |
         # into the same overwrite: there is nothing in their partition to lose.
         written = survivors if not null_stored else survivors.where(F.col(date_col).isNotNull())
         with dynamic_partition_overwrite(spark):
-            spread_partitions(_to_table_layout(written, table), date_col, counts).write.insertInto(table, overwrite=True)
+            laid_out = spread_partitions(_to_table_layout(written, table), date_col, counts)
+            laid_out.write.insertInto(table, overwrite=True)
         if stale:
             specs = ", ".join(f"PARTITION (`{date_col}` = '{d.isoformat()}')" for d in sorted(stale))
             spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")

@@ -48,7 +48,8 @@ def test_collect_exports_keeps_same_named_files_apart(spark):
     root = tempfile.mkdtemp(prefix="run-")
     write(root, "C000/20240105_x.csv", "a,b\n1,2\n")
     write(root, "C001/20240105_x.csv", "a,b\n3,4\n")
-    got = sorted((r["folder"], r["file_name"], r["row_no"], list(r["cells"])) for r in collect_exports(spark, root).collect())
+    got = sorted((r["folder"], r["file_name"], r["row_no"], list(r["cells"]))
+                 for r in collect_exports(spark, root).collect())
     assert got == [("C000", "20240105_x.csv", 1, ["a", "b"]), ("C000", "20240105_x.csv", 2, ["1", "2"]),
                    ("C001", "20240105_x.csv", 1, ["a", "b"]), ("C001", "20240105_x.csv", 2, ["3", "4"])]
 

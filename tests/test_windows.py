@@ -92,7 +92,8 @@ def test_forward_fill_is_idempotent(spark, values):
     once = carry_forward(df, ["file"], "row_no", {"c": F.col("v")}, chunk_rows=4)
     twice = carry_forward(once.select("file", "row_no", F.col("c").alias("v")), ["file"], "row_no",
                           {"c": F.col("v")}, chunk_rows=3)
-    assert sorted((r["row_no"], r["c"]) for r in once.collect()) == sorted((r["row_no"], r["c"]) for r in twice.collect())
+    assert sorted((r["row_no"], r["c"]) for r in once.collect()) == \
+        sorted((r["row_no"], r["c"]) for r in twice.collect())
 
 
 @settings(max_examples=5, deadline=None)
