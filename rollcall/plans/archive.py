@@ -26,13 +26,14 @@ def cleaned_batches(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame
     }
 
 
-def cleaned_batch_archive(spark: SparkSession, tables_dir: str, run_root: str | None = None) -> DataFrame:
+def cleaned_batch_archive(spark: SparkSession, tables_dir: str, run_root: str | None = None,
+        database: str | None = None) -> DataFrame:
     """Write every dataset's cleaned rows as ``<dataset>-yyyy-MM-dd_HH-mm-ss`` CSV snapshots.
 
     Returns one row per snapshot: dataset, path and the number of rows read back
     from the written CSV files.
     """
-    run = LoadRun(spark, "archive", run_root)
+    run = LoadRun(spark, "archive", run_root, database)
     snapshots = None
     for name, rows in cleaned_batches(spark, tables_dir).items():
         path = run.archive(rows, name)

@@ -57,7 +57,8 @@ def class_attendance_rows(spark: SparkSession, tables_dir: str, run_date: str |
 
 
 def class_attendance_load(spark: SparkSession, tables_dir: str, run_date: str | None = None,
-                          run_root: str | None = None) -> DataFrame:
+                          run_root: str | None = None,
+        database: str | None = None) -> DataFrame:
     """Load every class attendance export as one batch into an empty attendance table.
 
     Stored rows dated within the batch's range are replaced; the cleaned batch is
@@ -65,7 +66,7 @@ def class_attendance_load(spark: SparkSession, tables_dir: str, run_date: str |
     files dated that day.
     """
     batch = typed_class_attendance(class_attendance_rows(spark, tables_dir, run_date))
-    run = LoadRun(spark, "class_attendance", run_root)
+    run = LoadRun(spark, "class_attendance", run_root, database)
     target = run.table("attendance", schemas.CLASS_ATTENDANCE, partition_by="date")
     run.load(batch, target, "reload", date_col="date", archive_name="attendance")
     return run.read(target, schemas.CLASS_ATTENDANCE)
@@ -84,7 +85,8 @@ CLASS_ATTENDANCE_LOAD_SQL = _typed_class_attendance_sql("class_attendance")
 
 
 def date_range_reload(spark: SparkSession, tables_dir: str, cutoff: str | None = None,
-                      run_root: str | None = None) -> DataFrame:
+                      run_root: str | None = None,
+        database: str | None = None) -> DataFrame:
     """Store the files dated before ``cutoff``, then reload the files dated ``cutoff``.
 
     ``cutoff`` (yyyyMMdd) defaults to the latest export date. Stored rows dated
@@ -97,7 +99,7 @@ def date_range_reload(spark: SparkSession, tables_dir: str, cutoff: str | None =
     rows = class_attendance_rows(spark, tables_dir).withColumn("_fd", file_date_digits(F.col("export_file")))
     stored = typed_class_attendance(rows.where(F.col("_fd") < F.lit(cutoff)))
     batch = typed_class_attendance(rows.where(F.col("_fd") == F.lit(cutoff)))
-    run = LoadRun(spark, "date_range_reload", run_root)
+    run = LoadRun(spark, "date_range_reload", run_root, database)
     target = run.table("attendance", schemas.CLASS_ATTENDANCE, partition_by="date")
     run.load(stored, target, "append")
     run.load(batch, target, "reload", date_col="date", archive_name="attendance")
@@ -228,11 +230,12 @@ def typed_half_day(raw: DataFrame, week: str = "W01", senior_year: int = 2026,
 
 
 def half_day_attendance_load(spark: SparkSession, tables_dir: str, week: str = "W01", senior_year: int = 2026,
-                             run_date: str | None = None, run_root: str | None = None) -> DataFrame:
+                             run_date: str | None = None, run_root: str | None = None,
+        database: str | None = None) -> DataFrame:
     """Load the half-day exports (of ``run_date`` if given) as one batch with a date-range reload."""
     raw = files_dated(read_table(spark, tables_dir, "half_day_marks"), "export_file", run_date)
     batch = typed_half_day(raw, week, senior_year)
-    run = LoadRun(spark, "half_day", run_root)
+    run = LoadRun(spark, "half_day", run_root, database)
     target = run.table("half_day", schemas.HALF_DAY, partition_by="date")
     run.load(batch, target, "reload", date_col="date", archive_name="half_day")
     return run.read(target, schemas.HALF_DAY)

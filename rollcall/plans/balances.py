@@ -38,10 +38,11 @@ def typed_account_balances(grid: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS
     )
 
 
-def account_balances_load(spark: SparkSession, tables_dir: str, run_root: str | None = None) -> DataFrame:
+def account_balances_load(spark: SparkSession, tables_dir: str, run_root: str | None = None,
+        database: str | None = None) -> DataFrame:
     """Refill the balances table from statement exports whose id and amount sit on different lines."""
     grid = report_grid(read_table(spark, tables_dir, "report_lines"), "balances/", first_line=2)
-    run = LoadRun(spark, "account_balances", run_root)
+    run = LoadRun(spark, "account_balances", run_root, database)
     target = run.table("balances", schemas.ACCOUNT_BALANCES)
     run.load(typed_account_balances(grid), target, "refill", archive_name="balances")
     return run.read(target, schemas.ACCOUNT_BALANCES)
@@ -107,7 +108,8 @@ SELECT {q.cell('n.cells', 2)} AS NAME, p.bal AS BALANCE
 FROM p LEFT JOIN g n ON n.file = p.file AND n.row_no = p.lab + 1"""
 
 
-def signed_balances_load(spark: SparkSession, tables_dir: str, run_root: str | None = None) -> DataFrame:
+def signed_balances_load(spark: SparkSession, tables_dir: str, run_root: str | None = None,
+        database: str | None = None) -> DataFrame:
     """Append balances written in accounting notation (parentheses are negative)."""
     lines = read_table(spark, tables_dir, "report_lines")
     lines = lines.where(F.col("file").startswith("signed-balances/") & (F.col("line_no") >= 2)
@@ -116,7 +118,7 @@ def signed_balances_load(spark: SparkSession, tables_dir: str, run_root: str | N
     cells = F.col("cells")
     batch = grid.select(cell(cells, 0).alias("name"), to_long(cell(cells, 1)).alias("id"),
                         to_long(cell(cells, 2)).alias("yog"), parse_accounting(cell(cells, 3)).alias("balance"))
-    run = LoadRun(spark, "signed_balances", run_root)
+    run = LoadRun(spark, "signed_balances", run_root, database)
     target = run.table("signed_balances", schemas.SIGNED_BALANCES)
     run.load(batch, target, "append")
     return run.read(target, schemas.SIGNED_BALANCES)
@@ -145,7 +147,8 @@ SUMMARY_MEASURES = ["totalErrors", "totalPercentErrors", "dataQualityGrade"]
 
 
 def data_quality_load(spark: SparkSession, tables_dir: str, week: str = "W01", errors: int = 0,
-                      percent: float = 0.0, grade: str = "N/A", run_root: str | None = None) -> DataFrame:
+                      percent: float = 0.0, grade: str = "N/A", run_root: str | None = None,
+        database: str | None = None) -> DataFrame:
     """Append scorecards with typed weights and percents, plus three supplied summary rows per file."""
     grid = report_grid(read_table(spark, tables_dir, "report_lines"), "data-quality/", first_line=2)
     cells = F.col("cells")
@@ -165,7 +168,7 @@ def data_quality_load(spark: SparkSession, tables_dir: str, week: str = "W01", e
         "file", F.lit("total").alias("qualityArea"), "measure", F.lit(None).cast("double").alias("weight"),
         "errorCount", "percentError", F.lit(grade).alias("grade"), F.lit(week).alias("week"))
     batch = append_summary_rows(rows, summary).drop("file")
-    run = LoadRun(spark, "data_quality", run_root)
+    run = LoadRun(spark, "data_quality", run_root, database)
     target = run.table("data_quality", schemas.DATA_QUALITY)
     run.load(batch, target, "append")
     return run.read(target, schemas.DATA_QUALITY)

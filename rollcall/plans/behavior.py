@@ -39,20 +39,22 @@ def typed_referrals(raw: DataFrame, senior_year: int = 2024) -> DataFrame:
 
 
 def behavior_events_load(spark: SparkSession, tables_dir: str, senior_year: int = 2024,
-                         run_root: str | None = None) -> DataFrame:
+                         run_root: str | None = None,
+        database: str | None = None) -> DataFrame:
     """Refill the behavior events table."""
     batch = typed_events(read_table(spark, tables_dir, "behavior_log"), senior_year)
-    run = LoadRun(spark, "behavior_events", run_root)
+    run = LoadRun(spark, "behavior_events", run_root, database)
     target = run.table("events", schemas.BEHAVIOR_EVENTS)
     run.load(batch, target, "refill")
     return run.read(target, schemas.BEHAVIOR_EVENTS)
 
 
 def behavior_referrals_load(spark: SparkSession, tables_dir: str, senior_year: int = 2024,
-                            run_root: str | None = None) -> DataFrame:
+                            run_root: str | None = None,
+        database: str | None = None) -> DataFrame:
     """Refill the referrals table."""
     batch = typed_referrals(read_table(spark, tables_dir, "behavior_log"), senior_year)
-    run = LoadRun(spark, "behavior_referrals", run_root)
+    run = LoadRun(spark, "behavior_referrals", run_root, database)
     target = run.table("referrals", schemas.BEHAVIOR_REFERRALS)
     run.load(batch, target, "refill")
     return run.read(target, schemas.BEHAVIOR_REFERRALS)

@@ -46,11 +46,12 @@ def typed_grades(grid: DataFrame, week: str, sy: str) -> DataFrame:
 
 
 def grades_load(spark: SparkSession, tables_dir: str, week: str = "W01", sy: str = "SY26",
-                run_date: str | None = None, run_root: str | None = None) -> DataFrame:
+                run_date: str | None = None, run_root: str | None = None,
+        database: str | None = None) -> DataFrame:
     """Append weekly grade snapshots from headerless gradebook exports; returns the table."""
     lines = files_dated(read_table(spark, tables_dir, "report_lines"), "file", run_date)
     grid = report_grid(lines, "grades/")
-    run = LoadRun(spark, "grades", run_root)
+    run = LoadRun(spark, "grades", run_root, database)
     target = run.table("grades", schemas.GRADES)
     run.load(typed_grades(grid, week, sy), target, "append", archive_name="grades")
     return run.read(target, schemas.GRADES)
@@ -118,11 +119,12 @@ def typed_assignments(grid: DataFrame, term: str = "-") -> DataFrame:
 
 
 def assignments_load(spark: SparkSession, tables_dir: str, term: str = "-", run_date: str | None = None,
-                     run_root: str | None = None) -> DataFrame:
+                     run_root: str | None = None,
+        database: str | None = None) -> DataFrame:
     """Append one typed row per assignment from grade-distribution reports; returns the table."""
     lines = files_dated(read_table(spark, tables_dir, "report_lines"), "file", run_date)
     grid = report_grid(lines, "assignments/", first_line=3)
-    run = LoadRun(spark, "assignments", run_root)
+    run = LoadRun(spark, "assignments", run_root, database)
     target = run.table("assignments", schemas.ASSIGNMENTS)
     run.load(typed_assignments(grid, term), target, "append", archive_name="assignments")
     return run.read(target, schemas.ASSIGNMENTS)

@@ -27,10 +27,11 @@ def typed_medical(raw: DataFrame) -> DataFrame:
         text_after_first(F.col("notes"), REASON_MARKER).alias("reason"))
 
 
-def medical_compliance_load(spark: SparkSession, tables_dir: str, run_root: str | None = None) -> DataFrame:
+def medical_compliance_load(spark: SparkSession, tables_dir: str, run_root: str | None = None,
+        database: str | None = None) -> DataFrame:
     """Refill the medical compliance table from health notes."""
     batch = typed_medical(read_table(spark, tables_dir, "medical_notes"))
-    run = LoadRun(spark, "medical", run_root)
+    run = LoadRun(spark, "medical", run_root, database)
     target = run.table("medical", schemas.MEDICAL)
     run.load(batch, target, "refill", archive_name="medical")
     return run.read(target, schemas.MEDICAL)

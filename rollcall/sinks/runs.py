@@ -8,23 +8,31 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rollcall.session import run_root
+from rollcall.session import run_root, shared_dir
 from rollcall.sinks import tables
 
 
 class LoadRun:
     """Target tables and archives for one run, kept under the shared folder.
 
-    Each run gets a fresh database, so its targets start empty.
+    Without ``database`` each run gets a fresh database, so its targets start
+    empty. With it, targets are that database's tables (created when missing,
+    a missing database below the shared folder), so successive runs load into
+    the same tables.
     """
 
-    def __init__(self, spark: SparkSession, dataset: str, root: str | None = None):
+    def __init__(self, spark: SparkSession, dataset: str, root: str | None = None, database: str | None = None):
         self.spark = spark
         self.dataset = dataset
         self.root = root or run_root(spark, dataset)
-        self.database = f"rollcall_{dataset}_{uuid.uuid4().hex[:10]}"
         self.started = _dt.datetime.now()
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/warehouse'")
+        if database:
+            self.database = database
+            if not spark.catalog.databaseExists(database):
+                spark.sql(f"CREATE DATABASE {database} LOCATION '{shared_dir(spark)}/rollcall-warehouse/{database}'")
+        else:
+            self.database = f"rollcall_{dataset}_{uuid.uuid4().hex[:10]}"
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/warehouse'")
 
     def table(self, name: str, schema: StructType, partition_by: str | None = None) -> str:
         full = f"{self.database}.{name}"

@@ -92,3 +92,16 @@ def test_archive_round_trip(spark, run, tmp_path):
     back = spark.read.option("header", True).schema(DAYS).csv(path)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
     assert path.rsplit("/", 1)[1].startswith("days-")
+
+
+def test_loads_into_a_persistent_database_accumulate(spark, data_root):
+    import uuid
+
+    from rollcall.plans import students
+
+    database = f"school_{uuid.uuid4().hex[:8]}"
+    tables_dir = f"{data_root}/sf0.001"
+    first = students.roster_load(spark, tables_dir, database=database).count()
+    second = students.roster_load(spark, tables_dir, database=database).count()
+    assert second == 2 * first
+    assert spark.catalog.tableExists(f"{database}.roster")
