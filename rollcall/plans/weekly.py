@@ -32,17 +32,19 @@ def latest_export_date(spark: SparkSession, tables_dir: str) -> str | None:
 
 
 def weekly_report_run(spark: SparkSession, tables_dir: str, run_date: str | None = None,
-                      jobs: list | None = None) -> DataFrame:
+                      jobs: list | None = None, database: str | None = None) -> DataFrame:
     """Run each weekly load on the files dated ``run_date`` and report the rows it loaded.
 
     A failing job is logged and reported with a null count; the later jobs still
-    run. ``run_date`` defaults to the latest class attendance export date.
+    run. ``run_date`` defaults to the latest class attendance export date; with
+    ``database`` the loads go into that database's tables.
     """
     run_date = run_date or latest_export_date(spark, tables_dir)
+    extra = {"database": database} if database else {}
     results = []
     for name, job in jobs or WEEKLY_JOBS:
         try:
-            loaded = job(spark, tables_dir, run_date=run_date).count()
+            loaded = job(spark, tables_dir, run_date=run_date, **extra).count()
         except Exception:
             log.exception("weekly job %s failed for %s", name, run_date)
             loaded = None
