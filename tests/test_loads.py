@@ -105,3 +105,26 @@ def test_loads_into_a_persistent_database_accumulate(spark, data_root):
     second = students.roster_load(spark, tables_dir, database=database).count()
     assert second == 2 * first
     assert spark.catalog.tableExists(f"{database}.roster")
+
+
+def test_a_busy_date_is_written_by_several_tasks(spark, tmp_path):
+    import os
+
+    from rollcall.sinks.tables import spread_partitions
+
+    # made-up rows: one date holds 90% of them
+    rows = [(i, day(1)) for i in range(900)] + [(1000 + i, day(2 + i % 5)) for i in range(100)]
+    df = frame(spark, [(i, d.day) for i, d in rows])
+    counts = {r[0]: r[1] for r in df.groupBy("date").count().collect()}
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        laid_out = spread_partitions(df, "date", counts, rows_per_file=100)
+        laid_out.write.partitionBy("date").parquet(str(tmp_path / "t"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    files = {d: len([f for f in os.listdir(tmp_path / "t" / d) if f.endswith(".parquet")])
+             for d in os.listdir(tmp_path / "t") if d.startswith("date=")}
+    assert files["date=2024-01-01"] >= 5
+    assert all(n == 1 for d, n in files.items() if d != "date=2024-01-01")
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 1000
