@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space removed from both ends of values: space, tab, newline, form feed, carriage return.
+WHITE_SPACE = " \t\n\f\r"
 
 
 def strip(col: Column) -> Column:
-    """Remove leading and trailing white space (tabs and newlines too, unlike ``trim``)."""
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    """Remove leading and trailing white space (tabs and line breaks too, not only spaces)."""
+    return F.trim(col, F.lit(WHITE_SPACE))
 
 
 def is_blank(col: Column) -> Column:
