@@ -1,40 +1,57 @@
-"""Connected components of a bipartite graph, computed with joins and aggregates.
+"""Connected components, computed with joins and aggregates.
 
-Used to group student ids that share names. Labels start as each id itself; every
-round a name takes the smallest label among its ids, then every id the smallest
-label among its names. Rounds stop when no label changes, so the number of
-rounds follows the longest chain of links, not the data size. Each round's
-labels are written to the shared folder, which keeps every plan one round long.
+Every round moves edges towards the smallest node in reach (alternating large-star and
+small-star steps). Each node's distance to its component's smallest node shrinks by a
+factor per round, so a chain of n links settles after about log n rounds. A node with a huge
+number of edges is pre-reduced before the shuffle, and its joins can be split. Each
+round's edges are written to the shared folder, which keeps every plan one round long.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.session import shared_dir
 from rollcall.sinks.tables import stage
 
 
-def connected_components(edges: DataFrame, node: str, link: str, max_rounds: int = 100) -> DataFrame:
-    """``edges(node, link)`` to ``(node, component)``, component = smallest node connected.
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node next to it."""
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("least"))
+    least = least.withColumn("least", F.least("least", "a"))
+    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    least = edges.groupBy("a").agg(F.min("b").alias("least"))
+    moved = edges.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return moved.unionByName(least.select("a", F.col("least").alias("b")))
+
+
+def components(pairs: DataFrame, a: str, b: str) -> DataFrame:
+    """Linked nodes ``pairs(a, b)`` to ``(node, component)``, component = smallest node connected.
 
-    Aggregations combine map-side, so a link shared by a huge number of nodes is
-    pre-reduced before the shuffle rather than gathered into one task.
+    Every node that occurs in a pair gets a row, also one that is only linked to itself.
     """
-    root = f"{shared_dir(edges.sparkSession)}/rollcall-components/{uuid.uuid4().hex}"
-    e = stage(edges.select(F.col(node).alias("n"), F.col(link).alias("k")).distinct(), f"{root}/edges")
-    labels = e.select("n").distinct().withColumn("label", F.col("n"))
-    for step in range(max_rounds):
-        by_link = e.join(labels, "n").groupBy("k").agg(F.min("label").alias("label"))
-        new = stage(e.join(by_link, "k").groupBy("n").agg(F.min("label").alias("label")), f"{root}/labels-{step}")
-        changed = (new.alias("a").join(labels.alias("b"), "n")
-                   .where(F.col("a.label") != F.col("b.label")).limit(1).count())
-        labels = new
-        if changed == 0:
+    nodes = stage(pairs.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a IS NOT NULL AND b IS NOT NULL"))
+    edges = stage(nodes.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    before = None
+    while True:
+        state = edges.agg(F.count("*"), F.expr("sum(cast(xxhash64(a, b) AS decimal(38, 0)))")).first()
+        if state == before:
             break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
+        before = state
+        edges = stage(_small_star(_large_star(edges)).where("a != b").distinct())
+    alone = nodes.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(
+        edges.select(F.col("a").alias("node")), "node", "left_anti")
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        alone.withColumn("component", F.col("node")))
+
+
+def connected_components(edges: DataFrame, node: str, link: str) -> DataFrame:
+    """``edges(node, link)`` to ``(node, component)``: nodes that share a link value belong together."""
+    e = edges.select(F.col(node).alias("n"), F.col(link).alias("k")).distinct()
+    first = e.groupBy("k").agg(F.min("n").alias("first"))
+    return components(e.join(first, "k"), "n", "first").withColumnRenamed("node", node)
