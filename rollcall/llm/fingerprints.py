@@ -71,7 +71,9 @@ def with_successor(docs: DataFrame, key: str, text: str) -> DataFrame:
     copies = rows.drop("block", "extra").join(borders, F.col("key").eqNullSafe(F.col("first"))).select(
         "block", "key", "text", F.lit(True).alias("extra"))
     in_order = Window.partitionBy("block").orderBy("extra", "key", "text")
-    return (rows.unionByName(copies).withColumn("place", F.row_number().over(in_order))
+    # One task per block, so that the words of a task's texts fit in its memory.
+    dealt = rows.unionByName(copies).repartition(max(1, borders.count()), "block")
+    return (dealt.withColumn("place", F.row_number().over(in_order))
             .withColumn("next_text", F.coalesce(F.lead("text").over(in_order), F.lit(""))))
 
 

@@ -214,6 +214,17 @@ def similar_documents(docs: DataFrame) -> DataFrame:
                     F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")))
 
 
+def one_per_class(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs(doc_id, text, ...)`` without near-duplicates: the smallest id of each class stays.
+
+    Rows without an id are kept, as nothing tells them apart.
+    """
+    found = similar_documents(docs.select("doc_id", "text")).where("doc_id = class_id").select("doc_id").distinct()
+    once = docs.join(found, "doc_id", "left_semi").withColumn("_near_text", F.xxhash64("text"))
+    once = once.dropDuplicates(["doc_id", "_near_text"]).select(*docs.columns)
+    return once.unionByName(docs.where("doc_id IS NULL"))
+
+
 def document_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate classes of all documents: doc_id, class_id, same_text_as, n_links."""
     return similar_documents(read_table(spark, tables_dir, "documents").select("doc_id", "text"))

@@ -188,6 +188,13 @@ def blank_out(text: Column, spans: Column) -> Column:
     return clean(text, spans)
 
 
+def redact(docs: DataFrame) -> DataFrame:
+    """``docs(text, ...)`` with every secret in ``text`` replaced by ``[SECRET]``; all rows and columns stay."""
+    found = find_secrets(docs, docs.columns)
+    return found.withColumn("text", F.when(F.size("_found") > 0, blank_out(F.col("text"), F.col("_found"))).otherwise(F.col("text"))
+                            ).select(*docs.columns)
+
+
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's secrets: doc_id, n_assign, n_access, n_hex, base_sha256, spans."""
     found = find_secrets(read_table(spark, tables_dir, "documents"), ["doc_id"])
