@@ -1,15 +1,16 @@
 """Document fingerprints by consistent weighted sampling.
 
-A text is a bag of words, each weighted by ``1 + ln(occurrences)``. Every word of weight
-w draws gamma variates r and c and a uniform b from hashes of the word itself, and gets
+A text is a bag of words, each weighted by its number of occurrences. Every term of weight
+w draws gamma variates r and c and a uniform b from hashes of the term itself, and gets
 
     t = floor(ln(w) / r + b)        value = ln(c) - r * (t - b) - r
 
-The word with the lowest value is the sample. Two texts draw the same sample with
+The term with the lowest value is the sample. Two texts draw the same sample with
 a probability equal to their generalised Jaccard similarity (shared weight over joint
-weight). Words are dealt to ``BINS`` bins by hash and each bin keeps its own sample, so one
-draw per word yields the whole signature. The value determines word and t, so its hash
-stands for the sample.
+weight). Terms are dealt to ``BINS`` bins by hash and each bin keeps its own sample, so one
+draw per term yields the whole signature. So that a frequent word does not fill one bin
+alone, its weight is split evenly over up to ``BINS`` terms in neighbouring bins. The value
+determines term and t, so its hash stands for the sample.
 
 Everything is DataFrame functions. Rows are dealt once, in blocks of neighbouring ids,
 and every later aggregation and window keeps that partitioning.
@@ -77,16 +78,16 @@ def with_successor(docs: DataFrame, key: str, text: str) -> DataFrame:
             .withColumn("next_text", F.coalesce(F.lead("text").over(in_order), F.lit(""))))
 
 
-def _uniform(word: Column, k: int) -> Column:
-    """The word's k-th number in (0, 1)."""
-    return (F.xxhash64(word, F.lit(k)).bitwiseAND((1 << 52) - 1) + 0.5) / float(1 << 52)
+def _uniform(term: Column, k: int) -> Column:
+    """The term's k-th number in (0, 1)."""
+    return (F.xxhash64(term, F.lit(k)).bitwiseAND((1 << 52) - 1) + 0.5) / float(1 << 52)
 
 
-def sample_value(word: Column, weight: Column) -> Column:
-    """The word's value in the sampling; the lowest one is drawn."""
-    r = -F.log(_uniform(word, 1) * _uniform(word, 2))
-    c = -F.log(_uniform(word, 3) * _uniform(word, 4))
-    b = _uniform(word, 5)
+def sample_value(term: Column, weight: Column) -> Column:
+    """The term's value in the sampling; the lowest one is drawn."""
+    r = -F.log(_uniform(term, 1) * _uniform(term, 2))
+    c = -F.log(_uniform(term, 3) * _uniform(term, 4))
+    b = _uniform(term, 5)
     t = F.floor(F.log(weight) / r + b)
     return F.log(c) - r * (t - b) - r
 
@@ -95,9 +96,11 @@ def signatures(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
     """``keys`` and the ``signature`` (sorted samples, one for each bin in use) of every text with words."""
     words = (texts.select(*keys, F.explode(F.split(text, WHITE_SPACE)).alias("word")).where(F.col("word") != "")
              .select(*keys, F.xxhash64("word").alias("word")))
-    weighed = words.groupBy(*keys, "word").agg((1 + F.log(F.count("*"))).alias("weight"))
-    drawn = (weighed.select(*keys, F.pmod("word", F.lit(BINS)).cast("int").alias("bin"),
-                            sample_value(F.col("word"), F.col("weight")).alias("value"))
+    counted = words.groupBy(*keys, "word").agg(F.count("*").alias("n"))
+    terms = F.least("n", F.lit(BINS)).cast("int")
+    split = counted.select(*keys, "word", (F.col("n") / terms).alias("weight"), F.explode(F.sequence(F.lit(0), terms - 1)).alias("k"))
+    drawn = (split.select(*keys, ((F.pmod("word", F.lit(BINS)) + F.col("k")) % BINS).cast("int").alias("bin"),
+                          sample_value(F.xxhash64("word", "k"), F.col("weight")).alias("value"))
              .groupBy(*keys, "bin").agg(F.min("value").alias("value")))
     sample = F.col("bin") * (1 << 16) + F.pmod(F.xxhash64("value"), F.lit(1 << 16)).cast("int")
     return drawn.groupBy(*keys).agg(F.sort_array(F.collect_list(sample)).alias("signature"))
