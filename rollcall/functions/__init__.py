@@ -1,53 +1 @@
-"""Column expressions: every function takes and returns a ``Column``.
-
-All of them are built from Spark's native functions, so they run in the JVM;
-the scalar ones compile into whole-stage generated code.
-"""
-
-from rollcall.functions.dates import (
-    file_date, file_date_digits, file_name, entry_id, parse_mdy, normalize_hms, parse_swipe_time,
-    school_year, semester,
-)
-from rollcall.functions.numbers import (
-    to_double, to_long, to_long_strict, digits_to_long, parse_accounting, parse_percent,
-    rate_percent,
-)
-from rollcall.functions.text import (
-    strip, blank_to_null, is_blank, full_name, recode_period, semester_from_class_code,
-    term_from_course_name, text_after_first, number_after_first, extract_amount,
-    graduation_year, parse_flag, split_score, normalize_name, text_after_prefix,
-)
-
-__all__ = [
-    "file_date",
-    "file_date_digits",
-    "file_name",
-    "entry_id",
-    "parse_mdy",
-    "normalize_hms",
-    "parse_swipe_time",
-    "school_year",
-    "semester",
-    "to_double",
-    "to_long",
-    "to_long_strict",
-    "digits_to_long",
-    "parse_accounting",
-    "parse_percent",
-    "rate_percent",
-    "strip",
-    "blank_to_null",
-    "is_blank",
-    "full_name",
-    "recode_period",
-    "semester_from_class_code",
-    "term_from_course_name",
-    "text_after_first",
-    "number_after_first",
-    "extract_amount",
-    "graduation_year",
-    "parse_flag",
-    "split_score",
-    "normalize_name",
-    "text_after_prefix",
-]
+"""Column expressions: text, numbers, dates and times."""

@@ -13,17 +13,26 @@ MDY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}|[0-9]{4})$"
 CENTURY_PIVOT = 50
 # The first run of exactly eight digits in a file name.
 EIGHT_DIGITS = r"(^|[^0-9])([0-9]{8})([^0-9]|$)"
-# Kiosk swipe time formats, tried in this order.
-SWIPE_FORMATS = ["yyyy-MM-dd HH:mm:ss", "M/d/yyyy h:mm:ss a", "M/d/yyyy H:mm:ss"]
+# Kiosk swipe times: ISO, or month/day/year on a 24-hour clock or with AM or PM.
+SWIPE_TIME = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+              r"|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}:[0-9]{2}( [AP]M)?)$")
+
+
+def checked_date(year: Column, month: Column, day: Column) -> Column:
+    """The date of its parts, or null if there is no such day.
+
+    The day is checked against the month's length before the date is built, so nothing
+    fails under ANSI mode.
+    """
+    first = F.when(month.between(1, 12) & year.between(1, 9999), F.make_date(year, month, F.lit(1)))
+    return F.when(day.between(1, F.dayofmonth(F.last_day(first))), F.make_date(year, month, day))
 
 
 def parse_mdy(col: Column, pivot: int = CENTURY_PIVOT) -> Column:
     """``M/D/YY`` or ``M/D/YYYY`` text to a date.
 
     Two-digit years below ``pivot`` are 20xx, the others 19xx. Null, other forms
-    and impossible dates (``13/45/24``, ``2/30/25``) give null. The day is
-    checked against the month's length before the date is built, so nothing
-    fails under ANSI mode and no formatter parses text.
+    and impossible dates (``13/45/24``, ``2/30/25``) give null.
     """
     s = strip(col)
     parts = F.split(s, "/")
@@ -34,9 +43,7 @@ def parse_mdy(col: Column, pivot: int = CENTURY_PIVOT) -> Column:
     year = (F.when(F.length(year_text) == 4, year_num)
              .when(year_num < pivot, year_num + 2000)
              .otherwise(year_num + 1900))
-    month_ok = s.rlike(MDY) & month.between(1, 12)
-    month_days = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
-    return F.when(month_ok, F.when(day.between(1, month_days), F.make_date(year, month, day)))
+    return F.when(s.rlike(MDY), checked_date(year, month, day))
 
 
 def file_name(path: Column) -> Column:
@@ -71,11 +78,22 @@ def semester(date: Column) -> Column:
     return F.when(F.month(date) >= 8, F.lit("S1")).when(F.month(date) < 8, F.lit("S2"))
 
 
-def parse_swipe_time(col: Column, formats: list[str] | None = None) -> tuple[Column, Column]:
-    """Swipe text to (date, ``HH:mm:ss`` text on a 24-hour clock); other text gives nulls."""
-    formats = SWIPE_FORMATS if formats is None else formats
-    ts = F.coalesce(*[F.try_to_timestamp(col, F.lit(f)) for f in formats])
-    return F.to_date(ts), F.date_format(ts, "HH:mm:ss")
+def parse_swipe_time(col: Column) -> tuple[Column, Column]:
+    """Swipe text to (date, ``HH:mm:ss`` text on a 24-hour clock); other text gives nulls.
+
+    The parts are taken from the text, so the session's time zone plays no role.
+    """
+    words = F.split(F.when(col.rlike(SWIPE_TIME), col), " ")
+    day_text, clock, half = F.get(words, 0), F.split(F.get(words, 1), ":"), F.get(words, 2)
+    iso = day_text.contains("-")
+    parts = F.split(day_text, "[-/]")
+    a, b, c = (F.get(parts, i).try_cast("int") for i in range(3))
+    date = checked_date(F.when(iso, a).otherwise(c), F.when(iso, b).otherwise(a), F.when(iso, c).otherwise(b))
+    given, minute, second = (F.get(clock, i).try_cast("int") for i in range(3))
+    hour = (F.when(half.isNull(), F.when(given < 24, given))
+             .when(given.between(1, 12), given % 12 + F.when(half == "PM", 12).otherwise(0)))
+    valid = date.isNotNull() & hour.isNotNull() & (minute < 60) & (second < 60)
+    return F.when(valid, date), F.when(valid, F.concat_ws(":", F.lpad(hour.cast("string"), 2, "0"), F.get(clock, 1), F.get(clock, 2)))
 
 
 def normalize_hms(col: Column) -> Column:

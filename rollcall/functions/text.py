@@ -75,12 +75,12 @@ def term_from_course_name(col: Column) -> Column:
 def text_after_first(col: Column, marker: str) -> Column:
     """Everything after the first ``marker`` (case-sensitive), or null when absent."""
     pos = F.instr(col, marker)
-    return F.when(pos > 0, F.substring(col, pos + len(marker), 1 << 30))
+    return F.when(pos > 0, F.substr(col, pos + len(marker)))
 
 
 def text_after_prefix(col: Column, prefix: str) -> Column:
     """Trimmed remainder of a value starting with ``prefix``; null otherwise."""
-    return F.when(col.startswith(prefix), strip(F.substring(col, len(prefix) + 1, 1 << 30)))
+    return F.when(col.startswith(prefix), strip(F.substr(col, F.lit(len(prefix) + 1))))
 
 
 def number_after_first(col: Column, marker: str) -> Column:

@@ -13,24 +13,12 @@ def compact_left(cells: Column) -> Column:
     return F.filter(F.transform(cells, strip), lambda x: x != F.lit(""))
 
 
-def blank_positions(cells: Column, positions: list[int]) -> Column:
-    """Clear (set to null) the cells at ``positions``."""
-    return F.transform(cells, lambda x, i: F.when(~i.isin(positions), x))
-
-
 def pad_cells(cells: Column, width: int, fill: str = "") -> Column:
     """Pad a cell list with ``fill`` up to ``width`` cells; longer lists stay as they are."""
     missing = F.greatest(F.lit(width) - F.size(cells), F.lit(0))
     return F.concat(cells, F.array_repeat(F.lit(fill), missing))
 
 
-def assign_headers(df: DataFrame, cells_col: str, names: list[str], keep: list[str] | None = None) -> DataFrame:
-    """Name cells by position. Names containing ``drop`` are placeholders and are left out."""
-    keep = keep or []
-    cols = [F.get(F.col(cells_col), i).alias(n) for i, n in enumerate(names) if "drop" not in n]
-    return df.select(*keep, *cols)
-
-
 def positions_where(cells: Column, predicate) -> Column:
     """Positions (from 0, left to right) of the cells satisfying ``predicate``."""
     idx = F.sequence(F.lit(0), F.greatest(F.size(cells) - 1, F.lit(0)))

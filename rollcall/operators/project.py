@@ -9,26 +9,6 @@ from pyspark.sql.types import StructType
 from rollcall.functions.text import is_blank, strip
 
 
-def project_named(df: DataFrame, keep: list[str] | None = None, drop: list[str] | None = None) -> DataFrame:
-    """Keep (and order) columns by name, or drop them; dropping a missing name is ignored."""
-    if keep is not None:
-        df = df.select(*keep)
-    if drop:
-        df = df.drop(*drop)
-    return df
-
-
-def project_positional(df: DataFrame, keep: list[int] | None = None, drop: list[int] | None = None) -> DataFrame:
-    """Keep or drop columns by position."""
-    cols = df.columns
-    if keep is not None:
-        cols = [cols[i] for i in keep]
-    if drop:
-        gone = {df.columns[i] for i in drop}
-        cols = [c for c in cols if c not in gone]
-    return df.select(*cols)
-
-
 def rename_columns(df: DataFrame, mapping: dict[str, str], mode: str = "lenient") -> DataFrame:
     """Rename all columns at once, so swapping or chaining names never loses a column.
 
@@ -60,21 +40,11 @@ def drop_empty_rows(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     return df.where(any_value)
 
 
-def require_keys(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Drop rows where any key column is null."""
-    return df.dropna(subset=cols)
-
-
 def exclude_values(col: Column, values: list[str]) -> Column:
     """Predicate keeping non-null values outside ``values``."""
     return col.isNotNull() & ~col.isin(values)
 
 
-def stamp_batch(df: DataFrame, **labels) -> DataFrame:
-    """Add constant label columns such as ``week`` or ``sy``."""
-    return df.withColumns({k: F.lit(v) for k, v in labels.items()})
-
-
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Select the declared columns in order, cast to their types.
 

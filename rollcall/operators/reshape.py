@@ -1,36 +1,26 @@
-"""Aggregating and reshaping: date bounds, distinct keys, pivots and summary rows."""
+"""Reshaping: pivots and summary rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def date_bounds(df: DataFrame, col: str) -> Row:
-    """Smallest and largest non-null value of ``col`` (``lo``, ``hi``)."""
-    return df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
-
-
-def distinct_keys(df: DataFrame, col: str) -> DataFrame:
-    """Distinct non-null values of ``col``."""
-    return df.select(col).where(F.col(col).isNotNull()).distinct()
-
-
-def pivot_measures(df: DataFrame, index: str, column: str, measures: list[str],
+def pivot_measures(df: DataFrame, index: list[str], column: str, measures: list[str],
                    values: list[str]) -> DataFrame:
     """Long to wide without aggregating: one column ``{value}-{measure}`` per pair.
 
     All columns of the first measure come first, then the next measure's.
-    Absent pairs are null; a pair given twice for one index fails the job.
+    Absent pairs are null; a pair given twice for one ``index`` fails the job.
     ``values`` is passed explicitly so no job is spent discovering them. The
     pair counts are taken in the same aggregation, which combines map-side.
     """
-    wide = df.groupBy(index).pivot(column, values).agg(
+    wide = df.groupBy(*index).pivot(column, values).agg(
         *[F.first(F.col(m)).alias(m) for m in measures], F.count(F.lit(1)).alias("n"))
     counts = [F.coalesce(F.col(f"`{v}_n`"), F.lit(0)) for v in values]
     repeated = F.greatest(*counts, F.lit(0)) > 1 if len(counts) > 1 else (counts[0] > 1 if counts else F.lit(False))
-    failure = F.raise_error(F.concat(F.lit("duplicate pivot pair for "), F.col(index).cast("string")))
-    cols = [F.col(index)]
+    failure = F.raise_error(F.concat(F.lit("duplicate pivot pair for "), F.to_json(F.struct(*index))))
+    cols = [F.col(i) for i in index]
     for m in measures:
         for v in values:
             # The check sits inside every output column, so it cannot be pruned away.

@@ -37,7 +37,7 @@ def cleaned_batch_archive(spark: SparkSession, tables_dir: str, run_root: str |
     snapshots = None
     for name, rows in cleaned_batches(spark, tables_dir).items():
         path = run.archive(rows, name)
-        written = spark.read.option("header", True).csv(path).select(
+        written = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path).select(
             F.lit(name).alias("dataset"), F.lit(path).alias("path"))
         snapshots = written if snapshots is None else snapshots.unionByName(written)
     return snapshots.groupBy("dataset", "path").agg(F.count(F.lit(1)).alias("rows"))

@@ -65,10 +65,10 @@ def class_attendance_load(spark: SparkSession, tables_dir: str, run_date: str |
     archived. Returns the table after the load. ``run_date`` limits the batch to
     files dated that day.
     """
-    batch = typed_class_attendance(class_attendance_rows(spark, tables_dir, run_date))
+    batch = typed_class_attendance(class_attendance_rows(spark, tables_dir, run_date), keep=("export_file",))
     run = LoadRun(spark, "class_attendance", run_root, database)
-    target = run.table("attendance", schemas.CLASS_ATTENDANCE, partition_by="date")
-    run.load(batch, target, "reload", date_col="date", archive_name="attendance")
+    target = run.table("attendance", schemas.CLASS_ATTENDANCE, reload_by="date")
+    run.load(batch, target, "reload", date_col="date", file_col="export_file", archive_name="attendance")
     return run.read(target, schemas.CLASS_ATTENDANCE)
 
 
@@ -90,19 +90,19 @@ def date_range_reload(spark: SparkSession, tables_dir: str, cutoff: str | None =
     """Store the files dated before ``cutoff``, then reload the files dated ``cutoff``.
 
     ``cutoff`` (yyyyMMdd) defaults to the latest export date. Stored rows dated
-    within the new batch's range are replaced, others survive.
+    within the new batch's range are replaced, others survive. The history is
+    loaded as a reload too, so running this again changes nothing.
     """
     if cutoff is None:
-        files = read_table(spark, tables_dir, "class_attendance").select(
-            file_date_digits(F.col("export_file")).alias("d"))
-        cutoff = files.agg(F.max("d")).first()[0]
-    rows = class_attendance_rows(spark, tables_dir).withColumn("_fd", file_date_digits(F.col("export_file")))
-    stored = typed_class_attendance(rows.where(F.col("_fd") < F.lit(cutoff)))
-    batch = typed_class_attendance(rows.where(F.col("_fd") == F.lit(cutoff)))
+        files = read_table(spark, tables_dir, "class_attendance").select("export_file").distinct()
+        cutoff = files.agg(F.max(file_date_digits(F.col("export_file")))).first()[0]
+    earlier = class_attendance_rows(spark, tables_dir).where(file_date_digits(F.col("export_file")) < F.lit(cutoff))
+    latest = class_attendance_rows(spark, tables_dir, run_date=cutoff)
     run = LoadRun(spark, "date_range_reload", run_root, database)
-    target = run.table("attendance", schemas.CLASS_ATTENDANCE, partition_by="date")
-    run.load(stored, target, "append")
-    run.load(batch, target, "reload", date_col="date", archive_name="attendance")
+    target = run.table("attendance", schemas.CLASS_ATTENDANCE, reload_by="date")
+    for rows, name in ((earlier, None), (latest, "attendance")):
+        run.load(typed_class_attendance(rows, keep=("export_file",)), target, "reload", date_col="date",
+                 file_col="export_file", archive_name=name)
     return run.read(target, schemas.CLASS_ATTENDANCE)
 
 
@@ -234,10 +234,10 @@ def half_day_attendance_load(spark: SparkSession, tables_dir: str, week: str = "
         database: str | None = None) -> DataFrame:
     """Load the half-day exports (of ``run_date`` if given) as one batch with a date-range reload."""
     raw = files_dated(read_table(spark, tables_dir, "half_day_marks"), "export_file", run_date)
-    batch = typed_half_day(raw, week, senior_year)
+    batch = typed_half_day(raw, week, senior_year, keep=("export_file",))
     run = LoadRun(spark, "half_day", run_root, database)
-    target = run.table("half_day", schemas.HALF_DAY, partition_by="date")
-    run.load(batch, target, "reload", date_col="date", archive_name="half_day")
+    target = run.table("half_day", schemas.HALF_DAY, reload_by="date")
+    run.load(batch, target, "reload", date_col="date", file_col="export_file", archive_name="half_day")
     return run.read(target, schemas.HALF_DAY)
 
 

@@ -106,11 +106,15 @@ def typed_assignments(grid: DataFrame, term: str = "-") -> DataFrame:
     """Assignment report lines to the assignments table's columns.
 
     Each line's values are scattered among blank cells; compacting them leaves
-    the twelve values in order. Empty lines and ``Totals`` lines are dropped; a
-    count that is not an integer fails the load.
+    the twelve values in order. Empty lines and ``Totals`` lines are dropped; a line
+    with more or fewer values, or a count that is not an integer, fails the load.
     """
     values = compact_left(F.col("cells"))
     rows = grid.withColumn("_v", values).where((F.size("_v") > 0) & drop_total_rows(F.get(F.col("_v"), 0)))
+    expected = len(ASSIGNMENT_FIELDS) + len(ASSIGNMENT_COUNTS)
+    wrong = F.concat(F.lit(f"assignment line without exactly {expected} values in "), F.col("file"))
+    v = F.when(F.size("_v") == expected, F.col("_v")).otherwise(F.raise_error(wrong).cast("array<string>"))
+    rows = rows.withColumn("_v", v)
     v = F.col("_v")
     text = [F.get(v, i).alias(n) for i, n in enumerate(ASSIGNMENT_FIELDS)]
     text[2] = recode_period(F.get(v, 2)).alias("period")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.dates import file_date_digits
 from rollcall.plans import attendance, grades, reports, swipes
+from rollcall.sinks.runs import rows_written
 from rollcall.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -44,7 +45,9 @@ def weekly_report_run(spark: SparkSession, tables_dir: str, run_date: str | None
     results = []
     for name, job in jobs or WEEKLY_JOBS:
         try:
-            loaded = job(spark, tables_dir, run_date=run_date, **extra).count()
+            with rows_written() as counts:
+                job(spark, tables_dir, run_date=run_date, **extra)
+            loaded = sum(counts)
         except Exception:
             log.exception("weekly job %s failed for %s", name, run_date)
             loaded = None

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as _dt
 import uuid
+from collections.abc import Iterator
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,6 +15,20 @@ from rollcall.session import run_root, shared_dir
 from rollcall.sinks import tables
 
 
+_written: ContextVar[list[int] | None] = ContextVar("rows_written", default=None)
+
+
+@contextlib.contextmanager
+def rows_written() -> Iterator[list[int]]:
+    """Collects the number of rows of every load made inside the block."""
+    counts: list[int] = []
+    token = _written.set(counts)
+    try:
+        yield counts
+    finally:
+        _written.reset(token)
+
+
 class LoadRun:
     """Target tables and archives for one run, kept under the shared folder.
 
@@ -34,33 +51,44 @@ class LoadRun:
             self.database = f"rollcall_{dataset}_{uuid.uuid4().hex[:10]}"
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/warehouse'")
 
-    def table(self, name: str, schema: StructType, partition_by: str | None = None) -> str:
+    def table(self, name: str, schema: StructType, reload_by: str | None = None) -> str:
+        """The target's full name, created when missing; ``reload_by`` is the date column of reload targets."""
         full = f"{self.database}.{name}"
-        tables.create_table(self.spark, full, schema, partition_by)
+        if reload_by:
+            tables.create_reload_table(self.spark, full, schema, reload_by)
+        else:
+            tables.create_table(self.spark, full, schema)
         return full
 
     def load(self, batch: DataFrame, table: str, mode: str, date_col: str | None = None,
-             order_col: str | None = None, schema: StructType | None = None,
-             archive_name: str | None = None) -> DataFrame:
-        """Stage ``batch``, load it into ``table`` and archive it; returns the staged rows.
+             file_col: str | None = None, schema: StructType | None = None,
+             archive_name: str | None = None) -> int:
+        """Stage ``batch``, load it into ``table`` and archive it; returns its number of rows.
 
         ``mode`` is ``append``, ``refill``, ``replace`` (needs ``schema``) or
-        ``reload`` (needs ``date_col``; ``order_col`` orders several files).
+        ``reload`` (needs ``date_col``, and ``file_col`` with each row's export file,
+        which is not loaded). An empty batch leaves the table as it is. The staged
+        copy is removed after the load and its archive have succeeded.
         """
-        staged = tables.stage(batch, f"{self.root}/staging/{uuid.uuid4().hex}")
-        if mode == "append":
+        path = f"{self.root}/staging/{uuid.uuid4().hex}"
+        staged = tables.stage(batch, path)
+        rows = staged.count()
+        if rows and mode == "append":
             tables.append(staged, table)
-        elif mode == "refill":
+        elif rows and mode == "refill":
             tables.refill(staged, table)
-        elif mode == "replace":
+        elif rows and mode == "replace":
             tables.replace(staged, table, schema)
-        elif mode == "reload":
-            tables.reload_date_range(staged, table, date_col, order_col, already_staged=True)
-        else:
+        elif rows and mode == "reload":
+            tables.reload_date_range(staged, table, date_col, file_col)
+        elif mode not in ("append", "refill", "replace", "reload"):
             raise ValueError(f"unknown load mode: {mode}")
         if archive_name:
-            self.archive(staged.drop(*([order_col] if order_col else [])), archive_name)
-        return staged
+            self.archive(staged.drop(*([file_col] if file_col else [])), archive_name)
+        tables.drop_staged(self.spark, path)
+        if _written.get() is not None:
+            _written.get().append(rows)
+        return rows
 
     def archive(self, df: DataFrame, name: str) -> str:
         return tables.archive_snapshot(df, f"{self.root}/archive", name, self.started)

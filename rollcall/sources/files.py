@@ -55,8 +55,3 @@ def collect_exports(spark: SparkSession, root: str) -> DataFrame:
     parts = F.split(F.col("file"), "/")
     return grid.select(F.element_at(parts, -2).alias("folder"), F.element_at(parts, -1).alias("file_name"),
                        "file", "row_no", "cells")
-
-
-def read_lookup(spark: SparkSession, table: str, cols: list[str]) -> DataFrame:
-    """Columns of a stored lookup table (a roster or catalog snapshot)."""
-    return spark.table(table).select(*cols)

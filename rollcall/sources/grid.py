@@ -25,7 +25,7 @@ BOM = "\ufeff"
 def clean_line(line: Column) -> Column:
     """Drop a leading byte-order mark and a trailing carriage return (plain prefix and
     suffix checks, no regular expression)."""
-    no_bom = F.when(line.startswith(BOM), F.substring(line, 2, 1 << 30)).otherwise(line)
+    no_bom = F.when(line.startswith(BOM), F.substr(line, F.lit(2))).otherwise(line)
     return F.when(no_bom.endswith("\r"), F.substring(no_bom, F.lit(1), F.length(no_bom) - 1)).otherwise(no_bom)
 
 

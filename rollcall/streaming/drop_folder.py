@@ -8,7 +8,8 @@ and stops, which suits scheduled runs.
 Each micro-batch goes to ``foreachBatch``, which Spark may retry with the same
 batch id. The batch functions here are idempotent for that reason: a date-range
 reload applied twice equals once, and appends overwrite a partition keyed by
-the batch id instead of adding rows.
+the batch id instead of adding rows. Results do not depend on the order in
+which files arrive, nor on how many share a batch.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from rollcall.functions.dates import file_date_digits
-from rollcall.sinks.tables import csv_writer, dynamic_partition_overwrite, reload_date_range, stage
+from rollcall.sinks.tables import csv_writer, drop_staged, dynamic_partition_overwrite, reload_files, stage
 from rollcall.sources.tables import distinct_rows
 
 BATCH_ID = "batch_id"
@@ -32,8 +33,7 @@ def consume_drop_folder(spark: SparkSession, source: str, schema: StructType,
                         options: dict | None = None) -> None:
     """Apply ``apply_batch`` to every file under ``source`` not yet consumed, then stop.
 
-    Files are taken oldest first. ``files_per_batch`` bounds how many files one
-    micro-batch holds.
+    ``files_per_batch`` bounds how many files one micro-batch holds.
     """
     reader = spark.readStream.format(fmt).schema(schema).option("recursiveFileLookup", "true")
     for key, value in (options or {}).items():
@@ -62,34 +62,42 @@ def reload_batches(table: str, typed: Callable[..., DataFrame], stage_root: str,
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = distinct_rows(batch, key) if key else batch
         rows = rows.withColumn("_file_order", file_order(path_col))
-        cleaned = stage(typed(rows, keep=("_file_order",)), f"{stage_root}/batch-{batch_id:06d}")
-        reload_date_range(cleaned, table, "date", order_col="_file_order", already_staged=True)
+        path = f"{stage_root}/batch-{batch_id:06d}"
+        cleaned = stage(typed(rows, keep=("_file_order",)), path)
+        reload_files(cleaned, table, "date", "_file_order")
         if archive_root:
-            csv_writer(cleaned.drop("_file_order"), "overwrite").csv(
+            # One folder per export file, named by its date and a digest of its path.
+            name = F.concat(F.substring_index("_file_order", "|", 1), F.lit("-"), F.md5(F.col("_file_order").cast("binary")))
+            csv_writer(cleaned.withColumn("file", name).drop("_file_order"), "overwrite").partitionBy("file").csv(
                 f"{archive_root}/{archive_name}-batch-{batch_id:06d}")
+        drop_staged(cleaned.sparkSession, path)
 
     return apply
 
 
-def batch_keyed_table_schema(schema: StructType) -> StructType:
-    """A table schema with the batch id partition column added."""
-    return StructType(list(schema.fields) + [StructField(BATCH_ID, LongType(), True)])
+def batch_keyed_table_schema(schema: StructType, key: StructType | None = None) -> StructType:
+    """A table schema with the columns of ``key`` and the batch id partition column added."""
+    extra = [f for f in (key or []) if f.name not in schema.fieldNames()]
+    return StructType([*schema.fields, *extra, StructField(BATCH_ID, LongType(), True)])
 
 
-def append_batches(table: str, transform: Callable[[DataFrame], DataFrame],
+def append_batches(table: str, transform: Callable[..., DataFrame],
                    key: list[str] | None = None) -> Callable[[DataFrame, int], None]:
     """Batch function appending ``transform(batch)`` to ``table`` under its batch id.
 
     ``table`` is partitioned by ``batch_id``; a retried batch overwrites its own
-    partition, so it never adds rows twice.
+    partition, so it never adds rows twice. With ``key``, the table stores the key
+    columns as well (``transform`` gets them as ``keep``), and rows that an earlier batch
+    has delivered are left out, as when a file is dropped a second time.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = distinct_rows(batch, key) if key else batch
-        out = transform(rows).withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
-        spark = out.sparkSession
-        target = spark.table(table).columns
+        spark = batch.sparkSession
+        rows = batch
+        if key:
+            earlier = spark.table(table).where(F.col(BATCH_ID) < batch_id).select(*key)
+            rows = distinct_rows(batch, key).join(earlier, key, "left_anti")
+        out = (transform(rows, keep=tuple(key)) if key else transform(rows)).withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
         with dynamic_partition_overwrite(spark):
-            out.select(*target).write.insertInto(table, overwrite=True)
+            out.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
 
     return apply
-

@@ -11,9 +11,10 @@ from rollcall.plans.swipes import typed_swipes
 from rollcall.streaming.drop_folder import (
     BATCH_ID, append_batches, batch_keyed_table_schema, consume_drop_folder, reload_batches,
 )
-from rollcall.sinks.tables import create_table
+from rollcall.sinks.tables import create_reload_table, create_table
 
-EXPORT_KEY = ["export_file", "row_no"]
+EXPORT_KEY_SCHEMA = schemas.schema("export_file string, row_no bigint")
+EXPORT_KEY = EXPORT_KEY_SCHEMA.fieldNames()
 
 
 def _read(spark: SparkSession, table: str, schema) -> DataFrame:
@@ -26,7 +27,7 @@ def _read(spark: SparkSession, table: str, schema) -> DataFrame:
 def ingest_class_attendance(spark: SparkSession, drop_folder: str, source_schema, table: str, checkpoint: str,
                             archive_root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Apply each dropped class attendance file once, as a date-range reload of ``table``."""
-    create_table(spark, table, schemas.CLASS_ATTENDANCE, partition_by="date")
+    create_reload_table(spark, table, schemas.CLASS_ATTENDANCE, "date")
     apply = reload_batches(table, typed_class_attendance, f"{checkpoint}-staging", key=EXPORT_KEY,
                            archive_root=archive_root, archive_name="attendance")
     consume_drop_folder(spark, drop_folder, source_schema, apply, checkpoint, files_per_batch=files_per_batch)
@@ -36,7 +37,7 @@ def ingest_class_attendance(spark: SparkSession, drop_folder: str, source_schema
 def ingest_half_day(spark: SparkSession, drop_folder: str, source_schema, table: str, checkpoint: str,
                     week: str = "W01", senior_year: int = 2026, files_per_batch: int | None = None) -> DataFrame:
     """Apply each dropped half-day file once, as a date-range reload of ``table``."""
-    create_table(spark, table, schemas.HALF_DAY, partition_by="date")
+    create_reload_table(spark, table, schemas.HALF_DAY, "date")
 
     def typed(rows, keep=()):
         return typed_half_day(rows, week, senior_year, keep)
@@ -48,8 +49,8 @@ def ingest_half_day(spark: SparkSession, drop_folder: str, source_schema, table:
 
 def ingest_swipes(spark: SparkSession, drop_folder: str, source_schema, table: str, checkpoint: str,
                   files_per_batch: int | None = None) -> DataFrame:
-    """Append each dropped swipe file once; retried batches replace their own rows."""
-    create_table(spark, table, batch_keyed_table_schema(schemas.SWIPES), partition_by=BATCH_ID)
+    """Append each dropped swipe row once, also when its file is dropped again later."""
+    create_table(spark, table, batch_keyed_table_schema(schemas.SWIPES, EXPORT_KEY_SCHEMA), partition_by=BATCH_ID)
     apply = append_batches(table, typed_swipes, key=EXPORT_KEY)
     consume_drop_folder(spark, drop_folder, source_schema, apply, checkpoint, files_per_batch=files_per_batch)
     return _read(spark, table, schemas.SWIPES)

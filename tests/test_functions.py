@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from rollcall.functions import dates, numbers, text
@@ -113,3 +114,39 @@ def test_full_name_and_rates(spark):
 def test_compact_left(spark):
     df = spark.createDataFrame([(["", "a", " ", " b", None],)], "c array<string>")
     assert df.select(compact_left(F.col("c"))).first()[0] == ["a", "b"]
+
+
+def test_swipe_times_ignore_the_session_time_zone(spark):
+    times = ["3/10/2024 2:30:00", "3/10/2024 2:30:00 AM", "3/10/2024 12:05:09 AM", "3/10/2024 12:05:09 PM", "2024-02-30 10:00:00",
+             "3/10/2024 2:30:00 pm", "3/10/2024 13:00:00 PM", "2024-03-10 02:30:00", "3/10/2024 24:00:00"]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        frame = spark.createDataFrame(list(enumerate(times)), "i int, v string")
+        rows = frame.select("i", *dates.parse_swipe_time(F.col("v"))).orderBy("i").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [r[2] for r in rows] == ["02:30:00", "02:30:00", "00:05:09", "12:05:09", None, None, None, "02:30:00", None]
+    assert {str(r[1]) for r in rows if r[2]} == {"2024-03-10"}
+
+
+def test_assignment_lines_need_twelve_values(spark):
+    from rollcall.plans.grades import typed_assignments
+
+    line = ["Lee", "", "MAT101", "01", "Quiz 1", "1", "2", "3", "4", "5", "6", "7", "28"]
+    good = spark.createDataFrame([("assignments/20240105.csv", 3, line), ("assignments/20240105.csv", 4, ["", " "])], "file string, row_no int, cells array<string>")
+    assert [r["num_grades"] for r in typed_assignments(good).collect()] == [28]
+    with pytest.raises(Exception, match="exactly 12 values"):
+        typed_assignments(good.withColumn("cells", F.slice("cells", 1, 12))).collect()
+
+
+def test_daily_totals_without_a_code_are_left_out(spark, tmp_path):
+    from rollcall.plans.reports import daily_attendance_totals
+
+    lines = ["Report", "", "", "YOG 2024,Code,Excused,Unexcused", "2024,A,1,2", "2024,,3,4", ",B,5,6", "2025,T,7,8"]
+    rows = [("daily-totals/a|b.csv", i + 1, x) for i, x in enumerate(lines)]
+    spark.createDataFrame(rows, "file string, line_no long, line string").write.parquet(f"{tmp_path}/report_lines.parquet")
+    found = daily_attendance_totals(spark, str(tmp_path))
+    assert found.columns == ["file", "yog", "A-Excused", "T-Excused", "A-Unexcused", "T-Unexcused"]
+    assert [tuple(r) for r in found.orderBy("yog").collect()] == [
+        ("daily-totals/a|b.csv", "2024", 1.0, None, 2.0, None), ("daily-totals/a|b.csv", "2025", None, 7.0, None, 8.0)]

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import functools
+import uuid
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.schemas import schema
 from rollcall.sinks import tables
-from rollcall.sinks.runs import LoadRun
+from rollcall.sinks.runs import LoadRun, rows_written
+from rollcall.sources.files import read_report
 
 DAYS = schema("id bigint, date date")
 
@@ -23,7 +29,11 @@ def frame(spark, rows):
 
 
 def content(spark, table):
-    return sorted((r["id"], r["date"]) for r in spark.table(table).select("id", "date").collect())
+    return sorted(((r["id"], r["date"]) for r in spark.table(table).select("id", "date").collect()), key=repr)
+
+
+def days(*rows):
+    return sorted(((i, day(d)) for i, d in rows), key=repr)
 
 
 @pytest.fixture
@@ -31,47 +41,57 @@ def run(spark):
     return LoadRun(spark, "test_loads")
 
 
+def reload(spark, table, rows, file="f"):
+    tables.reload_date_range(tables.stage(frame(spark, rows).withColumn("file", F.lit(file))), table, "date", "file")
+
+
 def test_reload_replaces_the_batch_range_only(spark, run):
-    target = run.table("att", DAYS, partition_by="date")
-    tables.append(frame(spark, [(1, 1), (2, 2), (3, 3), (4, 4), (5, None)]), target)
-    batch = frame(spark, [(10, 1), (30, 3), (60, None)])
-    tables.reload_date_range(batch, target, "date")
-    expected = [(4, day(4)), (5, None), (10, day(1)), (30, day(3)), (60, None)]
-    assert content(spark, target) == sorted(expected)
-    tables.reload_date_range(frame(spark, [(10, 1), (30, 3)]), target, "date")
-    assert content(spark, target) == sorted(expected)
-
-
-def test_reload_of_only_null_dates_removes_nothing(spark, run):
-    target = run.table("att", DAYS, partition_by="date")
-    tables.append(frame(spark, [(1, 1), (2, 2)]), target)
-    tables.reload_date_range(frame(spark, [(9, None)]), target, "date")
-    assert content(spark, target) == sorted([(1, day(1)), (2, day(2)), (9, None)])
-
-
-def test_ordered_files_equal_sequential_reloads(spark, run):
-    one, many = run.table("one", DAYS, partition_by="date"), run.table("many", DAYS, partition_by="date")
-    stored = frame(spark, [(1, 1), (2, 5), (3, 9), (4, None)])
-    tables.append(stored, one)
-    tables.append(stored, many)
-    files = {"f1": [(10, 2), (11, 6)], "f2": [(20, 5), (21, None)], "f3": [(30, 1), (31, 3)]}
-    for rows in files.values():
-        tables.reload_date_range(frame(spark, rows), one, "date")
-    batch = None
-    for name, rows in files.items():
-        part = frame(spark, rows).withColumn("file", F.lit(name))
-        batch = part if batch is None else batch.unionByName(part)
-    tables.reload_date_range(batch, many, "date", order_col="file")
-    assert content(spark, one) == content(spark, many)
+    target = run.table("att", DAYS, reload_by="date")
+    reload(spark, target, [(1, 1), (2, 2), (3, 3), (4, 4), (5, None)], "old")
+    for _ in range(3):
+        reload(spark, target, [(10, 1), (30, 3), (60, None)], "new")
+        assert content(spark, target) == days((4, 4), (5, None), (10, 1), (30, 3), (60, None))
+    reload(spark, target, [(61, None), (62, None)], "new")
+    assert content(spark, target) == days((4, 4), (5, None), (10, 1), (30, 3), (61, None), (62, None))
+
+
+def test_files_give_the_same_table_in_any_order_and_batch(spark, run):
+    files = {"f1": [(10, 2), (11, 6), (12, None)], "f2": [(20, 5), (21, None)], "f3": [(30, 1), (31, 3)], "f4": [(40, None)]}
+
+    def rows(names):
+        return functools.reduce(DataFrame.unionByName, [frame(spark, files[n]).withColumn("file", F.lit(n)) for n in names])
+
+    one_by_one = run.table("one", DAYS, reload_by="date")
+    for name in files:
+        reload(spark, one_by_one, files[name], name)
+    expected = content(spark, one_by_one)
+    assert expected == days((11, 6), (12, None), (20, 5), (21, None), (30, 1), (31, 3), (40, None))
+    for k, batches in enumerate([["f1 f2 f3 f4"], ["f4", "f3", "f2", "f1"], ["f3 f1", "f3 f1", "f2 f4", "f1"]]):
+        target = run.table(f"many_{k}", DAYS, reload_by="date")
+        for batch in batches:
+            tables.reload_files(tables.stage(rows(batch.split())), target, "date", "file")
+        assert content(spark, target) == expected
+
+
+def test_an_empty_batch_changes_nothing(spark, run):
+    for mode, extra in (("append", {}), ("refill", {}), ("replace", {"schema": DAYS}), ("reload", {"date_col": "date", "file_col": "file"})):
+        target = run.table(mode, DAYS, reload_by="date" if mode == "reload" else None)
+        full = frame(spark, [(1, 1), (2, None)]).withColumn("file", F.lit("f"))
+        batch = full if mode == "reload" else full.drop("file")
+        with rows_written() as counts:
+            run.load(batch, target, mode, **extra)
+            run.load(batch.limit(0), target, mode, **extra)
+        assert counts == [2, 0]
+        assert content(spark, target) == days((1, 1), (2, None))
 
 
 def test_failed_batch_leaves_stored_rows(spark, run):
-    target = run.table("att", DAYS, partition_by="date")
-    tables.append(frame(spark, [(1, 1)]), target)
+    target = run.table("att", DAYS, reload_by="date")
+    reload(spark, target, [(1, 1)])
     bad = spark.createDataFrame([("x", "2024-01-01")], "id string, date string").select(
-        F.col("id").cast("bigint").alias("id"), F.col("date").cast("date").alias("date"))
+        F.col("id").cast("bigint").alias("id"), F.col("date").cast("date").alias("date"), F.lit("f").alias("file"))
     with pytest.raises(Exception):
-        tables.reload_date_range(bad, target, "date")
+        run.load(bad, target, "reload", date_col="date", file_col="file")
     assert content(spark, target) == [(1, day(1))]
 
 
@@ -86,17 +106,20 @@ def test_refill_keeps_definition_and_replace_changes_it(spark, run):
     assert [tuple(r) for r in spark.table(target).collect()] == [(7, day(7), "x")]
 
 
-def test_archive_round_trip(spark, run, tmp_path):
-    df = frame(spark, [(1, 1), (2, None)])
-    path = run.archive(df, "days")
-    back = spark.read.option("header", True).schema(DAYS).csv(path)
-    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
-    assert path.rsplit("/", 1)[1].startswith("days-")
+def test_archives_are_standard_csv(spark, run):
+    """Made-up values with everything that CSV has to quote."""
+    values = ['Doe "Sam", A', "back\\slash", "two\nlines", "", "  outer spaces  ", "NA", None, '"', "a,b"]
+    rows = [(str(i), v, "end") for i, v in enumerate(values)]
+    path = run.archive(spark.createDataFrame(rows, "n string, v string, e string").coalesce(1), "notes")
+    assert path.rsplit("/", 1)[1].startswith("notes-")
+    [file] = Path(path.removeprefix("file:")).glob("part-*.csv")
+    with open(file, newline="", encoding="utf-8") as f:
+        assert list(csv.reader(f)) == [["n", "v", "e"], *([n, v or "", e] for n, v, e in rows)]
+    back = read_report(spark, path, null_tokens=[""]).orderBy("row_no").select("n", "v", "e").collect()
+    assert [tuple(r) for r in back] == [(n, v or None, e) for n, v, e in rows]
 
 
 def test_loads_into_a_persistent_database_accumulate(spark, data_root):
-    import uuid
-
     from rollcall.plans import students
 
     database = f"school_{uuid.uuid4().hex[:8]}"
@@ -128,3 +151,25 @@ def test_a_busy_date_is_written_by_several_tasks(spark, tmp_path):
     assert files["date=2024-01-01"] >= 5
     assert all(n == 1 for d, n in files.items() if d != "date=2024-01-01")
     assert spark.read.parquet(str(tmp_path / "t")).count() == 1000
+
+
+def test_weekly_run_reports_what_it_wrote(spark, data_root):
+    from rollcall.plans.weekly import weekly_report_run
+
+    database, tables_dir = f"weekly_{uuid.uuid4().hex[:8]}", f"{data_root}/sf0.001"
+    first, second = (dict(map(tuple, weekly_report_run(spark, tables_dir, database=database).collect())) for _ in range(2))
+    assert first == second
+    swipes = spark.read.parquet(f"{tables_dir}/swipe_log.parquet")
+    date = swipes.select(F.max(F.regexp_extract("export_file", r"(\d{8})[^/]*$", 1))).first()[0]
+    filled = dict(map(tuple, weekly_report_run(spark, tables_dir, run_date=date, database=database).collect()))["swipe_events_load"]
+    assert filled > 0
+    assert dict(map(tuple, weekly_report_run(spark, tables_dir, run_date="19990101", database=database).collect()))["swipe_events_load"] == 0
+    assert spark.table(f"{database}.swipes").count() == filled
+
+
+def test_date_range_reload_twice_into_one_database(spark, data_root):
+    from rollcall.plans.attendance import date_range_reload
+
+    database = f"reload_{uuid.uuid4().hex[:8]}"
+    once, twice = (sorted(map(str, date_range_reload(spark, f"{data_root}/sf0.001", database=database).collect())) for _ in range(2))
+    assert once == twice

@@ -105,7 +105,7 @@ def test_next_row_value_and_pivot_guard(spark):
     long = spark.createDataFrame([("2024", "A", 1.0, 2.0), ("2024", "A", 3.0, 4.0)],
                                  "yog string, code string, Excused double, Unexcused double")
     with pytest.raises(Exception, match="duplicate pivot pair"):
-        pivot_measures(long, "yog", "code", ["Excused", "Unexcused"], ["A"]).collect()
+        pivot_measures(long, ["yog"], "code", ["Excused", "Unexcused"], ["A"]).collect()
 
 
 def test_shift_first_run_moves_only_the_first_run(spark):
