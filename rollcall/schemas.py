@@ -77,3 +77,6 @@ BEHAVIOR_REFERRALS = schema(
     "type string, teacher string, is_resolved string, resolved_by string, yog bigint")
 ACCOUNT_BALANCES = schema("entryID bigint, id bigint, balance double")
 STATEMENT_BALANCES = schema("NAME string, BALANCE string")
+CLASSES_OFFERED = schema(
+    "export_file string, entryID bigint, classCode string, class string, teachers array<string>, "
+    "periods array<string>, semester string, students bigint")
