@@ -37,10 +37,11 @@ SKETCH = 64
 #: Independent runs of the join. A pair at the threshold is missed by one with a chance of about 0.25.
 RUNS = 6
 #: Buckets up to this size are compared directly; larger ones are split, at most ``DEPTH`` times.
-BUCKET = 256
+BUCKET = 1024
 DEPTH = 4
-#: Texts per block when a bucket or group is too large for one task.
-BLOCK = 256
+#: Sketches, and gram sets, per block when a bucket or group is too large for one task.
+SKETCH_BLOCK = 2048
+SET_BLOCK = 256
 #: Sketches agree in this share of places for a candidate: four standard errors below the threshold.
 CANDIDATE = THRESHOLD - 4 * (THRESHOLD * (1 - THRESHOLD) / SKETCH) ** 0.5
 #: 5-grams compared at once.
@@ -109,15 +110,15 @@ def buckets(texts: DataFrame) -> DataFrame:
     return found.dropDuplicates(["bucket", "rep"])
 
 
-def compare_within(members: DataFrame, group: str, data: str, alike: Callable) -> DataFrame:
+def compare_within(members: DataFrame, group: str, data: str, alike: Callable, block: int) -> DataFrame:
     """Compare all members of each group with all others: ``(rep, root, links)``.
 
-    ``members(group, size, rep, data)`` are dealt into blocks by hash, and every pair of
+    ``members(group, size, rep, data)`` are dealt into blocks of about ``block`` by hash, and every pair of
     blocks of a group is compared in one task. ``alike(a, b)`` returns a boolean matrix. Each
     task reports per text how many links it found and the smallest text that they lead to; the
     sums and the connections over all tasks are those of all pairs.
     """
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    blocks = F.ceil(F.col("size") / block).cast("int")
     own = F.pmod(F.xxhash64("rep"), blocks).cast("int")
     dealt = (members.select(group, "rep", data, own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
              .select(group, "rep", data, "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
@@ -194,7 +195,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     sketched = texts.where("sketch IS NOT NULL").select("rep", "sketch")
 
     near = buckets(sketched).join(sketched, "rep")
-    candidates = compare_within(near, "bucket", "sketch", sketches_alike).select("rep", "root").distinct()
+    candidates = compare_within(near, "bucket", "sketch", sketches_alike, SKETCH_BLOCK).select("rep", "root").distinct()
     groups = components(candidates, "rep", "root")
     groups = stage(groups.join(groups.groupBy("component").agg(F.count("*").alias("size")), "component"))
 
@@ -205,7 +206,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     members = docs.select(F.col("doc_id").alias("node"), "text").join(groups, "node").select(
         "component", "size", F.col("node").alias("rep"), grams("text").alias("grams")).dropDuplicates(["rep"])
-    links = stage(compare_within(members, "component", "grams", sets_alike))
+    links = stage(compare_within(members, "component", "grams", sets_alike, SET_BLOCK))
     counts = links.groupBy("rep").agg(F.sum("links").alias("n_links"))
     classes = components(links, "rep", "root").withColumnRenamed("node", "rep")
     known = texts.select("digest", "rep").join(counts, "rep", "left").join(classes, "rep", "left")

@@ -42,7 +42,8 @@ def test_large_buckets_and_groups_are_cut_into_blocks(spark, corpus, monkeypatch
     docs = spark.createDataFrame(corpus, SCHEMA)
     whole = sorted(near_duplicates.similar_documents(docs).collect())
     monkeypatch.setattr(near_duplicates, "BUCKET", 4)
-    monkeypatch.setattr(near_duplicates, "BLOCK", 5)
+    monkeypatch.setattr(near_duplicates, "SKETCH_BLOCK", 5)
+    monkeypatch.setattr(near_duplicates, "SET_BLOCK", 5)
     assert sorted(near_duplicates.similar_documents(docs).collect()) == whole
 
 
