@@ -46,8 +46,9 @@ def weekly_report_run(spark: SparkSession, tables_dir: str, run_date: str | None
     for name, job in jobs or WEEKLY_JOBS:
         try:
             with rows_written() as counts:
-                job(spark, tables_dir, run_date=run_date, **extra)
-            loaded = sum(counts)
+                result = job(spark, tables_dir, run_date=run_date, **extra)
+            # A job that only computes a result reports its rows.
+            loaded = sum(counts) if counts else result.count()
         except Exception:
             log.exception("weekly job %s failed for %s", name, run_date)
             loaded = None

@@ -140,3 +140,17 @@ def test_read_report_split_parallel_keeps_row_numbers(spark):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert rows == {i: str(10000000 + i) for i in range(1, 300)}
+
+
+def test_long_chains_of_links_settle_in_few_rounds(spark, monkeypatch):
+    from rollcall.operators import graph
+
+    written = []
+    monkeypatch.setattr(graph, "stage", lambda df, stage=graph.stage: written.append(1) or stage(df))
+    # made-up ids in mixed order, each sharing a name with the next; one id stands alone
+    ids = [(i * 2741) % 5003 for i in range(5003)]
+    links = [(ids[i], f"name {i + k}") for i in range(5000) for k in (0, 1)] + [(9000, "alone")]
+    found = graph.connected_components(spark.createDataFrame(links, "id long, name string"), "id", "name")
+    groups = {(r["id"] == 9000, r["component"]) for r in found.collect()}
+    assert groups == {(False, min(ids[:5000])), (True, 9000)}
+    assert len(written) <= 18
