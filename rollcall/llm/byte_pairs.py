@@ -172,14 +172,24 @@ class BytePairs:
             at = m.end()
         return found + self.pre_token.findall(text[at:])
 
-    def merge(self, words: list[str]) -> list[bytes]:
-        """The ids of each word, as little-endian unsigned 32-bit integers."""
+    def merged(self, words: list[str]) -> PairIndex:
+        """The words as one sequence of symbols, after all merges."""
         # Byte 255 never occurs in UTF-8, so it marks the gaps that no pair reaches across.
         text = np.frombuffer(b"\xff" + b"".join(w.encode("utf-8") + b"\xff" for w in words), np.uint8)
         index = PairIndex(np.where(text == 255, GAP, self.id_of_byte[text]), self.ranks)
         while index.active:
             rank = heapq.heappop(index.active)
             index.apply(rank, *self.merges[rank])
+        return index
+
+    def lengths(self, words: list[str]) -> list[int]:
+        """The number of tokens of each word."""
+        index = self.merged(words)
+        return np.diff(np.cumsum(index.symbol >= 0)[index.symbol == GAP]).tolist()
+
+    def merge(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, as little-endian unsigned 32-bit integers."""
+        index = self.merged(words)
         kept = index.symbol >= 0
         ids = index.symbol[kept].astype("<u4").tobytes()
         ends = (np.cumsum(kept) * 4)[index.symbol == GAP].tolist()

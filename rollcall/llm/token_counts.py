@@ -1,9 +1,8 @@
 """Token counts of texts, without keeping token ids.
 
-Each text is reduced to its pre-tokens and how often each occurs. The tokenizer then
-sees every distinct pre-token of a task once and gives its number of pieces; a
-text's count is the sum of pieces times frequency. Words repeat so much that this
-is a small part of tokenizing every text.
+Each text is reduced to its pre-tokens and how often each occurs. Every distinct
+pre-token of a task is then cut into pieces once, and a text's count is the sum of pieces
+times frequency. Words repeat so much that this is a small part of tokenizing every text.
 
 The pre-token frequencies and the piece counts meet inside the task that read the
 texts. Joining them across the cluster would move every word of the corpus.
@@ -21,49 +20,26 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm.byte_pairs import PRE_TOKEN, REMEMBERED, read_tokenizer, tokenizer_file
+from rollcall.llm.byte_pairs import REMEMBERED, BytePairs, read_tokenizer, slices, tokenizer_file
 from rollcall.sources.tables import read_table
 
-#: Pre-tokens per call of the tokenizer.
-CALL = 20_000
-
 
 class PieceCounter:
-    """Counts tokens with the ``tokenizers`` library, asking it once per distinct pre-token."""
+    """Counts tokens, cutting every distinct pre-token into pieces once."""
 
     def __init__(self, tokenizer: str):
-        import regex
-        from tokenizers import Tokenizer
-
-        self.library = Tokenizer.from_str(tokenizer)
-        self.library.no_truncation()
-        self.library.no_padding()
-        added = sorted((t.content for t in self.library.get_added_tokens_decoder().values()), key=len, reverse=True)
-        # An added token is found before the text around it is cut into pre-tokens.
-        self.between = regex.compile("(" + "|".join(map(regex.escape, added)) + ")") if added else None
-        self.pre_token = regex.compile(PRE_TOKEN)
-        self.added = set(added)
+        self.pairs = BytePairs(tokenizer)
         self.n_pieces: dict[str, int] = {}
 
-    def frequencies(self, text: str) -> Counter:
-        if not (self.between and self.between.search(text)):
-            return Counter(self.pre_token.findall(text))
-        found: Counter = Counter()
-        for part in self.between.split(text):
-            found.update([part] if part in self.added else self.pre_token.findall(part))
-        return found
-
-    def count(self, texts: list[str | None]) -> Iterator[int]:
+    def count(self, texts: list[str | None]) -> list[int]:
+        frequencies = [Counter(self.pairs.pieces(t or "")) for t in texts]
         if len(self.n_pieces) > REMEMBERED:
             self.n_pieces.clear()
-        for text in texts:
-            found = self.frequencies(text or "")
-            new = [p for p in found if p not in self.n_pieces]
-            for at in range(0, len(new), CALL):
-                part = new[at : at + CALL]
-                encoded = self.library.encode_batch_fast(part, add_special_tokens=False)
-                self.n_pieces.update(zip(part, map(len, encoded)))
-            yield sum(n * self.n_pieces[p] for p, n in found.items())
+        self.n_pieces.update(dict.fromkeys(self.pairs.added, 1))
+        new = list(set().union(*frequencies) - self.n_pieces.keys())
+        if new:
+            self.n_pieces.update(zip(new, self.pairs.lengths(new)))
+        return [sum(n * self.n_pieces[p] for p, n in found.items()) for found in frequencies]
 
 
 def token_count(spark: SparkSession, text: Column, path: str) -> Column:
@@ -74,7 +50,7 @@ def token_count(spark: SparkSession, text: Column, path: str) -> Column:
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         counter = PieceCounter(shared.value)
         for texts in batches:
-            yield pd.Series(list(counter.count(texts.tolist())), dtype="int64")
+            yield pd.Series([n for part in slices(texts.tolist()) for n in counter.count(part)], dtype="int64")
 
     return count(text)
 
