@@ -46,6 +46,13 @@ def parse_mdy(col: Column, pivot: int = CENTURY_PIVOT) -> Column:
     return F.when(s.rlike(MDY), checked_date(year, month, day))
 
 
+def parse_mdy_or_iso(col: Column) -> Column:
+    """Text in month/day/year form (see ``parse_mdy``) or as ``yyyy-MM-dd`` to a date."""
+    s = strip(col)
+    parts = F.split(F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), s), "-")
+    return F.coalesce(parse_mdy(col), checked_date(*[F.get(parts, i).try_cast("int") for i in range(3)]))
+
+
 def file_name(path: Column) -> Column:
     """The last ``/``-separated segment of a path."""
     return F.substring_index(path, "/", -1)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollcall import schemas
 from rollcall.functions.dates import entry_id, file_date, file_date_digits, normalize_hms, parse_mdy, \
-    school_year, semester
+    parse_mdy_or_iso, school_year, semester
 from rollcall.functions.numbers import to_double
 from rollcall.functions.text import graduation_year, parse_flag, recode_period
 from rollcall.operators.lookups import lookup_override
@@ -22,7 +22,7 @@ EXPORT_KEY = ["export_file", "row_no"]
 
 def typed_class_attendance(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Class attendance export rows to the attendance table's columns (plus ``keep``)."""
-    dated = raw.withColumn("_date", parse_mdy(F.col("att_date")))
+    dated = raw.withColumn("_date", parse_mdy_or_iso(F.col("att_date")))
     d = F.col("_date")
     return dated.select(
         entry_id(F.col("export_file")).alias("entryID"),
@@ -73,7 +73,7 @@ def class_attendance_load(spark: SparkSession, tables_dir: str, run_date: str |
 
 
 def _typed_class_attendance_sql(source: str, extra: str = "") -> str:
-    d = q.mdy("att_date")
+    d = q.mdy_or_iso("att_date")
     return f"""
 SELECT {extra}{q.entry_id('export_file')} AS entryID, student_name AS name, CAST(student_id AS BIGINT) AS id,
        {d} AS date, code, class_desc AS course, class_code AS class, period,

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall import schemas
-from rollcall.functions.dates import entry_id, file_date_digits, parse_mdy, parse_swipe_time
+from rollcall.functions.dates import entry_id, file_date_digits, parse_mdy, parse_mdy_or_iso, parse_swipe_time
 from rollcall.functions.numbers import digits_to_long, to_double
 from rollcall.functions.text import is_blank, parse_flag, semester_from_class_code, strip
 from rollcall.plans.attendance import class_attendance_rows, typed_half_day
@@ -31,7 +31,7 @@ def latest_attendance_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
     repeat stay. Rows combine before the shuffle, so a mark exported many times costs little.
     """
     rows = class_attendance_rows(spark, tables_dir, cols=["student_id", "att_date", "class_code", "period", "code", "absent", "tardy"])
-    marks = rows.withColumns({"id": F.col("student_id"), "date": parse_mdy(F.col("att_date"))}).where("id IS NOT NULL AND date IS NOT NULL")
+    marks = rows.withColumns({"id": F.col("student_id"), "date": parse_mdy_or_iso(F.col("att_date"))}).where("id IS NOT NULL AND date IS NOT NULL")
     version = F.struct(F.coalesce(file_date_digits(F.col("export_file")), F.lit("")), "export_file", "row_no")
     given = F.struct("code", "absent", "tardy")
     latest = marks.groupBy("id", "date", "class_code", "period").agg(
@@ -96,14 +96,11 @@ def transcript_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unreadable_values_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every exported value that a load turns into null although it is not blank."""
-    def date(c: Column) -> Column:
-        return parse_mdy(c)
-
     checked = {
-        "class_attendance": {"att_date": date},
-        "half_day_marks": {"mark_date": date, "excused": parse_flag, "pct_absent": to_double},
+        "class_attendance": {"att_date": parse_mdy_or_iso},
+        "half_day_marks": {"mark_date": parse_mdy, "excused": parse_flag, "pct_absent": to_double},
         "swipe_log": {"student_id": digits_to_long, "swipe_time": lambda c: parse_swipe_time(c)[0]},
-        "student_exports": {"dob": date, "graduation_date": date},
+        "student_exports": {"dob": parse_mdy, "graduation_date": parse_mdy},
     }
     found = []
     for table, columns in checked.items():

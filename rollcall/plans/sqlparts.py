@@ -28,6 +28,12 @@ def mdy(x: str) -> str:
             f"TRY_CAST(printf('%04d-%02d-%02d', {y}, {m}, {d}) AS DATE) END)")
 
 
+def mdy_or_iso(x: str) -> str:
+    s = strip(x)
+    iso = f"CASE WHEN regexp_matches({s}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN TRY_CAST({s} AS DATE) END"
+    return f"coalesce({mdy(x)}, {iso})"
+
+
 def file_digits(path: str) -> str:
     name = f"regexp_extract({path}, '[^/]*$')"
     return f"NULLIF(regexp_extract({name}, '(^|[^0-9])([0-9]{{8}})([^0-9]|$)', 2), '')"

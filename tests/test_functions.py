@@ -150,3 +150,9 @@ def test_daily_totals_without_a_code_are_left_out(spark, tmp_path):
     assert found.columns == ["file", "yog", "A-Excused", "T-Excused", "A-Unexcused", "T-Unexcused"]
     assert [tuple(r) for r in found.orderBy("yog").collect()] == [
         ("daily-totals/a|b.csv", "2024", 1.0, None, 2.0, None), ("daily-totals/a|b.csv", "2025", None, 7.0, None, 8.0)]
+
+
+def test_attendance_dates_may_be_iso(spark):
+    texts = [" 2024-02-29 ", "2023-02-29", "2/29/24", "2024-2-29", "13/45/24", None, "2024-02-29 00:00"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, v string").select("i", dates.parse_mdy_or_iso(F.col("v")).alias("d")).orderBy("i").collect()
+    assert [str(r["d"]) for r in rows] == ["2024-02-29", "None", "2024-02-29", "None", "None", "None", "None"]
