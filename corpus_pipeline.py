@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm.byte_pairs import encode_column, tokenizer_file
+from rollcall.llm.byte_pairs import encode_documents, tokenizer_file
 from rollcall.llm.near_duplicates import one_per_class
 from rollcall.llm.secret_scan import redact
 from rollcall.llm.source_mixing import mix_documents
@@ -42,7 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The token ids of every document in place of its text."""
-    return docs.select("doc_id", "lang", "source", encode_column(spark, F.col("text"), tokenizer_file()).alias("token_ids"))
+    return encode_documents(docs.select("doc_id", "lang", "source", "text"), tokenizer_file())
 
 
 STAGES = [

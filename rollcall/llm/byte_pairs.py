@@ -27,9 +27,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from rollcall.sources.tables import read_table
 
@@ -218,11 +220,11 @@ class BytePairs:
 SLICE_CHARACTERS = 8_000_000
 
 
-def slices(texts: list[str | None]) -> Iterator[list[str | None]]:
+def slices(texts: list[str | None], characters: int = SLICE_CHARACTERS) -> Iterator[list[str | None]]:
     """Consecutive parts of the list, each of bounded length but for single longer texts."""
     part, size = [], 0
     for t in texts:
-        if part and size + len(t or "") > SLICE_CHARACTERS:
+        if part and size + len(t or "") > characters:
             yield part
             part, size = [], 0
         part.append(t)
@@ -231,18 +233,28 @@ def slices(texts: list[str | None]) -> Iterator[list[str | None]]:
         yield part
 
 
-def encode_column(spark: SparkSession, text: Column, path: str) -> Column:
-    """The token ids of a text column, as ``array<int>``."""
-    shared = spark.sparkContext.broadcast(read_tokenizer(path))
+def encode_documents(docs: DataFrame, path: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
+    """``docs`` with the column ``text`` replaced by its token ids, an ``array<int>`` at the end.
+
+    Results leave a task in slices, so its memory depends on neither batch size nor text length.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(read_tokenizer(path))
+    others = [f for f in docs.schema if f.name != text]
+    schema = StructType([*others, StructField(ids, ArrayType(IntegerType()))])
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = BytePairs(shared.value)
-        for texts in batches:
-            yield pd.Series([np.frombuffer(ids, "<i4") for part in slices(texts.tolist()) for ids in pairs.encode(part)],
-                            dtype=object)
+        for batch in batches:
+            at, kept = 0, batch.select([f.name for f in others])
+            for part in slices(batch.column(text).to_pylist(), SLICE_CHARACTERS // 8):
+                encoded = list(pairs.encode(part))
+                ends = np.cumsum([0, *(len(e) // 4 for e in encoded)], dtype=np.int32)
+                values = pa.array(np.frombuffer(b"".join(encoded), "<i4"))
+                found = pa.ListArray.from_arrays(pa.array(ends), values)
+                yield pa.RecordBatch.from_arrays([*kept.slice(at, len(part)).columns, found], names=schema.names)
+                at += len(part)
 
-    return encode(text)
+    return docs.mapInArrow(encode, schema)
 
 
 def decode_column(spark: SparkSession, ids: Column, path: str) -> Column:
@@ -261,7 +273,7 @@ def decode_column(spark: SparkSession, ids: Column, path: str) -> Column:
 def round_trip(spark: SparkSession, text: Column, path: str) -> Column:
     """Encode and decode a text; returns the number of tokens and digests of ids and decoded text.
 
-    The same work as the two columns above, without moving the ids between processes.
+    The same work as encoding and decoding in turn, without moving the ids between processes.
     """
     shared = spark.sparkContext.broadcast(read_tokenizer(path))
 

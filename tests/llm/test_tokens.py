@@ -48,8 +48,9 @@ def test_long_lists_of_positions_merge_as_short_ones(pairs, library):
 
 def test_columns(spark, path, library):
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "n_tokens int, text string")
-    ids = byte_pairs.encode_column(spark, F.col("text"), path)
-    rows = docs.select("n_tokens", "text", ids.alias("ids"), token_counts.token_count(spark, F.col("text"), path).alias("n"),
+    docs = byte_pairs.encode_documents(docs.withColumn("copy", F.col("text")), path, "copy", "ids")
+    assert docs.columns == ["n_tokens", "text", "ids"]
+    rows = docs.select("n_tokens", "text", "ids", token_counts.token_count(spark, F.col("text"), path).alias("n"),
                        byte_pairs.round_trip(spark, F.col("text"), path).alias("trip"))
     rows = rows.withColumn("back", byte_pairs.decode_column(spark, F.col("ids"), path)).collect()
     assert len(rows) == len(TEXTS)
