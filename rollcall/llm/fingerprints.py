@@ -70,7 +70,7 @@ def with_successor(docs: DataFrame, key: str, text: str) -> DataFrame:
     borders = stage(firsts.select("first", before.alias("block")))
     rows = docs.select(block.alias("block"), F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"), F.lit(False).alias("extra"))
     copies = rows.drop("block", "extra").join(borders, F.col("key").eqNullSafe(F.col("first"))).select(
-        "block", "key", "text", F.lit(True).alias("extra"))
+        F.coalesce("block", F.lit(-1).cast("long")).alias("block"), "key", "text", F.lit(True).alias("extra"))
     in_order = Window.partitionBy("block").orderBy("extra", "key", "text")
     # One task per block, so that the words of a task's texts fit in its memory.
     dealt = rows.unionByName(copies).repartition(max(1, borders.count()), "block")
