@@ -1,24 +1,25 @@
 """The main text of web pages, by wrapper induction.
 
-Pages of one host are made from the same template. Every page is parsed into a tree, and
-its tree is aligned with that of a reference page of its host by simple tree matching: the
-largest set of node pairs that keeps parents and order. The alignment tells which nodes of
-the reference have the same text on nearly all pages. Those belong to the template;
-nodes whose text varies are slots that hold content.
-
-Which slot is the article follows from the markup where it says so: menus, headers,
+Pages of one host are made from the same template. Every page is parsed into a tree. Texts
+that nearly all pages of a host repeat may belong to its template, if they also stand in the
+same place. So each tree is pruned to the branches that end in such texts, and aligned with
+that of a reference page of its host by simple tree matching: the largest set of node pairs
+that keeps parents and order. Texts that have the same partner on nearly all pages are
+template; everything else is content, however long the page is.
+
+Where the article is follows from the markup where it says so: menus, headers,
 footers, sidebars, notices, adverts, forms and comments are named by their tags, roles
 and classes, and left out. An ``article`` or ``main`` element bounds the text if there is one.
-Elsewhere the template's constant blocks are dropped too. Inside an article nothing is
+Elsewhere the template's texts are dropped too. Inside an article nothing is
 dropped for being constant, as two pages may quote the same passage.
 
-Counting texts is a partial aggregate per host and node, so a host with a third of all pages
-is no harder than many small ones, and the trees of pages with the same tags are aligned
-once per task.
+Counting texts is a partial aggregate per host and text, so a host with a third of all pages
+is no harder than many small ones, and equal pruned trees are aligned once per task.
 
 Edge cases: a null or empty page has an empty text; broken markup is read as browsers do for
 unclosed and stray tags; pages without a host form one group; a host with few
-pages has no template, and only the markup speaks.
+pages has no template, and only the markup speaks; copies of a page count once, as they
+would make its whole text look like template.
 """
 
 from __future__ import annotations
@@ -54,11 +55,10 @@ NAMED = re.compile(
     r"sidebar|aside|complementary|header|masthead|footer|contentinfo|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|"
     r"subscription|comments?|disqus|replies|respond|related|recommended|share|sharing|social|search|login|signup|pagination|pager|"
     r"widget|toolbar|hidden)(?:$|[\s_-])", re.I)
-#: A block is template if so many pages of its host, and so large a share of them, have its text.
+#: A text is template if so many pages of its host, and so large a share of them, have it in one place.
 TEMPLATE_PAGES = 5
 TEMPLATE_SHARE = 0.8
-#: Nodes per tree that alignment looks at; later ones are only judged by their markup.
-ALIGNED = 400
+#: Levels of a tree; texts further down count as lying in their outer element of the last level.
 DEEPEST = 60
 
 
@@ -143,7 +143,7 @@ def outline(root: Node) -> tuple[str, list[Block]]:
         elif isinstance(node, str):
             blocks[-1].parts.append(node)
         else:
-            if len(lines) < ALIGNED and depth < DEEPEST:
+            if depth < DEEPEST:
                 line = len(lines)
                 lines.append(f"{depth} {node.tag}")
             if node.named or node.tag in LEFT_OUT or node.tag == "header" and not inside:
@@ -159,6 +159,50 @@ def outline(root: Node) -> tuple[str, list[Block]]:
     return "\n".join(lines), blocks
 
 
+def prune(lines: str, nodes: list[int], said: list[int], recurring: set[int]) -> tuple[str, dict[int, int]]:
+    """The outline of the branches that end in ``recurring`` texts, and the line of each block with such a text.
+
+    ``nodes`` and ``said`` hold the blocks' lines in the full outline and the hashes of their texts.
+    Equal branches of one element, such as the link below every entry of a list, become one.
+    """
+    tags, parents, path = [], [], []
+    for i, entry in enumerate(lines.split("\n")):
+        depth, tag = entry.split(" ", 1)
+        del path[int(depth) :]
+        tags.append(tag)
+        parents.append(path[-1] if path else 0)
+        path.append(i)
+    # What lies below each element that is kept: elements, and blocks as ~number.
+    below: dict[int, list[int]] = {0: []}
+    shapes = {}
+    for b, (node, text) in enumerate(zip(nodes, said)):
+        if text in recurring:
+            child, shapes[~b] = ~b, f"#{text}"
+            while node not in below:
+                below[node] = [child]
+                child, node = node, parents[node]
+            below[node].append(child)
+    branches: dict[int, list[list[int]]] = {}
+    for node in sorted(below, reverse=True):
+        equal: dict[str, list[int]] = {}
+        for child in below[node]:
+            equal.setdefault(shapes[child], []).append(child)
+        branches[node] = list(equal.values())
+        shapes[node] = f"{tags[node]}({','.join(equal)})"
+    kept: list[str] = []
+    places: dict[int, int] = {}
+    todo = [([0], 0)]
+    while todo:
+        same, depth = todo.pop()
+        if same[0] < 0:
+            places.update((~b, len(kept)) for b in same)
+            kept.append(f"{depth} {shapes[same[0]]}")
+        else:
+            kept.append(f"{depth} {tags[same[0]]}")
+            todo += [(sum(parts, []), depth + 1) for parts in reversed([*zip(*(branches[node] for node in same))])]
+    return "\n".join(kept), places
+
+
 class Tree:
     """An outline as a tree; equal subtrees have equal shapes."""
 
@@ -260,52 +304,92 @@ def host_of(url: Column) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
 
 
-def page_blocks(html: Column, reference: Column) -> Column:
-    """A page's blocks as ``array<struct<text, slot, inside>>``; ``slot`` is the aligned node of the reference."""
-    @F.pandas_udf("array<struct<text:string,slot:int,inside:boolean>>")
+def page_blocks(html: Column) -> Column:
+    """A page's outline, its blocks that may be content, and whether an article element bounds them."""
+    @F.pandas_udf("outline string, blocks array<struct<text:string,node:int>>, marked boolean")
+    def of(pages: pd.Series) -> pd.DataFrame:
+        found = []
+        for page in pages:
+            lines, blocks = outline(parse(page))
+            texts = [(" ".join("".join(b.parts).split()), b) for b in blocks]
+            marked = any(text and b.inside for text, b in texts)
+            found.append((lines, [(text, b.node) for text, b in texts if text and (b.inside or not marked)], marked))
+        return pd.DataFrame(found, columns=["outline", "blocks", "marked"])
+
+    return of(html)
+
+
+def pruned(*page: Column | str) -> Column:
+    """The pruned outline of a page, from its outline, nodes, text hashes and the host's recurring texts."""
+    @F.pandas_udf("string")
+    def of(lines: pd.Series, nodes: pd.Series, said: pd.Series, recurring: pd.Series) -> pd.Series:
+        return pd.Series([prune(o, n, t, set(r))[0] for o, n, t, r in zip(lines, nodes, said, recurring)], dtype=object)
+
+    return of(*page)
+
+
+def slots(*layout: Column | str) -> Column:
+    """The lines of the reference that have a partner in a pruned outline."""
+    @F.pandas_udf("array<int>")
     def of(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         align = Aligner()
-        for pages, references in batches:
+        for layouts, references in batches:
+            yield pd.Series([list(align(a, b).values()) for a, b in zip(layouts, references)], dtype=object)
+
+    return of(*layout)
+
+
+def template_blocks(*page: Column | str) -> Column:
+    """The numbers of a page's blocks that are template; null where the host has none."""
+    @F.pandas_udf("array<int>")
+    def of(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+        align = Aligner()
+        for batch in batches:
             found = []
-            for page, ref in zip(pages, references):
-                lines, blocks = outline(parse(page))
-                partner = align(lines, ref)
-                texts = ((" ".join("".join(b.parts).split()), b) for b in blocks)
-                found.append([(text, partner.get(b.node, -1), b.inside) for text, b in texts if text])
+            for lines, nodes, said, recurring, reference, template in zip(*batch):
+                if lines is None:
+                    found.append(None)
+                    continue
+                layout, places = prune(lines, nodes, said, set(recurring))
+                partner, template = align(layout, reference), set(template)
+                found.append([b for b, line in places.items() if partner.get(line) in template])
             yield pd.Series(found, dtype=object)
 
-    return of(html, reference)
+    return of(*page)
 
 
-def outlines(html: Column) -> Column:
-    @F.pandas_udf("string")
-    def of(pages: pd.Series) -> pd.Series:
-        return pd.Series([outline(parse(p))[0] for p in pages], dtype=object)
+def learn_templates(parsed: DataFrame) -> DataFrame:
+    """Per host with a template: its recurring texts, the reference outline and the lines of it that are template."""
+    def frequent(n: str, pages: str) -> Column:
+        return (F.col(n) >= TEMPLATE_PAGES) & (F.col(n) >= TEMPLATE_SHARE * F.col(pages))
 
-    return of(html)
+    pages = parsed.where(~F.col("marked") & (F.size("said") > 0))
+    texts = pages.select("host", "said").distinct()
+    sizes = texts.groupBy("host").agg(F.count("*").alias("pages"))
+    counts = texts.select("host", F.explode(F.array_distinct("said")).alias("text")).groupBy("host", "text").agg(F.count("*").alias("n"))
+    recurring = stage(counts.where(F.col("n") >= TEMPLATE_PAGES).join(sizes, "host").where(frequent("n", "pages"))
+                      .groupBy("host", "pages").agg(F.collect_set("text").alias("recurring")))
+
+    layouts = stage(pages.join(recurring, "host")
+                    .select("host", "pages", "page_id", F.xxhash64("said").alias("copy"), pruned("outline", "nodes", "said", "recurring").alias("layout"))
+                    .groupBy("host", "pages", "layout", "copy").agg(F.min("page_id").alias("page_id"))
+                    .groupBy("host", "pages", "layout").agg(F.count("*").alias("n"), F.min("page_id").alias("page_id")))
+    references = layouts.groupBy("host").agg(F.min_by("layout", "page_id").alias("reference"))
+    template = (layouts.join(references, "host").select("host", "pages", "reference", "n", F.explode(slots("layout", "reference")).alias("slot"))
+                .groupBy("host", "pages", "reference", "slot").agg(F.sum("n").alias("n")).where(frequent("n", "pages"))
+                .groupBy("host", "reference").agg(F.collect_set("slot").alias("template")))
+    return stage(template.join(recurring.drop("pages"), "host"))
 
 
 def extract(pages: DataFrame) -> DataFrame:
     """``pages(page_id, url, html)`` to ``(page_id, url, text)``."""
-    pages = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
-    # One reference page and one short outline per host.
-    chosen = stage(pages.groupBy("host").agg(F.min("page_id").alias("page_id")))
-    references = stage(pages.select("page_id", "host", "html").join(chosen, ["host", "page_id"], "left_semi")
-                       .select("host", outlines(F.col("html")).alias("reference")).groupBy("host").agg(F.min("reference").alias("reference")))
-    parsed = stage(pages.join(references, "host", "left").select(
-        "page_id", "url", "host", page_blocks(F.col("html"), F.coalesce("reference", F.lit("0 "))).alias("blocks")))
-
-    outside = parsed.select("host", F.explode(F.filter("blocks", lambda b: ~b["inside"] & (b["slot"] >= 0))).alias("b"))
-    texts = outside.groupBy("host", "b.slot", F.xxhash64("b.text").alias("said")).agg(F.count("*").alias("n"))
-    sizes = parsed.groupBy("host").agg(F.count("*").alias("pages"))
-    constant = (texts.groupBy("host", "slot").agg(F.max("n").alias("n")).join(sizes, "host")
-                .where((F.col("n") >= TEMPLATE_PAGES) & (F.col("n") >= TEMPLATE_SHARE * F.col("pages"))))
-    templates = stage(constant.groupBy("host").agg(F.collect_set("slot").alias("template")))
-
-    marked = F.exists("blocks", lambda b: b["inside"])
-    template = F.coalesce("template", F.array().cast("array<int>"))
-    content = F.filter("blocks", lambda b: b["inside"] | (~marked & ~F.array_contains(template, b["slot"])))
-    return parsed.join(templates, "host", "left").select(
+    parsed = stage(pages.select("page_id", "url", host_of(F.col("url")).alias("host"), page_blocks(F.col("html")).alias("page"))
+                   .select("page_id", "url", "host", "page.*"))
+    parsed = parsed.withColumns({"nodes": F.col("blocks.node"), "said": F.transform("blocks", lambda b: F.xxhash64(b["text"]))})
+    known = F.col("template").isNotNull() & ~F.col("marked")
+    template = template_blocks(*[F.when(known, F.col(c)) for c in ("outline", "nodes", "said", "recurring", "reference", "template")])
+    content = F.filter("blocks", lambda b, i: ~F.array_contains(F.coalesce("dropped", F.array().cast("array<int>")), i))
+    return parsed.join(learn_templates(parsed), "host", "left").withColumn("dropped", template).select(
         "page_id", "url", F.array_join(F.transform(content, lambda b: b["text"]), "\n\n").alias("text"))
 
 

@@ -24,6 +24,19 @@ def test_template_is_learnt_from_pages_of_one_host(spark):
     assert found == {i: f"story {i} & more text\n\nsecond part story {i}" for i in range(8)}
 
 
+def test_only_the_repeated_text_itself_is_template(spark):
+    # Pages of very different lengths, flat, with one closing line; page 3 repeats a line of its own.
+    stories = {i: [f"part {k} of {i}" for k in range(3 + 150 * (i % 5))] + ["again"] * (20 if i == 3 else 0) for i in range(10)}
+    rows = [(i, "http://long.example/", "<body>" + "".join(f"<p>{t}</p>" for t in [*story, "All rights reserved"]) + "</body>", None)
+            for i, story in stories.items()]
+    # Most pages have the same text where the others have their own.
+    rows += [(100 + i, "http://short.example/", f"<div><p>{'Nothing new' if i < 9 else 'A story'}</p></div><p>story {i}</p>", None) for i in range(10)]
+    found = texts(spark, rows)
+    assert {i: found[i].split("\n\n") for i in range(10)} == stories
+    assert found[109] == "A story\n\nstory 9"
+    assert found[101] == "story 1"
+
+
 def test_article_markup_decides(spark):
     page = ("<header>Site</header><main><article><header><h1>Title</h1></header><p>One<p><b>Two <i>three</b></i><ul><li>a<li>b</ul>"
             "<aside>ad</aside><form>f</form><footer>by x</footer></article></main><div>rest</div>")
