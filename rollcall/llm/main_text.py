@@ -49,12 +49,16 @@ LEFT_OUT = frozenset(
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
              "option": {"option"}}
 SCOPES = frozenset("ul ol dl table tbody thead tfoot select html body".split())
-#: Words in classes, ids and roles that name something other than the article.
+#: Classes, ids and roles that name something other than the article: whole names, alone or with a usual companion.
 NAMED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|sponsor(?:ed)?|promo(?:tion)?|menu|nav(?:bar|igation)?|breadcrumbs?|"
+    r"(?:^|\s)(?:(?:site|main|global|top|bottom|left|right|primary|secondary|user|cookie|social|google)[_-])?"
+    r"(?:ads?|adverts?|advertisement|advertising|banner|sponsor(?:ed)?|promo(?:tion)?|menu|nav(?:bar|igation)?|breadcrumbs?|"
     r"sidebar|aside|complementary|header|masthead|footer|contentinfo|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|"
     r"subscription|comments?|disqus|replies|respond|related|recommended|share|sharing|social|search|login|signup|pagination|pager|"
-    r"widget|toolbar|hidden)(?:$|[\s_-])", re.I)
+    r"widget|toolbar|hidden)"
+    r"(?:[_-](?:area|bar|block|box|buttons?|container|form|inner|items?|links?|list|menu|posts|section|thread|widget|wrap(?:per)?))?(?:$|\s)", re.I)
+#: Elements that hold the text whatever they are called, and headings, whose ids repeat their words.
+NEVER_NAMED = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())
 #: A text is template if so many pages of its host, and so large a share of them, have it in one place.
 TEMPLATE_PAGES = 5
 TEMPLATE_SHARE = 0.8
@@ -76,6 +80,7 @@ class TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.open = Node("", False, None)
+        self.articles: list[Node] = []
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in BLOCKS:
@@ -84,8 +89,10 @@ class TreeBuilder(HTMLParser):
             self.leave(CLOSED_BY[tag], SCOPES)
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
-        node = Node(tag, hidden or bool(names and NAMED.search(names)), self.open)
+        node = Node(tag, tag not in NEVER_NAMED and (hidden or bool(names and NAMED.search(names))), self.open)
         self.open.children.append(node)
+        if tag in ("article", "main"):
+            self.articles.append(node)
         if tag not in VOID:
             self.open = node
 
@@ -109,10 +116,40 @@ class TreeBuilder(HTMLParser):
             self.open = node.parent
 
 
+def outer(node: Node) -> Iterator[Node]:
+    while node.parent is not None:
+        node = node.parent
+        yield node
+
+
+def length(node: Node) -> int:
+    """Characters of text in an element."""
+    n, todo = 0, [node]
+    while todo:
+        for child in todo.pop().children:
+            if isinstance(child, str):
+                n += len(child)
+            else:
+                todo.append(child)
+    return n
+
+
 def parse(html: str | None) -> Node:
+    """The tree of a page. Names do not count on elements around its ``main`` element and its article.
+
+    Comments and teasers may be ``article`` elements too. So if all lie in named elements, the longest is
+    the article, unless it is the smaller part of ``main``.
+    """
     builder = TreeBuilder()
     builder.feed(html or "")
     builder.close()
+    mains = [a for a in builder.articles if a.tag == "main"]
+    for found in (mains, [a for a in builder.articles if a.tag == "article"]):
+        if found and all(any(o.named for o in outer(a)) for a in found):
+            longest = max(found, key=length)
+            if found is mains or 2 * length(longest) > max(map(length, mains), default=0):
+                for node in outer(longest):
+                    node.named = False
     return builder.root
 
 

@@ -50,6 +50,21 @@ def test_article_markup_decides(spark):
     assert texts(spark, []) == {}
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<html class='nav'><body class='has-sidebar menu'><p>a<div class='sidebar'>b</div>", "a"),
+    ("<article class='post comments-open share'><h2 id='related-work'>Related</h2><h2 id='search'>Search</h2>a</article>", "Related\n\nSearch\n\na"),
+    ("<div class='widget'><main id='search'>a story</main><div class='comment-list'><article>b</article></div></div>", "a story"),
+    ("<article>a<div class='box site-footer'>b</div><div class='search-algorithms'>c</div><p hidden>d</p></article>", "a\n\nc"),
+    ("<div class='related'><article>teaser</article></div><article>a</article>", "a"),
+    ("<div class='widget'><main>a story</main></div><article>teaser</article>", "a story\n\nteaser"),
+    ("<main><div class='widget'><article>a story</article></div><div class='comments'><article>b</article></div></main>", "a story"),
+])
+def test_names_never_hide_the_article(page, text):
+    blocks = main_text.outline(main_text.parse(page))[1]
+    marked = any(b.inside for b in blocks)
+    assert "\n\n".join("".join(b.parts) for b in blocks if b.parts and b.inside == marked) == text
+
+
 def test_tree_matching_keeps_parents_and_order():
     a = main_text.Tree("0 \n1 html\n2 div\n3 p\n2 ul\n3 li\n2 p")
     b = main_text.Tree("0 \n1 html\n2 div\n3 h1\n3 p\n2 p\n2 ul\n3 li\n3 li")
