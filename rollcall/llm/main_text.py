@@ -2,10 +2,11 @@
 
 Pages of one host are made from the same template. Every page is parsed into a tree. Texts
 that nearly all pages of a host repeat may belong to its template, if they also stand in the
-same place. So each tree is pruned to the branches that end in such texts, and aligned with
-that of a reference page of its host by simple tree matching: the largest set of node pairs
-that keeps parents and order. Texts that have the same partner on nearly all pages are
-template; everything else is content, however long the page is.
+same place. So each tree is pruned to the branches that end in such texts. The frequent
+results are the layouts of the host, and each tree is aligned with the layout most like it by
+simple tree matching: the largest set of node pairs that keeps parents and order. Texts that
+have the same partner on nearly all pages of a layout are template; everything else is
+content, however long the page is.
 
 Where the article is follows from the markup where it says so: menus, headers,
 footers, sidebars, notices, adverts, forms and comments are named by their tags, roles
@@ -62,6 +63,8 @@ NEVER_NAMED = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())
 #: A text is template if so many pages of its host, and so large a share of them, have it in one place.
 TEMPLATE_PAGES = 5
 TEMPLATE_SHARE = 0.8
+#: A pruned tree is a layout of its own if it has so large a share of the host's pages.
+LAYOUT_SHARE = 0.1
 #: Levels of a tree; texts further down count as lying in their outer element of the last level.
 DEEPEST = 60
 
@@ -337,6 +340,20 @@ class Aligner:
         return self.partners[page, reference]
 
 
+def place(align: Aligner, tree: str, layouts: list[str]) -> tuple[int, dict[int, int]]:
+    """The slots of a pruned tree's lines, after the first slot of the layout most like it.
+
+    Slots number the lines of all layouts of the host through.
+    """
+    best, found, first = (0, 0), (0, {}), 0
+    for layout in layouts:
+        partners, size = align(tree, layout), layout.count("\n") + 1
+        if (len(partners), -size) > best:
+            best, found = (len(partners), -size), (first, {i: first + j for i, j in partners.items()})
+        first += size
+    return found
+
+
 def host_of(url: Column) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
 
@@ -365,15 +382,16 @@ def pruned(*page: Column | str) -> Column:
     return of(*page)
 
 
-def slots(*layout: Column | str) -> Column:
-    """The lines of the reference that have a partner in a pruned outline."""
-    @F.pandas_udf("array<int>")
-    def of(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+def slots(*tree: Column | str) -> Column:
+    """The slots that a pruned outline fills, from it and the host's layouts, and the first slot of its layout."""
+    @F.pandas_udf("layout int, slots array<int>")
+    def of(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         align = Aligner()
-        for layouts, references in batches:
-            yield pd.Series([list(align(a, b).values()) for a, b in zip(layouts, references)], dtype=object)
+        for trees, layouts in batches:
+            placed = [place(align, t, known) for t, known in zip(trees, layouts)]
+            yield pd.DataFrame([(first, list(filled.values())) for first, filled in placed], columns=["layout", "slots"])
 
-    return of(*layout)
+    return of(*tree)
 
 
 def template_blocks(*page: Column | str) -> Column:
@@ -383,39 +401,45 @@ def template_blocks(*page: Column | str) -> Column:
         align = Aligner()
         for batch in batches:
             found = []
-            for lines, nodes, said, recurring, reference, template in zip(*batch):
+            for lines, nodes, said, recurring, layouts, template in zip(*batch):
                 if lines is None:
                     found.append(None)
                     continue
-                layout, places = prune(lines, nodes, said, set(recurring))
-                partner, template = align(layout, reference), set(template)
-                found.append([b for b, line in places.items() if partner.get(line) in template])
+                tree, places = prune(lines, nodes, said, set(recurring))
+                filled, template = place(align, tree, layouts)[1], set(template)
+                found.append([b for b, line in places.items() if filled.get(line) in template])
             yield pd.Series(found, dtype=object)
 
     return of(*page)
 
 
 def learn_templates(parsed: DataFrame) -> DataFrame:
-    """Per host with a template: its recurring texts, the reference outline and the lines of it that are template."""
-    def frequent(n: str, pages: str) -> Column:
-        return (F.col(n) >= TEMPLATE_PAGES) & (F.col(n) >= TEMPLATE_SHARE * F.col(pages))
+    """Per host with a template: its recurring texts, its layouts and the slots that are template."""
+    def frequent(n: Column, share: float) -> Column:
+        return (n >= TEMPLATE_PAGES) & (n >= share * F.col("pages"))
 
     pages = parsed.where(~F.col("marked") & (F.size("said") > 0))
     texts = pages.select("host", "said").distinct()
     sizes = texts.groupBy("host").agg(F.count("*").alias("pages"))
     counts = texts.select("host", F.explode(F.array_distinct("said")).alias("text")).groupBy("host", "text").agg(F.count("*").alias("n"))
-    recurring = stage(counts.where(F.col("n") >= TEMPLATE_PAGES).join(sizes, "host").where(frequent("n", "pages"))
+    recurring = stage(counts.where(F.col("n") >= TEMPLATE_PAGES).join(sizes, "host").where(frequent(F.col("n"), TEMPLATE_SHARE))
                       .groupBy("host", "pages").agg(F.collect_set("text").alias("recurring")))
 
-    layouts = stage(pages.join(recurring, "host")
-                    .select("host", "pages", "page_id", F.xxhash64("said").alias("copy"), pruned("outline", "nodes", "said", "recurring").alias("layout"))
-                    .groupBy("host", "pages", "layout", "copy").agg(F.min("page_id").alias("page_id"))
-                    .groupBy("host", "pages", "layout").agg(F.count("*").alias("n"), F.min("page_id").alias("page_id")))
-    references = layouts.groupBy("host").agg(F.min_by("layout", "page_id").alias("reference"))
-    template = (layouts.join(references, "host").select("host", "pages", "reference", "n", F.explode(slots("layout", "reference")).alias("slot"))
-                .groupBy("host", "pages", "reference", "slot").agg(F.sum("n").alias("n")).where(frequent("n", "pages"))
-                .groupBy("host", "reference").agg(F.collect_set("slot").alias("template")))
-    return stage(template.join(recurring.drop("pages"), "host"))
+    trees = stage(pages.join(recurring, "host")
+                  .select("host", "pages", F.xxhash64("said").alias("copy"), pruned("outline", "nodes", "said", "recurring").alias("tree"))
+                  .where(F.col("tree").contains("#")).distinct().groupBy("host", "pages", "tree").agg(F.count("*").alias("n")))
+    # At most 1 / LAYOUT_SHARE layouts per host, and the most frequent one in any case.
+    layouts = stage(trees.groupBy("host").agg(F.array_sort(F.array_union(
+        F.array(F.max_by("tree", F.struct("n", "tree"))),
+        F.collect_set(F.when(frequent(F.col("n"), LAYOUT_SHARE), F.col("tree"))))).alias("layouts")))
+    # All pages of a layout fill its first slot, the root.
+    template = (trees.join(layouts, "host").select("host", "n", slots("tree", "layouts").alias("s"))
+                .select("host", "n", "s.layout", F.explode("s.slots").alias("slot"))
+                .groupBy("host", "layout", "slot").agg(F.sum("n").alias("n"))
+                .groupBy("host", "layout").agg(F.max("n").alias("pages"), F.collect_list(F.struct("slot", "n")).alias("filled"))
+                .select("host", F.filter("filled", lambda s: frequent(s["n"], TEMPLATE_SHARE))["slot"].alias("slots"))
+                .groupBy("host").agg(F.flatten(F.collect_list("slots")).alias("template")))
+    return stage(template.join(layouts, "host").join(recurring.drop("pages"), "host"))
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -424,7 +448,7 @@ def extract(pages: DataFrame) -> DataFrame:
                    .select("page_id", "url", "host", "page.*"))
     parsed = parsed.withColumns({"nodes": F.col("blocks.node"), "said": F.transform("blocks", lambda b: F.xxhash64(b["text"]))})
     known = F.col("template").isNotNull() & ~F.col("marked")
-    template = template_blocks(*[F.when(known, F.col(c)) for c in ("outline", "nodes", "said", "recurring", "reference", "template")])
+    template = template_blocks(*[F.when(known, F.col(c)) for c in ("outline", "nodes", "said", "recurring", "layouts", "template")])
     content = F.filter("blocks", lambda b, i: ~F.array_contains(F.coalesce("dropped", F.array().cast("array<int>")), i))
     return parsed.join(learn_templates(parsed), "host", "left").withColumn("dropped", template).select(
         "page_id", "url", F.array_join(F.transform(content, lambda b: b["text"]), "\n\n").alias("text"))

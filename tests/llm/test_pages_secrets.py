@@ -37,6 +37,16 @@ def test_only_the_repeated_text_itself_is_template(spark):
     assert found[101] == "story 1"
 
 
+def test_template_does_not_rest_on_one_page(spark):
+    # The first pages of the host are null, empty and laid out differently, and later ones have two layouts.
+    rows = [(0, "http://a.example/", None, None), (1, "http://a.example/", "", None), (2, "http://a.example/", "<ul><li>All rights reserved<li>two</ul>", None)]
+    rows += [(i, "http://a.example/", f"<div><p>story {i}</p></div><div><p>All rights reserved</p></div>", None) for i in range(3, 15)]
+    rows += [(i, "http://a.example/", f"<table><tr><td>All rights reserved<td>story {i}</table>", None) for i in range(15, 23)]
+    found = texts(spark, rows)
+    assert {i: found[i] for i in range(3, 23)} == {i: f"story {i}" for i in range(3, 23)}
+    assert (found[0], found[1], found[2]) == ("", "", "All rights reserved\n\ntwo")
+
+
 def test_article_markup_decides(spark):
     page = ("<header>Site</header><main><article><header><h1>Title</h1></header><p>One<p><b>Two <i>three</b></i><ul><li>a<li>b</ul>"
             "<aside>ad</aside><form>f</form><footer>by x</footer></article></main><div>rest</div>")
