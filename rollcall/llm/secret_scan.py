@@ -2,13 +2,13 @@
 
 Three patterns find assignments (``password = ...``), access keys and long hex strings.
 Random strings are found by tests. Every other long token gets the smallest usual
-encoding that holds all its characters (hex, base 32, base 64), and a battery of tests asks
-whether its characters could be uniform draws from it: a chi-squared test of the
-alphabet's halves and character classes, a runs test, and the serial correlation of
-neighbours. Ordinary words fail them, random keys pass.
+encoding that holds all its characters (hex, base 32, letters of one or both cases with
+digits, base 64), and a battery of tests asks whether its characters could be uniform draws
+from it: a chi-squared test of the alphabet's halves and character classes, the share of
+letters that words are made of, a runs test, and the serial correlation of neighbours. Ordinary words fail them, random keys pass.
 
-How well a token must pass depends on its length, as short words pass by chance more
-often. Per length class, plain words with their letters only (which are no keys) show how
+How well a token must pass depends on its length and encoding, as short words pass by chance
+more often, and more often for letters of one case. Per such class, plain words with their letters only (which are no keys) show how
 many false finds each score lets through, and the lowest score is taken at which they
 stay below ``FALSE_SHARE`` of all finds. The words of all texts count.
 
@@ -44,9 +44,14 @@ ENCODINGS = (
     "0123456789abcdef",
     "0123456789ABCDEF",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "abcdefghijklmnopqrstuvwxyz0123456789",
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789",
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
 )
+#: Letters that make up most of a word in European languages, but not of a random string.
+USUAL = frozenset("aeinorstAEINORST")
 FALSE_SHARE = 0.05
 #: Scores are kept to this many steps between 0 and 1.
 STEPS = 50
@@ -65,16 +70,22 @@ def tail(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2))
 
 
+def encoding(token: str) -> int:
+    """The number of the smallest encoding that holds a token, or -1."""
+    used = set(token.rstrip("="))
+    return next((i for i, a in enumerate(ENCODINGS) if used <= set(a)), -1)
+
+
 def randomness(token: str) -> float:
     """The smallest p-value of the battery times the number of tests, at most 1; 0 without an encoding."""
-    token = token.rstrip("=")
-    alphabet = next((a for a in ENCODINGS if set(token) <= set(a)), None)
-    if alphabet is None:
+    known, token = encoding(token), token.rstrip("=")
+    if known < 0:
         return 0.0
+    alphabet = ENCODINGS[known]
     size, n = len(alphabet), len(token)
     values = np.array([alphabet.index(c) for c in token], float)
     # Uniformity: how many characters of each class, against the class's share of the alphabet.
-    classes = [[f(c) for c in alphabet] for f in (str.isdigit, str.islower, str.isupper)]
+    classes = [[f(c) for c in alphabet] for f in (str.isdigit, str.islower, str.isupper, USUAL.__contains__)]
     p = []
     for members in classes:
         share = sum(members) / size
@@ -96,9 +107,9 @@ def randomness(token: str) -> float:
     return min(1.0, min(p) * len(p))
 
 
-def length_class(n: int) -> int:
-    """Classes whose lengths double: 16-31, 32-63 and so on."""
-    return n.bit_length()
+def peers(token: str) -> int:
+    """The class of a token: its encoding, and lengths that double (16-31, 32-63 and so on)."""
+    return len(token).bit_length() * (len(ENCODINGS) + 1) + encoding(token) + 1
 
 
 def scan(text: str | None) -> dict:
@@ -110,7 +121,7 @@ def scan(text: str | None) -> dict:
         if any(a < m.end() and m.start() < b for a, _, b in base):
             continue
         plain = m[0].isalpha() and (m[0][1:].islower() or m[0].isupper())
-        tokens.append((m.start(), m.end(), length_class(len(m[0])), int(randomness(m[0]) * STEPS), plain))
+        tokens.append((m.start(), m.end(), peers(m[0]), int(randomness(m[0]) * STEPS), plain))
     digest = hashlib.sha256(",".join(f"{KINDS[k]}:{a}:{b}" for a, k, b in base).encode()).hexdigest()
     kinds = [k for _, k, _ in base]
     return {"n_assign": kinds.count(0), "n_access": kinds.count(1), "n_hex": kinds.count(2), "base_sha256": digest,
@@ -118,7 +129,7 @@ def scan(text: str | None) -> dict:
 
 
 SCANNED = ("n_assign long, n_access long, n_hex long, base_sha256 string, base array<struct<start:int,kind:int,end:int>>, "
-           "tokens array<struct<start:int,end:int,length_class:int,score:int,plain:boolean>>")
+           "tokens array<struct<start:int,end:int,peers:int,score:int,plain:boolean>>")
 
 
 def scan_column(text: Column) -> Column:
@@ -134,17 +145,17 @@ def scan_column(text: Column) -> Column:
 
 
 def least_scores(scanned: DataFrame) -> dict[int, int]:
-    """Per length class, the lowest score at which plain words stay below the accepted share of finds.
+    """Per class of tokens, the lowest score at which plain words stay below the accepted share of finds.
 
     One row per class and score step is collected, whatever the size of the corpus.
     """
     counts = (scanned.select(F.explode("tokens").alias("t"))
-              .groupBy("t.length_class", "t.score").agg(F.count_if(F.col("t.plain")).alias("plain"), F.count_if(~F.col("t.plain")).alias("other"))
+              .groupBy("t.peers", "t.score").agg(F.count_if(F.col("t.plain")).alias("plain"), F.count_if(~F.col("t.plain")).alias("other"))
               .collect())
     least = {}
-    for c in {r["length_class"] for r in counts}:
+    for c in {r["peers"] for r in counts}:
         plain = other = 0
-        for r in sorted((r for r in counts if r["length_class"] == c), key=lambda r: -r["score"]):
+        for r in sorted((r for r in counts if r["peers"] == c), key=lambda r: -r["score"]):
             plain, other = plain + r["plain"], other + r["other"]
             if other and r["score"] > 0 and plain <= FALSE_SHARE * other:
                 least[c] = r["score"]
@@ -157,7 +168,7 @@ def find_secrets(docs: DataFrame, columns: list[Column | str]) -> DataFrame:
     least = least_scores(scanned.select("_scan.tokens"))
     limits = F.create_map(*[F.lit(x) for pair in (least or {0: STEPS + 1}).items() for x in pair])
     random = F.transform(
-        F.filter("_scan.tokens", lambda t: ~t["plain"] & (t["score"] >= F.coalesce(limits[t["length_class"]], F.lit(STEPS + 1)))),
+        F.filter("_scan.tokens", lambda t: ~t["plain"] & (t["score"] >= F.coalesce(limits[t["peers"]], F.lit(STEPS + 1)))),
         lambda t: F.struct(t["start"].alias("start"), F.lit(KINDS.index("random")).alias("kind"), t["end"].alias("end")))
     return scanned.withColumn("_found", F.array_sort(F.concat("_scan.base", random)))
 

@@ -110,6 +110,28 @@ def test_random_strings_pass_the_battery_and_words_fail():
         assert secret_scan.randomness(word) < 0.02
 
 
+LOWER, UPPER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+
+
+@pytest.mark.parametrize("alphabet", [LOWER + DIGITS, UPPER + DIGITS, LOWER + "234567", UPPER + "234567", LOWER + UPPER + DIGITS])
+@pytest.mark.parametrize("n", [16, 32, 64])
+def test_random_keys_of_every_alphabet_pass(alphabet, n):
+    r = random.Random(n)
+    assert sum(secret_scan.randomness("".join(r.choices(alphabet, k=n))) >= 0.02 for _ in range(200)) > 180
+
+
+def test_words_with_digits_are_no_keys():
+    for word in ("chapter12introduction", "uncharacteristically", "COUNTERREVOLUTIONARY", "presentation2019final"):
+        assert secret_scan.randomness(word) < 0.02
+
+
+def test_lower_case_keys_are_redacted(spark):
+    r = random.Random(4)
+    rows = [(i, f"use {''.join(r.choices(LOWER + DIGITS, k=32))} uncharacteristically") for i in range(60)]
+    cleaned = secret_scan.redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sum(c["text"] == "use [SECRET] uncharacteristically" for c in cleaned) > 50
+
+
 def test_random_keys_are_found_and_redacted(spark):
     keys = random_keys(60)
     rows = [(i, f"the key {k} of an internationalization", i) for i, k in enumerate(keys)]
