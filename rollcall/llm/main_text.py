@@ -11,8 +11,8 @@ content, however long the page is.
 Where the article is follows from the markup where it says so: menus, headers,
 footers, sidebars, notices, adverts, forms and comments are named by their tags, roles
 and classes, and left out. An ``article`` or ``main`` element bounds the text if there is one.
-Elsewhere the template's texts are dropped too. Inside an article nothing is
-dropped for being constant, as two pages may quote the same passage.
+The template's texts are dropped inside and outside of articles, such as a call to subscribe below
+every story; a passage that only some pages quote stays.
 
 Counting texts is a partial aggregate per host and text, so a host with a third of all pages
 is no harder than many small ones, and equal pruned trees are aligned once per task.
@@ -359,16 +359,16 @@ def host_of(url: Column) -> Column:
 
 
 def page_blocks(html: Column) -> Column:
-    """A page's outline, its blocks that may be content, and whether an article element bounds them."""
-    @F.pandas_udf("outline string, blocks array<struct<text:string,node:int>>, marked boolean")
+    """A page's outline and its blocks that may be content: those of its articles, if it has any."""
+    @F.pandas_udf("outline string, blocks array<struct<text:string,node:int>>")
     def of(pages: pd.Series) -> pd.DataFrame:
         found = []
         for page in pages:
             lines, blocks = outline(parse(page))
             texts = [(" ".join("".join(b.parts).split()), b) for b in blocks]
             marked = any(text and b.inside for text, b in texts)
-            found.append((lines, [(text, b.node) for text, b in texts if text and (b.inside or not marked)], marked))
-        return pd.DataFrame(found, columns=["outline", "blocks", "marked"])
+            found.append((lines, [(text, b.node) for text, b in texts if text and (b.inside or not marked)]))
+        return pd.DataFrame(found, columns=["outline", "blocks"])
 
     return of(html)
 
@@ -418,7 +418,7 @@ def learn_templates(parsed: DataFrame) -> DataFrame:
     def frequent(n: Column, share: float) -> Column:
         return (n >= TEMPLATE_PAGES) & (n >= share * F.col("pages"))
 
-    pages = parsed.where(~F.col("marked") & (F.size("said") > 0))
+    pages = parsed.where(F.size("said") > 0)
     texts = pages.select("host", "said").distinct()
     sizes = texts.groupBy("host").agg(F.count("*").alias("pages"))
     counts = texts.select("host", F.explode(F.array_distinct("said")).alias("text")).groupBy("host", "text").agg(F.count("*").alias("n"))
@@ -447,7 +447,7 @@ def extract(pages: DataFrame) -> DataFrame:
     parsed = stage(pages.select("page_id", "url", host_of(F.col("url")).alias("host"), page_blocks(F.col("html")).alias("page"))
                    .select("page_id", "url", "host", "page.*"))
     parsed = parsed.withColumns({"nodes": F.col("blocks.node"), "said": F.transform("blocks", lambda b: F.xxhash64(b["text"]))})
-    known = F.col("template").isNotNull() & ~F.col("marked")
+    known = F.col("template").isNotNull()
     template = template_blocks(*[F.when(known, F.col(c)) for c in ("outline", "nodes", "said", "recurring", "layouts", "template")])
     content = F.filter("blocks", lambda b, i: ~F.array_contains(F.coalesce("dropped", F.array().cast("array<int>")), i))
     return parsed.join(learn_templates(parsed), "host", "left").withColumn("dropped", template).select(

@@ -47,6 +47,12 @@ def test_template_does_not_rest_on_one_page(spark):
     assert (found[0], found[1], found[2]) == ("", "", "All rights reserved\n\ntwo")
 
 
+def test_template_inside_articles_is_dropped(spark):
+    page = "<article><h1>{0}</h1><p>{1}</p><div><p>Read more in our app</p></div></article>"
+    rows = [(i, "http://b.example/", page.format(f"title {i}", "quoted" if i < 5 else f"story {i}"), None) for i in range(10)]
+    assert texts(spark, rows) == {i: f"title {i}\n\n" + ("quoted" if i < 5 else f"story {i}") for i in range(10)}
+
+
 def test_article_markup_decides(spark):
     page = ("<header>Site</header><main><article><header><h1>Title</h1></header><p>One<p><b>Two <i>three</b></i><ul><li>a<li>b</ul>"
             "<aside>ad</aside><form>f</form><footer>by x</footer></article></main><div>rest</div>")
