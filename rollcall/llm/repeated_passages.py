@@ -1,13 +1,11 @@
 """Removing passages that already occur earlier in the corpus.
 
-The method is relative Lempel-Ziv parsing: a document is written as a series of factors,
-stretches of words that reference text already contains, and long factors are duplicates.
-The references are blocks of documents in id order. Each block is indexed by the hashes of
-its ``WINDOW``-word windows, and the indexes meet by hash: every shard of hashes tells each
-block which of its windows an earlier block has. Then a block's documents are parsed in
-order against those windows and the block's own earlier text. A factor starts at the first
-window found and grows as long as the window at its end is found too, so also windows
-that straddle two sources count. All words of a factor are removed.
+Passages are found by window hashing: every ``WINDOW`` words in a row are hashed, and the words
+of each window that earlier text contains too are removed. Documents are dealt into blocks in
+id order. Each block is indexed by the hashes of its windows, and the indexes meet by hash:
+every shard of hashes tells each block which of its windows an earlier block has. Then a
+block's documents are compared in order with those windows and the block's own earlier text.
+Windows that overlap join into longer passages, also across two sources.
 
 Only 8 bytes per window and block travel, and texts are dealt once. Hashes have 64
 bits: a window of a corpus of n windows is taken for another with probability n / 2**64.
@@ -76,7 +74,7 @@ def seen_before(shard: pd.DataFrame) -> pd.DataFrame:
 
 
 def parse_block(docs: pd.DataFrame, repeated: pd.DataFrame, window: int) -> pd.DataFrame:
-    """A block's documents without the words of their long factors."""
+    """A block's documents without the words of their repeated windows."""
     docs = docs.sort_values(["key", "text"], kind="stable", na_position="first")
     known = np.unique(np.frombuffer(b"".join(repeated["hashes"]), np.uint64))
     parts = []
@@ -94,7 +92,7 @@ def parse_block(docs: pd.DataFrame, repeated: pd.DataFrame, window: int) -> pd.D
     for texts, owner, inside, own in parts:
         starts = inside[found[at : at + len(own)]]
         at += len(own)
-        # Factors: words from the start of a found window up to its end.
+        # Repeated passages: words from the start of a found window up to its end.
         depth = np.zeros(len(owner) + 1, np.int32)
         np.add.at(depth, starts, 1)
         np.add.at(depth, starts + window, -1)
