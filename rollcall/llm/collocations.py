@@ -37,7 +37,9 @@ LEAST = 10
 INSIDE = 50
 TOP = 2000
 #: Text that a task counts at once, in bytes.
-SLICE_BYTES = 16_000_000
+SLICE_BYTES = 4_000_000
+#: Counts that a task passes on at once.
+ROWS = 100_000
 #: Bits of the array of frequent pairs, as a power of two.
 FILTER_BITS = 26
 
@@ -106,6 +108,13 @@ def counted(docs: DataFrame, count, frequent=None) -> DataFrame:
     """``count`` applied to slices of ``docs(lang, text)``, summed over all tasks."""
     def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bits = frequent.value if frequent is not None else None
+        for texts in by_language(batches):
+            for lang, part in texts.items():
+                found = count(lang, part, bits)
+                for at in range(0, len(found), ROWS):
+                    yield found[at : at + ROWS]
+
+    def by_language(batches: Iterator[pd.DataFrame]) -> Iterator[dict[str, list[bytes]]]:
         waiting, size = {}, 0
         for pdf in batches:
             for lang, text in zip(pdf["lang"], pdf["text"]):
@@ -113,11 +122,9 @@ def counted(docs: DataFrame, count, frequent=None) -> DataFrame:
                 waiting.setdefault(lang, []).append(data)
                 size += len(data)
                 if size >= SLICE_BYTES:
-                    for k, v in waiting.items():
-                        yield count(k, v, bits)
+                    yield waiting
                     waiting, size = {}, 0
-        for k, v in waiting.items():
-            yield count(k, v, bits)
+        yield waiting
 
     return docs.mapInPandas(parts, COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
