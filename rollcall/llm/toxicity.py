@@ -115,18 +115,31 @@ class ToxicityModel:
 
 
 def train(docs: DataFrame, labels: DataFrame, sample_per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
-    """Fit the classifier on ``labels(doc_id, toxic)`` with the texts of ``docs(doc_id, text)``."""
+    """Fit the classifier on ``labels(doc_id, toxic)`` with the texts of ``docs(doc_id, text)``.
+
+    One task fits it on the bounded sample; only the weights come back.
+    """
     marks = (labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
              .groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic")))
     total, bad = marks.agg(F.count("*"), F.sum("toxic")).first()
+    base_rate = (bad or 0) / (total or 1)
     by_hash = [F.xxhash64(F.lit("sample"), F.col("doc_id")), F.col("doc_id")]
-    chosen = [marks.where(F.col("toxic") == k).orderBy(*by_hash).limit(sample_per_class) for k in (0, 1)]
-    picked = {r["doc_id"]: r["toxic"] for c in chosen for r in c.collect()}
-    # The sample is bounded, so its ids travel as a broadcast and no text is shuffled.
-    ids = docs.sparkSession.createDataFrame([(k,) for k in picked], "doc_id long")
-    sample = (docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi").toPandas()
-              .sort_values(["doc_id", "text"], kind="stable"))
-    return ToxicityModel.fit(sample["text"].tolist(), [picked[k] for k in sample["doc_id"]], (bad or 0) / (total or 1))
+    clean, toxic = (marks.where(F.col("toxic") == k).orderBy(*by_hash).limit(sample_per_class) for k in (0, 1))
+    # The sample is bounded, so its ids travel as a broadcast and only its texts are shuffled.
+    sample = docs.select("doc_id", "text").join(F.broadcast(clean.unionByName(toxic)), "doc_id")
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["doc_id", "text"], kind="stable")
+        model = ToxicityModel.fit(rows["text"].tolist(), rows["toxic"].tolist(), base_rate)
+        used = np.flatnonzero(model.weights)
+        return pd.DataFrame({"slots": [used.astype("<i4").tobytes()], "weights": [model.weights[used].tobytes()], "bias": [model.bias]})
+
+    fitted = sample.groupBy().applyInPandas(fit, "slots binary, weights binary, bias double").first()
+    if fitted is None:
+        return ToxicityModel.fit([], [], base_rate)
+    weights = np.zeros(SLOTS, np.float32)
+    weights[np.frombuffer(fitted["slots"], "<i4")] = np.frombuffer(fitted["weights"], np.float32)
+    return ToxicityModel(weights, fitted["bias"])
 
 
 def toxicity_score(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
