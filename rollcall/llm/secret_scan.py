@@ -13,12 +13,15 @@ many false finds each score lets through, and the lowest score is taken at which
 stay below ``FALSE_SHARE`` of all finds. The words of all texts count.
 
 Spans are ``kind:start:end`` in code points, end exclusive. Edge cases: a null or empty
-text has no spans; repeated rows are scanned alike; a class without finds reports none.
+text has no spans; repeated rows are scanned alike; a class without finds reports none; an empty
+table gives no rows; time and memory grow in proportion to the length of a text.
 """
 
 from __future__ import annotations
 
+import bisect
 import hashlib
+import itertools
 import math
 import re
 from collections.abc import Iterator
@@ -37,8 +40,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 SHORTEST_VALUE = 6
 
-#: Tokens that the randomness tests look at.
-TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{16,}={0,2}(?![A-Za-z0-9+/_=-])")
+#: Tokens that the randomness tests look at. One may follow ``=``, but only ends in it as padding.
+TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}(?![A-Za-z0-9+/_=-])")
 #: Alphabets in the order of their values; the first that holds a token is its encoding.
 ENCODINGS = (
     "0123456789abcdef",
@@ -116,9 +119,11 @@ def scan(text: str | None) -> dict:
     """All base spans, and the tokens that may be random with their scores."""
     text = text or ""
     base = base_spans(text)
+    starts, reach = [a for a, _, _ in base], list(itertools.accumulate((b for _, _, b in base), max))
     tokens = []
     for m in TOKEN.finditer(text):
-        if any(a < m.end() and m.start() < b for a, _, b in base):
+        before = bisect.bisect_left(starts, m.end())
+        if before and reach[before - 1] > m.start():
             continue
         plain = m[0].isalpha() and (m[0][1:].islower() or m[0].isupper())
         tokens.append((m.start(), m.end(), peers(m[0]), int(randomness(m[0]) * STEPS), plain))

@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import base64
+import hashlib
 import random
+import re
+import string
+import time
 
 import pytest
 
@@ -150,3 +154,38 @@ def test_random_keys_are_found_and_redacted(spark):
     assert sum(found[i] == "the key [SECRET] of an internationalization" for i in range(60)) > 50
     assert (found[100], found[101], found[102], found[103]) == (None, "", rows[-2][1], "[SECRET]!")
     assert secret_scan.redact(docs.limit(0)).count() == 0
+
+
+def plain_spans(text: str) -> str:
+    """The three patterns as they are stated, without any shortcut."""
+    found = [(m.start(), 0, m.end()) for m in re.finditer(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", text, re.I)
+             if len(m[2]) >= 6]
+    found += [(m.start(), 1, m.end()) for m in re.finditer(r"AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
+    found += [(m.start(), 2, m.end()) for m in re.finditer(r"[0-9a-f]+", text) if len(m[0]) >= 24]
+    return ",".join(f"{secret_scan.KINDS[k]}:{a}:{b}" for a, k, b in sorted(found))
+
+
+def test_base_spans_match_the_stated_patterns():
+    """Random texts from parts of made-up credentials."""
+    r = random.Random(4)
+    parts = ["token", "Secret", "api_key", "apikey", '"', "'", " ", ":", "=", "x1.", "AKIA", "ABCDEFGH12345678", "0123456789abcdef", "f", "é", "PASSWORD"]
+    for _ in range(5000):
+        text = "".join(r.choice(parts) for _ in range(r.randint(0, 14)))
+        assert secret_scan.scan(text)["base_sha256"] == hashlib.sha256(plain_spans(text).encode()).hexdigest(), text
+
+
+def test_keys_after_an_equals_sign(spark):
+    """Made-up random keys as settings and as parts of an address, among ordinary text."""
+    r = random.Random(5)
+    keys = ["".join(r.choice(string.ascii_letters + string.digits) for _ in range(40)) for _ in range(60)]
+    texts = [f"AWS_ACCESS={k} and more" if i % 2 else f"see http://example.com/x?sig={k}&page=2" for i, k in enumerate(keys)]
+    docs = spark.createDataFrame(list(enumerate([*texts, "LONG_SETTING_NAME=ordinarywordsinarow"])), "doc_id long, text string")
+    cleaned = [row["text"] for row in secret_scan.redact(docs).orderBy("doc_id").collect()]
+    assert sum(k in t for k, t in zip(keys, cleaned)) <= 6
+    assert cleaned[-1] == "LONG_SETTING_NAME=ordinarywordsinarow"
+
+
+def test_many_spans_take_little_time():
+    started = time.monotonic()
+    assert secret_scan.scan(("0123456789abcdef" * 2 + " ") * 100_000)["n_hex"] == 100_000
+    assert time.monotonic() - started < 20
