@@ -141,10 +141,15 @@ def bit_array(pairs: DataFrame) -> np.ndarray:
         return pd.Series(found)
 
     slots = pairs.select(slot("lang", "phrase").alias("slot"))
-    bits = slots.groupBy(F.shiftright("slot", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, CAST(slot & 63 AS INT)))").alias("bits")).toPandas()
-    marked = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    marked[bits["at"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64).view(np.uint64)
-    return marked
+    bits = slots.groupBy(F.shiftright("slot", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, CAST(slot & 63 AS INT)))").alias("bits"))
+
+    def together(rows: pd.DataFrame) -> pd.DataFrame:
+        marked = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+        marked[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+        return pd.DataFrame({"marked": [marked.tobytes()]})
+
+    whole = bits.groupBy().applyInPandas(together, "marked binary").first()
+    return np.frombuffer(whole["marked"], np.uint64) if whole else np.zeros(1 << (FILTER_BITS - 6), np.uint64)
 
 
 def first_words(phrase, k: int) -> F.Column:
