@@ -13,9 +13,9 @@ MDY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}|[0-9]{4})$"
 CENTURY_PIVOT = 50
 # The first run of exactly eight digits in a file name.
 EIGHT_DIGITS = r"(^|[^0-9])([0-9]{8})([^0-9]|$)"
-# Kiosk swipe times: ISO, or month/day/year on a 24-hour clock or with AM or PM.
-SWIPE_TIME = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
-              r"|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}:[0-9]{2}( [AP]M)?)$")
+# Kiosk swipe times: ISO, or month/day/year on a 24-hour clock or with AM or PM. There is no year 0.
+SWIPE_TIME = (r"^(?!(?:.*/)?0000[- ])([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+              r"|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} ([0-9]{1,2}:[0-9]{2}:[0-9]{2}|(0?[1-9]|1[0-2]):[0-9]{2}:[0-9]{2} [AP]M))$")
 
 
 def checked_date(year: Column, month: Column, day: Column) -> Column:
@@ -88,19 +88,13 @@ def semester(date: Column) -> Column:
 def parse_swipe_time(col: Column) -> tuple[Column, Column]:
     """Swipe text to (date, ``HH:mm:ss`` text on a 24-hour clock); other text gives nulls.
 
-    The parts are taken from the text, so the session's time zone plays no role.
+    The text is put in the order of ISO dates and read without a time zone, so the session's plays no role.
     """
-    words = F.split(F.when(col.rlike(SWIPE_TIME), col), " ")
-    day_text, clock, half = F.get(words, 0), F.split(F.get(words, 1), ":"), F.get(words, 2)
-    iso = day_text.contains("-")
-    parts = F.split(day_text, "[-/]")
-    a, b, c = (F.get(parts, i).try_cast("int") for i in range(3))
-    date = checked_date(F.when(iso, a).otherwise(c), F.when(iso, b).otherwise(a), F.when(iso, c).otherwise(b))
-    given, minute, second = (F.get(clock, i).try_cast("int") for i in range(3))
-    hour = (F.when(half.isNull(), F.when(given < 24, given))
-             .when(given.between(1, 12), given % 12 + F.when(half == "PM", 12).otherwise(0)))
-    valid = date.isNotNull() & hour.isNotNull() & (minute < 60) & (second < 60)
-    return F.when(valid, date), F.when(valid, F.concat_ws(":", F.lpad(hour.cast("string"), 2, "0"), F.get(clock, 1), F.get(clock, 2)))
+    iso = F.regexp_replace(F.when(col.rlike(SWIPE_TIME), col), r"^([0-9]+)/([0-9]+)/([0-9]+) ([0-9:]+).*$", "$3-$1-$2 $4")
+    twelve = col.rlike(" 12:[0-9:]+ [AP]M$")
+    hours = F.when(col.endswith("PM") & ~twelve, 12).when(col.endswith("AM") & twelve, -12).otherwise(0)
+    moment = iso.try_cast("timestamp_ntz") + F.make_dt_interval(hours=hours)
+    return moment.cast("date"), F.substring(moment.cast("string"), 12, 8)
 
 
 def normalize_hms(col: Column) -> Column:
