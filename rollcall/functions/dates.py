@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.text import strip
 
-# Month/day/year with a 1-2 digit month and day and a 2 or 4 digit year.
-MDY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}|[0-9]{4})$"
+# Month/day/year with a 1-2 digit month and day and a 2 or 4 digit year; and ISO dates. There is no year 0.
+MDY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}|(?!0000)[0-9]{4})$"
+ISO = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # Two-digit years below this are 20xx, the rest 19xx.
 CENTURY_PIVOT = 50
 # The first run of exactly eight digits in a file name.
@@ -18,14 +19,10 @@ SWIPE_TIME = (r"^(?!(?:.*/)?0000[- ])([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{
               r"|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} ([0-9]{1,2}:[0-9]{2}:[0-9]{2}|(0?[1-9]|1[0-2]):[0-9]{2}:[0-9]{2} [AP]M))$")
 
 
-def checked_date(year: Column, month: Column, day: Column) -> Column:
-    """The date of its parts, or null if there is no such day.
-
-    The day is checked against the month's length before the date is built, so nothing
-    fails under ANSI mode.
-    """
-    first = F.when(month.between(1, 12) & year.between(1, 9999), F.make_date(year, month, F.lit(1)))
-    return F.when(day.between(1, F.dayofmonth(F.last_day(first))), F.make_date(year, month, day))
+def _mdy_as_iso(s: Column, pivot: int) -> Column:
+    """Month/day/year text in the order of ISO dates; null for other text."""
+    century = F.when(s.rlike("/[0-9]{4}$"), "").when(F.right(s, F.lit(2)) < f"{pivot:02d}", "20").otherwise("19")
+    return F.when(s.rlike(MDY), F.concat(century, F.regexp_replace(s, MDY, "$3-$1-$2")))
 
 
 def parse_mdy(col: Column, pivot: int = CENTURY_PIVOT) -> Column:
@@ -34,23 +31,13 @@ def parse_mdy(col: Column, pivot: int = CENTURY_PIVOT) -> Column:
     Two-digit years below ``pivot`` are 20xx, the others 19xx. Null, other forms
     and impossible dates (``13/45/24``, ``2/30/25``) give null.
     """
-    s = strip(col)
-    parts = F.split(s, "/")
-    month = F.get(parts, 0).try_cast("int")
-    day = F.get(parts, 1).try_cast("int")
-    year_text = F.get(parts, 2)
-    year_num = year_text.try_cast("int")
-    year = (F.when(F.length(year_text) == 4, year_num)
-             .when(year_num < pivot, year_num + 2000)
-             .otherwise(year_num + 1900))
-    return F.when(s.rlike(MDY), checked_date(year, month, day))
+    return _mdy_as_iso(strip(col), pivot).try_cast("date")
 
 
 def parse_mdy_or_iso(col: Column) -> Column:
     """Text in month/day/year form (see ``parse_mdy``) or as ``yyyy-MM-dd`` to a date."""
     s = strip(col)
-    parts = F.split(F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), s), "-")
-    return F.coalesce(parse_mdy(col), checked_date(*[F.get(parts, i).try_cast("int") for i in range(3)]))
+    return F.when(s.rlike(ISO), s).otherwise(_mdy_as_iso(s, CENTURY_PIVOT)).try_cast("date")
 
 
 def file_name(path: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rollcall.session import run_root, shared_dir
-from rollcall.sinks import tables
+from rollcall.sinks import dated, tables
 
 
 _written: ContextVar[list[int] | None] = ContextVar("rows_written", default=None)
@@ -55,7 +55,7 @@ class LoadRun:
         """The target's full name, created when missing; ``reload_by`` is the date column of reload targets."""
         full = f"{self.database}.{name}"
         if reload_by:
-            tables.create_reload_table(self.spark, full, schema, reload_by)
+            dated.create_reload_table(self.spark, full, schema, reload_by)
         else:
             tables.create_table(self.spark, full, schema)
         return full
@@ -66,26 +66,28 @@ class LoadRun:
         """Stage ``batch``, load it into ``table`` and archive it; returns its number of rows.
 
         ``mode`` is ``append``, ``refill``, ``replace`` (needs ``schema``) or
-        ``reload`` (needs ``date_col``, and ``file_col`` with each row's export file,
-        which is not loaded). An empty batch leaves the table as it is. The staged
+        ``reload`` (needs ``date_col``, and ``file_col`` with each row's export file).
+        An empty batch leaves the table as it is. The staged
         copy is removed after the load and its archive have succeeded.
         """
+        if mode not in ("append", "refill", "replace", "reload"):
+            raise ValueError(f"unknown load mode: {mode}")
         path = f"{self.root}/staging/{uuid.uuid4().hex}"
-        staged = tables.stage(batch, path)
-        rows = staged.count()
+        if mode == "reload":
+            staged, rows = dated.reload_date_range(batch, table, date_col, file_col)
+            staged = staged.drop(dated.FILE.name)
+        else:
+            staged, rows = tables.stage_counted(batch, path)
         if rows and mode == "append":
             tables.append(staged, table)
         elif rows and mode == "refill":
             tables.refill(staged, table)
         elif rows and mode == "replace":
             tables.replace(staged, table, schema)
-        elif rows and mode == "reload":
-            tables.reload_date_range(staged, table, date_col, file_col)
-        elif mode not in ("append", "refill", "replace", "reload"):
-            raise ValueError(f"unknown load mode: {mode}")
         if archive_name:
-            self.archive(staged.drop(*([file_col] if file_col else [])), archive_name)
-        tables.drop_staged(self.spark, path)
+            self.archive(staged, archive_name)
+        if mode != "reload":
+            tables.drop_staged(self.spark, path)
         if _written.get() is not None:
             _written.get().append(rows)
         return rows

@@ -1,13 +1,10 @@
-"""Catalog-table loads with the four load semantics of the report pipelines.
+"""Catalog-table loads: append, refill and replace.
 
 * ``append``: add the batch under the declared schema.
 * ``refill``: empty the table, keep its definition, then append.
 * ``replace``: replace rows and definition.
-* ``reload_date_range``: remove stored rows dated within the batch's inclusive
-  date range, then append the batch. Null-dated rows only give way to a new
-  version of their own file.
 
-An empty batch changes nothing under any of them.
+An empty batch changes nothing under any of them. Date-range reloads have tables of their own kind (``sinks.dated``).
 
 Every load first stages the batch: it is computed, validated by the declared
 casts and written to the shared folder before the target is touched, so a
@@ -20,9 +17,8 @@ from __future__ import annotations
 import contextlib
 import datetime as _dt
 import uuid
-from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,23 +40,6 @@ def create_table(spark: SparkSession, table: str, schema: StructType,
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(schema)}) USING parquet{parts}")
 
 
-# Second partition column of tables that take date-range reloads. Dated rows share one
-# value; null-dated rows carry their file's, so that applying a file again replaces them.
-LOAD_ID = "load_id"
-DATED = "dated"
-
-
-def create_reload_table(spark: SparkSession, table: str, schema: StructType, date_col: str) -> None:
-    """Create a table for date-range reloads: partitioned by date, with ``load_id`` added."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(schema)}, {LOAD_ID} string) USING parquet "
-              f"PARTITIONED BY (`{date_col}`, {LOAD_ID})")
-
-
-def with_load_id(df: DataFrame, date_col: str, file_col: str) -> DataFrame:
-    return df.withColumn(LOAD_ID, F.when(F.col(date_col).isNull(), F.md5(F.coalesce(F.col(file_col), F.lit("")).cast("binary")))
-                         .otherwise(F.lit(DATED)))
-
-
 def stage(df: DataFrame, path: str | None = None) -> DataFrame:
     """Compute a batch once and write it as Parquet in the shared folder; returns the written rows.
 
@@ -75,6 +54,13 @@ def stage(df: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def stage_counted(df: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """``stage`` with the number of rows, which is counted while they are written."""
+    seen = Observation()
+    staged = stage(df.observe(seen, F.count(F.lit(1)).alias("rows")), path)
+    return staged, seen.get["rows"]
+
+
 def drop_staged(spark: SparkSession, path: str) -> None:
     """Remove a folder that ``stage`` wrote for the caller and that nothing reads any more."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -153,89 +139,6 @@ def spread_partitions(df: DataFrame, part_col: str, counts: dict, rows_per_file:
     return df.repartition(n, F.col(part_col), salt)
 
 
-def _date_counts(df: DataFrame, date_col: str) -> dict:
-    """Rows per non-null date (one entry per calendar day present)."""
-    return {r[0]: r[1] for r in df.where(F.col(date_col).isNotNull()).groupBy(date_col).count().collect()}
-
-
-def _stored_dates(spark: SparkSession, table: str, col: str) -> list[_dt.date]:
-    """The dates that ``table`` has partitions for."""
-    found = set()
-    for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
-        value = dict(part.split("=", 1) for part in row[0].split("/"))[col]
-        if value != "__HIVE_DEFAULT_PARTITION__":
-            found.add(_dt.date.fromisoformat(value))
-    return sorted(found)
-
-
-def _overwrite_days(rows: DataFrame, table: str, date_col: str, file_col: str, emptied: Callable[[set], list]) -> None:
-    """Write ``rows`` over the partitions they fall into, and drop the days that ``emptied`` names.
-
-    ``emptied`` gets the dates of ``rows`` and returns stored dates that are left without rows.
-    """
-    spark = rows.sparkSession
-    counts = _date_counts(rows, date_col)
-    stale = emptied(set(counts))
-    with dynamic_partition_overwrite(spark):
-        laid_out = spread_partitions(_to_table_layout(with_load_id(rows, date_col, file_col), table), date_col, counts)
-        laid_out.write.insertInto(table, overwrite=True)
-    if stale:
-        specs = ", ".join(f"PARTITION (`{date_col}` = '{d.isoformat()}', {LOAD_ID} = '{DATED}')" for d in stale)
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
-
-
-def reload_date_range(staged: DataFrame, table: str, date_col: str, file_col: str) -> None:
-    """Replace stored rows dated within the batch's ``[min, max]`` date range by the batch.
-
-    ``table`` comes from ``create_reload_table`` and ``staged`` from ``stage``. Dated rows are
-    written with dynamic partition overwrite, and stored dates inside the range that the batch
-    lacks are dropped as partitions, so the cost follows the range, not the table. Null-dated
-    rows are added; those of an earlier load of the same ``file_col`` value are replaced.
-    Running the same reload twice gives the same table.
-
-    The steps are not atomic: a failure between them can leave the range half
-    replaced, and rerunning the reload repairs it.
-    """
-    stored = _stored_dates(staged.sparkSession, table, date_col)
-
-    def emptied(present: set) -> list:
-        return [d for d in stored if d not in present and min(present) <= d <= max(present)] if present else []
-
-    _overwrite_days(staged, table, date_col, file_col, emptied)
-
-
-RANGES = "file string, lo date, hi date"
-
-
-def reload_files(staged: DataFrame, table: str, date_col: str, file_col: str) -> None:
-    """Reload many files at once, each its own date range, as if applied in ascending ``file_col``.
-
-    The outcome depends neither on the order in which files arrive nor on how they are batched:
-    the table ``<table>_ranges`` keeps the date range of every file applied so far, and a day
-    belongs to the last file, by ``file_col``, whose range covers it. Rows of other files for
-    that day are not stored. Applying a batch again changes nothing.
-
-    Which file a day belongs to is looked up for days that hold rows, so a mistyped year costs
-    nothing. That table has one row per calendar day.
-    """
-    spark = staged.sparkSession
-    ranges_table = f"{table}_ranges"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {ranges_table} ({RANGES}) USING parquet")
-    new = staged.groupBy(F.col(file_col).alias("file")).agg(F.min(date_col).alias("lo"), F.max(date_col).alias("hi")).where("lo IS NOT NULL")
-    new = stage(new)
-    known = spark.table(ranges_table).join(new, "file", "left_anti").withColumn("here", F.lit(False))
-    stored = _stored_dates(spark, table, date_col)
-    days = staged.select(F.col(date_col).alias("day")).where("day IS NOT NULL").distinct().union(
-        spark.createDataFrame([(d,) for d in stored], "day date")).distinct()
-    owners = stage(days.join(known.unionByName(new.withColumn("here", F.lit(True))), F.col("day").between(F.col("lo"), F.col("hi")))
-                   .groupBy("day").agg(F.max(F.struct("file", "here")).alias("last")).select("day", "last.*"))
-    kept = (staged.join(owners.select(F.col("day").alias("_day"), F.col("file").alias("_owner")), F.col(date_col) == F.col("_day"), "left")
-            .where(F.col(date_col).isNull() | (F.col(file_col) == F.col("_owner"))).select(*staged.columns))
-    replaced = {r["day"] for r in owners.where("here").select("day").collect()}
-    _overwrite_days(kept, table, date_col, file_col, lambda present: [d for d in stored if d in replaced and d not in present])
-    new.join(spark.table(ranges_table), "file", "left_anti").write.insertInto(ranges_table)
-
-
 def csv_writer(df: DataFrame, mode: str):
     """A CSV writer with a header, in the form that other programs read.
 

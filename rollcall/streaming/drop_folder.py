@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from rollcall.functions.dates import file_date_digits
-from rollcall.sinks.tables import csv_writer, drop_staged, dynamic_partition_overwrite, reload_files, stage
+from rollcall.sinks.dated import FILE, reload_files
+from rollcall.sinks.tables import csv_writer, dynamic_partition_overwrite
 from rollcall.sources.tables import distinct_rows
 
 BATCH_ID = "batch_id"
@@ -30,17 +31,18 @@ BATCH_ID = "batch_id"
 def consume_drop_folder(spark: SparkSession, source: str, schema: StructType,
                         apply_batch: Callable[[DataFrame, int], None], checkpoint: str,
                         fmt: str = "parquet", files_per_batch: int | None = None,
-                        options: dict | None = None) -> None:
+                        options: dict | None = None, select: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
     """Apply ``apply_batch`` to every file under ``source`` not yet consumed, then stop.
 
-    ``files_per_batch`` bounds how many files one micro-batch holds.
+    ``files_per_batch`` bounds how many files one micro-batch holds. ``select`` picks what batches
+    get of the rows read, such as the paths of their files.
     """
     reader = spark.readStream.format(fmt).schema(schema).option("recursiveFileLookup", "true")
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    query = (reader.load(source).writeStream.foreachBatch(apply_batch)
+    query = (select(reader.load(source)).writeStream.foreachBatch(apply_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -50,27 +52,27 @@ def file_order(path_col: str) -> F.Column:
     return F.concat(F.coalesce(file_date_digits(F.col(path_col)), F.lit("00000000")), F.lit("|"), F.col(path_col))
 
 
-def reload_batches(table: str, typed: Callable[..., DataFrame], stage_root: str, path_col: str = "export_file",
+def _archive(rows: DataFrame, file_order_col: str, path: str) -> None:
+    """Write a batch as CSV, one folder per export file, named by its date and a digest of its path."""
+    order = F.col(file_order_col)
+    name = F.concat(F.substring_index(order, "|", 1), F.lit("-"), F.md5(order.cast("binary")))
+    csv_writer(rows.withColumn("file", name).drop(file_order_col), "overwrite").partitionBy("file").csv(path)
+
+
+def reload_batches(table: str, typed: Callable[..., DataFrame], path_col: str = "export_file",
                    key: list[str] | None = None, archive_root: str | None = None,
                    archive_name: str = "batch") -> Callable[[DataFrame, int], None]:
     """Batch function: each file of the batch reloads its own date range, in file order.
 
     ``typed(rows, keep=...)`` turns raw rows into the table's columns. Rows
-    sharing ``key`` within a file are copies and count once. Each batch is
-    staged under ``stage_root`` by batch id, so a retry restages in place.
+    sharing ``key`` within a file are copies and count once.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = distinct_rows(batch, key) if key else batch
         rows = rows.withColumn("_file_order", file_order(path_col))
-        path = f"{stage_root}/batch-{batch_id:06d}"
-        cleaned = stage(typed(rows, keep=("_file_order",)), path)
-        reload_files(cleaned, table, "date", "_file_order")
+        stored, _ = reload_files(typed(rows, keep=("_file_order",)), table, "date", "_file_order")
         if archive_root:
-            # One folder per export file, named by its date and a digest of its path.
-            name = F.concat(F.substring_index("_file_order", "|", 1), F.lit("-"), F.md5(F.col("_file_order").cast("binary")))
-            csv_writer(cleaned.withColumn("file", name).drop("_file_order"), "overwrite").partitionBy("file").csv(
-                f"{archive_root}/{archive_name}-batch-{batch_id:06d}")
-        drop_staged(cleaned.sparkSession, path)
+            _archive(stored, FILE.name, f"{archive_root}/{archive_name}-batch-{batch_id:06d}")
 
     return apply
 
@@ -81,14 +83,14 @@ def batch_keyed_table_schema(schema: StructType, key: StructType | None = None)
     return StructType([*schema.fields, *extra, StructField(BATCH_ID, LongType(), True)])
 
 
-def append_batches(table: str, transform: Callable[..., DataFrame],
-                   key: list[str] | None = None) -> Callable[[DataFrame, int], None]:
+def append_batches(table: str, transform: Callable[..., DataFrame], key: list[str] | None = None,
+                   archive_root: str | None = None, archive_name: str = "batch") -> Callable[[DataFrame, int], None]:
     """Batch function appending ``transform(batch)`` to ``table`` under its batch id.
 
     ``table`` is partitioned by ``batch_id``; a retried batch overwrites its own
     partition, so it never adds rows twice. With ``key``, the table stores the key
     columns as well (``transform`` gets them as ``keep``), and rows that an earlier batch
-    has delivered are left out, as when a file is dropped a second time.
+    has delivered are left out, as when a file is dropped a second time. Archives need the key, which holds ``export_file``.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -99,5 +101,8 @@ def append_batches(table: str, transform: Callable[..., DataFrame],
         out = (transform(rows, keep=tuple(key)) if key else transform(rows)).withColumn(BATCH_ID, F.lit(batch_id).cast("bigint"))
         with dynamic_partition_overwrite(spark):
             out.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+        if archive_root:
+            cleaned = spark.table(table).where(F.col(BATCH_ID) == batch_id).withColumn("_file_order", file_order("export_file"))
+            _archive(cleaned.drop(BATCH_ID, *key), "_file_order", f"{archive_root}/{archive_name}-batch-{batch_id:06d}")
 
     return apply

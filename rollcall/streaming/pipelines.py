@@ -11,7 +11,8 @@ from rollcall.plans.swipes import typed_swipes
 from rollcall.streaming.drop_folder import (
     BATCH_ID, append_batches, batch_keyed_table_schema, consume_drop_folder, reload_batches,
 )
-from rollcall.sinks.tables import create_reload_table, create_table
+from rollcall.sinks.dated import create_reload_table
+from rollcall.sinks.tables import create_table
 
 EXPORT_KEY_SCHEMA = schemas.schema("export_file string, row_no bigint")
 EXPORT_KEY = EXPORT_KEY_SCHEMA.fieldNames()
@@ -28,7 +29,7 @@ def ingest_class_attendance(spark: SparkSession, drop_folder: str, source_schema
                             archive_root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Apply each dropped class attendance file once, as a date-range reload of ``table``."""
     create_reload_table(spark, table, schemas.CLASS_ATTENDANCE, "date")
-    apply = reload_batches(table, typed_class_attendance, f"{checkpoint}-staging", key=EXPORT_KEY,
+    apply = reload_batches(table, typed_class_attendance, key=EXPORT_KEY,
                            archive_root=archive_root, archive_name="attendance")
     consume_drop_folder(spark, drop_folder, source_schema, apply, checkpoint, files_per_batch=files_per_batch)
     return _read(spark, table, schemas.CLASS_ATTENDANCE)
@@ -42,7 +43,7 @@ def ingest_half_day(spark: SparkSession, drop_folder: str, source_schema, table:
     def typed(rows, keep=()):
         return typed_half_day(rows, week, senior_year, keep)
 
-    apply = reload_batches(table, typed, f"{checkpoint}-staging")
+    apply = reload_batches(table, typed)
     consume_drop_folder(spark, drop_folder, source_schema, apply, checkpoint, files_per_batch=files_per_batch)
     return _read(spark, table, schemas.HALF_DAY)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import functools
+import random
 import uuid
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.schemas import schema
-from rollcall.sinks import tables
+from rollcall.sinks import dated, tables
 from rollcall.sinks.runs import LoadRun, rows_written
 from rollcall.sources.files import read_report
 
@@ -42,7 +43,7 @@ def run(spark):
 
 
 def reload(spark, table, rows, file="f"):
-    tables.reload_date_range(tables.stage(frame(spark, rows).withColumn("file", F.lit(file))), table, "date", "file")
+    dated.reload_date_range(tables.stage(frame(spark, rows).withColumn("file", F.lit(file))), table, "date", "file")
 
 
 def test_reload_replaces_the_batch_range_only(spark, run):
@@ -69,7 +70,7 @@ def test_files_give_the_same_table_in_any_order_and_batch(spark, run):
     for k, batches in enumerate([["f1 f2 f3 f4"], ["f4", "f3", "f2", "f1"], ["f3 f1", "f3 f1", "f2 f4", "f1"]]):
         target = run.table(f"many_{k}", DAYS, reload_by="date")
         for batch in batches:
-            tables.reload_files(tables.stage(rows(batch.split())), target, "date", "file")
+            dated.reload_files(tables.stage(rows(batch.split())), target, "date", "file")
         assert content(spark, target) == expected
 
 
@@ -85,6 +86,44 @@ def test_an_empty_batch_changes_nothing(spark, run):
         assert content(spark, target) == days((1, 1), (2, None))
 
 
+def test_a_reload_broken_off_anywhere_leaves_the_old_table(spark, run, monkeypatch):
+    """Every step of a reload fails once; readers see the old rows until the last step, then the new ones."""
+    for reloading in (dated.reload_date_range, dated.reload_files):
+        target = run.table(f"steps_{reloading.__name__}", DAYS, reload_by="date")
+        old, new = frame(spark, [(1, 1), (2, 2), (3, None)]), frame(spark, [(10, 1), (30, 3), (40, None)])
+        reloading(old.withColumn("file", F.lit("a")), target, "date", "file")
+        save, define = dated._save, dated._define
+        for failing in range(3):
+            calls = []
+
+            def broken(*args, step=save):
+                calls.append(args)
+                if len(calls) == failing + 1:
+                    raise OSError("made up for the test")
+                return step(*args)
+
+            monkeypatch.setattr(dated, "_save", broken)
+            monkeypatch.setattr(dated, "_define", lambda *args: broken(*args, step=define))
+            with pytest.raises(OSError):
+                reloading(new.withColumn("file", F.lit("a")), target, "date", "file")
+            assert content(spark, target) == days((1, 1), (2, 2), (3, None))
+        monkeypatch.setattr(dated, "_save", save)
+        monkeypatch.setattr(dated, "_define", define)
+        reloading(new.withColumn("file", F.lit("a")), target, "date", "file")
+        assert content(spark, target) == days((10, 1), (30, 3), (40, None))
+
+
+def test_latest_files_of_overlapping_spans():
+    r = random.Random(6)
+    for _ in range(200):
+        spans = [dated.Span(a, a + r.randint(0, 9), r.choice("abcdef")) for a in (r.randint(1, 30) for _ in range(r.randint(0, 8)))]
+        found = dated.latest_files(spans)
+        assert all(x.last < y.first for x, y in zip(found, found[1:]))
+        for day in range(0, 45):
+            owners = [s.file for s in spans if s.first <= day <= s.last]
+            assert [s.file for s in found if s.first <= day <= s.last] == ([max(owners)] if owners else [])
+
+
 def test_failed_batch_leaves_stored_rows(spark, run):
     target = run.table("att", DAYS, reload_by="date")
     reload(spark, target, [(1, 1)])
