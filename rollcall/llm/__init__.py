@@ -13,6 +13,9 @@ function of ``(spark, tables_dir)`` that applies it to a whole table:
 * ``repeated_passages``: removal of passages that occur earlier in the corpus
 * ``source_mixing``: repeating or thinning sources to target weights
 * ``toxicity``: a character n-gram classifier
+* ``personal_data``: addresses, cards and phone numbers, by patterns and boosted trees
+* ``conversation_tree``: conversations as a tree of shared beginnings
+* ``collocations``: phrases that occur together more often than their parts explain
 """
 
 from __future__ import annotations
