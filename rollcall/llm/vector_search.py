@@ -10,8 +10,9 @@ The query set is taken in blocks of bounded size; each block is sent to all task
 meets every row once. Nothing else is broadcast, and no vector moves.
 
 Edge cases: vectors that are null, or hold a null or non-finite component, take no part;
-a vector never finds itself by its id; equal scores go to the smaller id; components that
-only one of two vectors has count as zero; fewer than k candidates give fewer rows.
+a row never finds itself, but repeated rows find each other, and each of them that is a query
+gets its own k results; equal scores go to the smaller id; components that only one of two
+vectors has count as zero; fewer than k candidates give fewer rows; an empty table gives none.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from rollcall.sinks.tables import stage
 from rollcall.sources.tables import read_table
 
-#: Queries sent to the tasks at once (on average: they are dealt by a hash of their id).
+#: Queries sent to the tasks at once (on average: they are dealt by a hash of their row number).
 QUERY_BLOCK = 4096
 #: Vectors scored together, which keeps the dense array of scores small.
 ROW_BLOCK = 1024
@@ -75,41 +76,43 @@ def keep_best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
 def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     """For each row of ``vectors(vec_id, embedding)`` that ``is_query``: query_id, rank, vec_id, score."""
     spark = vectors.sparkSession
-    rows = (vectors.select("vec_id", whole_numbers(F.col("embedding")).alias("whole"), is_query.alias("asks"))
-            .where(F.col("whole").isNotNull() & F.col("vec_id").isNotNull()))
+    # Ids may repeat, so every row has a number, which holds once it is written.
+    rows = stage(vectors.select("vec_id", whole_numbers(F.col("embedding")).alias("whole"), is_query.alias("asks"),
+                                F.monotonically_increasing_id().alias("row"))
+                 .where(F.col("whole").isNotNull() & F.col("vec_id").isNotNull()))
     blocks = max(1, math.ceil(rows.where("asks").count() / QUERY_BLOCK))
     found = []
     for block in range(blocks):
-        queries = rows.where(F.col("asks") & (F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block)).select("vec_id", "whole")
-        part = _best_of_tasks(spark, queries.toPandas(), rows.select("vec_id", "whole"), k)
+        queries = rows.where(F.col("asks") & (F.pmod(F.xxhash64("row"), F.lit(blocks)) == block)).drop("asks")
+        part = _best_of_tasks(spark, queries.toPandas(), rows.drop("asks"), k)
         found.append(part if blocks == 1 else stage(part))
     return functools.reduce(DataFrame.unionAll, found)
 
 
 def _best_of_tasks(spark: SparkSession, queries: pd.DataFrame, rows: DataFrame, k: int) -> DataFrame:
-    shared = spark.sparkContext.broadcast((queries["vec_id"].to_numpy(np.int64), matrix(queries["whole"].tolist())))
+    shared = spark.sparkContext.broadcast((*(queries[c].to_numpy(np.int64) for c in ("row", "vec_id")), matrix(queries["whole"].tolist())))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        query_ids, asked = shared.value
+        query_rows, query_ids, asked = shared.value
         best = [(np.empty(0, np.int64), np.empty(0, np.int64))] * len(query_ids)
         for batch in batches:
             for at in range(0, len(batch), ROW_BLOCK):
                 part = batch.iloc[at : at + ROW_BLOCK]
-                ids = part["vec_id"].to_numpy(np.int64)
+                numbers, ids = (part[c].to_numpy(np.int64) for c in ("row", "vec_id"))
                 scores = accumulate(asked, matrix(part["whole"].tolist()))
-                for q, query_id in enumerate(query_ids):
-                    others = ids != query_id
+                for q, query_row in enumerate(query_rows):
+                    others = numbers != query_row
                     merged = (np.concatenate([best[q][0], ids[others]]), np.concatenate([best[q][1], scores[q][others]]))
                     top = keep_best(*merged, k)
                     best[q] = (merged[0][top], merged[1][top])
         lengths = [len(ids) for ids, _ in best]
         if sum(lengths):
-            yield pd.DataFrame({"query_id": np.repeat(query_ids, lengths), "vec_id": np.concatenate([b[0] for b in best]),
-                                "score": np.concatenate([b[1] for b in best])})
+            yield pd.DataFrame({"query": np.repeat(query_rows, lengths), "query_id": np.repeat(query_ids, lengths),
+                                "vec_id": np.concatenate([b[0] for b in best]), "score": np.concatenate([b[1] for b in best])})
 
-    partial = rows.mapInPandas(search, "query_id long, vec_id long, score long")
+    partial = rows.mapInPandas(search, "query long, query_id long, vec_id long, score long")
     best_first = F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("minus"), F.col("vec_id").alias("vec_id"))))
-    return (partial.groupBy("query_id").agg(F.slice(best_first, 1, k).alias("best"))
+    return (partial.groupBy("query", "query_id").agg(F.slice(best_first, 1, k).alias("best"))
             .select("query_id", F.posexplode("best").alias("at", "b"))
             .select("query_id", (F.col("at") + 1).alias("rank"), F.col("b.vec_id").alias("vec_id"),
                     (-F.col("b.minus")).alias("score")))

@@ -30,6 +30,16 @@ def test_top_k_matches_brute_force(spark, monkeypatch):
         assert found == expected
 
 
+def test_repeated_rows_find_each_other(spark):
+    rows = [(0, [2.0]), (0, [2.0]), (0, [3.0]), (1, [1.0]), (1, [1.0]), (2, [5.0])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(3)
+    expected = []
+    for at, (query, v) in enumerate(rows):
+        others = sorted((-int(v[0] * w[0]) << 20, i) for k, (i, w) in enumerate(rows) if k != at)
+        expected += [(query, k + 1, i, -s) for k, (s, i) in enumerate(others[:3]) if query == 0]
+    assert sorted(tuple(r) for r in vector_search.top_k(frame, F.col("vec_id") == 0, 3).collect()) == sorted(expected)
+
+
 def test_fewer_candidates_than_k(spark):
     two = spark.createDataFrame([(0, [1.0]), (1, [1.0])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in vector_search.top_k(two, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 1024 * 1024)]
