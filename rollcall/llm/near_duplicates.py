@@ -14,7 +14,9 @@ blocks, and each pair of blocks is a task of its own; no pair of texts becomes a
 
 Edge cases: null counts as empty text; a text of one to four words has one gram, all its
 words; texts without words are only similar to each other, as copies; repeated rows are
-copies; rows without an id keep their row, with the class of their text.
+copies; different texts under one id are compared like any others, and each keeps its own row;
+rows without an id keep their row, with the class of their text; an empty table gives no rows;
+other columns are not read, whatever their names.
 """
 
 from __future__ import annotations
@@ -181,49 +183,66 @@ def sets_alike(a: list, b: list) -> np.ndarray:
     return both >= THRESHOLD * joint - 1e-6 * joint
 
 
-def similar_documents(docs: DataFrame) -> DataFrame:
-    """``docs(doc_id, text)`` to ``(doc_id, class_id, same_text_as, n_links)``, one row each.
+def text_classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All rows of ``docs(doc_id, text)`` as ``(doc_id, digest)``, and one row per different text that has an id.
 
-    ``n_links`` counts the different texts similar to the document's own, ``same_text_as`` is the
-    smallest id with an equal text, and ``class_id`` the smallest id among all texts
-    connected by links.
+    A text has its ``digest``, its smallest id ``first_id``, the number of different texts similar to it as ``n_links``, and
+    the class of texts connected by links: ``class_id`` and ``class_digest`` are the id and digest of the class's first text by id.
     """
     text = F.coalesce("text", F.lit(""))
-    read = stage(docs.select("doc_id", F.md5(text.cast("binary")).alias("digest"), sketches(text).alias("sketch")))
-    texts = read.where("doc_id IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("rep"), F.first("sketch").alias("sketch"))
-    texts = stage(texts)
+    read = stage(docs.select("doc_id", F.md5(text.cast("binary")).alias("digest"), sketches(text).alias("sketch"),
+                             F.monotonically_increasing_id().alias("row")))
+    # Texts are told apart by the number of one of their rows, as an id may have several texts.
+    texts = stage(read.where("doc_id IS NOT NULL").groupBy("digest").agg(
+        F.min("row").alias("rep"), F.min("doc_id").alias("first_id"), F.first("sketch").alias("sketch")))
     sketched = texts.where("sketch IS NOT NULL").select("rep", "sketch")
 
     near = buckets(sketched).join(sketched, "rep")
     candidates = compare_within(near, "bucket", "sketch", sketches_alike, SKETCH_BLOCK).select("rep", "root").distinct()
-    groups = components(candidates, "rep", "root")
-    groups = stage(groups.join(groups.groupBy("component").agg(F.count("*").alias("size")), "component"))
+    groups = components(candidates, "rep", "root").withColumnRenamed("node", "rep")
+    groups = stage(groups.join(groups.groupBy("component").agg(F.count("*").alias("size")), "component")
+                   .join(texts.select("rep", "first_id", "digest"), "rep"))
 
     @F.pandas_udf("binary")
     def grams(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for part in batches:
             yield pd.Series([g.tobytes() for g in gram_sets(part.tolist())], dtype=object)
 
-    members = docs.select(F.col("doc_id").alias("node"), "text").join(groups, "node").select(
-        "component", "size", F.col("node").alias("rep"), grams("text").alias("grams")).dropDuplicates(["rep"])
+    written = docs.select(F.col("doc_id").alias("first_id"), "text", F.md5(text.cast("binary")).alias("digest"))
+    members = written.join(groups, ["first_id", "digest"]).select("component", "size", "rep", grams("text").alias("grams")).dropDuplicates(["rep"])
     links = stage(compare_within(members, "component", "grams", sets_alike, SET_BLOCK))
     counts = links.groupBy("rep").agg(F.sum("links").alias("n_links"))
     classes = components(links, "rep", "root").withColumnRenamed("node", "rep")
-    known = texts.select("digest", "rep").join(counts, "rep", "left").join(classes, "rep", "left")
-    return (read.select("doc_id", "digest").join(known, "digest", "left")
-            .select("doc_id", F.coalesce("component", "rep").alias("class_id"), F.col("rep").alias("same_text_as"),
-                    F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")))
+    linked = (texts.select("digest", "rep", "first_id").join(counts, "rep", "left").join(classes, "rep", "left")
+              .withColumn("component", F.coalesce("component", "rep")))
+    first = linked.groupBy("component").agg(F.min(F.struct("first_id", "digest")).alias("first"))
+    return read.select("doc_id", "digest"), linked.join(first, "component").select(
+        "digest", "first_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+        F.col("first.first_id").alias("class_id"), F.col("first.digest").alias("class_digest"))
+
+
+def similar_documents(docs: DataFrame) -> DataFrame:
+    """``docs(doc_id, text)`` to ``(doc_id, class_id, same_text_as, n_links)``, one row each.
+
+    ``n_links`` counts the different texts similar to the document's own, ``same_text_as`` is the
+    smallest id with an equal text, and ``class_id`` the smallest id among all texts
+    connected by links.
+    """
+    rows, texts = text_classes(docs)
+    return rows.join(texts, "digest", "left").select(
+        "doc_id", "class_id", F.col("first_id").alias("same_text_as"), F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"))
 
 
 def one_per_class(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs(doc_id, text, ...)`` without near-duplicates: the smallest id of each class stays.
+    """The rows of ``docs(doc_id, text, ...)`` without near-duplicates: the first text by id of each class stays, once.
 
     Rows without an id are kept, as nothing tells them apart.
     """
-    found = similar_documents(docs.select("doc_id", "text")).where("doc_id = class_id").select("doc_id").distinct()
-    once = docs.join(found, "doc_id", "left_semi").withColumn("_near_text", F.xxhash64("text"))
-    once = once.dropDuplicates(["doc_id", "_near_text"]).select(*docs.columns)
-    return once.unionByName(docs.where("doc_id IS NULL"))
+    firsts = text_classes(docs.select("doc_id", "text"))[1].where("digest = class_digest")
+    firsts = firsts.select(F.col("first_id").alias("_first_id"), F.col("digest").alias("_digest"))
+    named = docs.withColumn("_text", F.md5(F.coalesce("text", F.lit("")).cast("binary")))
+    once = named.join(firsts, (F.col("doc_id") == F.col("_first_id")) & (F.col("_text") == F.col("_digest")), "left_semi")
+    return once.dropDuplicates(["doc_id", "_text"]).select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 
 def document_links(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -59,6 +59,20 @@ def test_one_per_class_keeps_columns_and_rows_without_id(spark, corpus):
     assert near_duplicates.one_per_class(docs.limit(0)).count() == 0
 
 
+def test_one_id_with_several_texts(spark):
+    """Every text under a shared id keeps its own links, and only near copies go."""
+    from tests.llm.conftest import words
+
+    a, b, c = (words(i, 100) for i in (1, 2, 3))
+    rows = [(1, a), (1, b), (1, [*b[:-1], "edit"]), (2, [*b[:-2], "edit", "more"]), (3, [*a, "end"]), (4, c), (4, c)]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in rows], SCHEMA).repartition(3)
+    found = Counter(tuple(r) for r in near_duplicates.similar_documents(docs).collect())
+    assert found == Counter([(1, 1, 1, 1), (1, 1, 1, 2), (1, 1, 1, 2), (2, 1, 2, 2), (3, 1, 3, 1), (4, 4, 4, 0), (4, 4, 4, 0)])
+    kept = [(r["doc_id"], r["text"]) for r in near_duplicates.one_per_class(docs).collect()]
+    assert Counter(i for i, _ in kept) == Counter([1, 1, 4])
+    assert sorted(t == " ".join(a) for i, t in kept if i == 1) == [False, True]
+
+
 def test_repeated_passages_match_brute_force(spark, corpus, monkeypatch):
     monkeypatch.setattr(fingerprints, "BLOCK_ROWS", 7)
     monkeypatch.setattr(fingerprints, "RANGES", 4)
