@@ -6,6 +6,7 @@ import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from rollcall import schemas
 from rollcall.plans.attendance import typed_class_attendance, typed_half_day
@@ -13,10 +14,13 @@ from rollcall.plans.students import typed_roster
 from rollcall.plans.swipes import typed_swipes
 from rollcall.sinks.dated import create_reload_table, loaded_rows
 from rollcall.sinks.tables import create_table
-from rollcall.sources.csv_exports import CELLS, OPTIONS, by_heading, file_cells
+from rollcall.sources.csv_exports import by_heading, file_cells
+from rollcall.sources.csv_records import LINES
 from rollcall.streaming.drop_folder import BATCH_ID, append_batches, batch_keyed_table_schema, consume_drop_folder, reload_batches
 from rollcall.streaming.pipelines import EXPORT_KEY, EXPORT_KEY_SCHEMA
 
+TEXT = StructType([StructField("value", StringType())])
+
 
 def ingest_csv_folders(spark: SparkSession, folders: dict[str, str], database: str, checkpoints: str, archive_root: str | None = None,
                        week: str = "W01", senior_year: int = 2026, files_per_batch: int | None = None) -> DataFrame:
@@ -40,10 +44,10 @@ def ingest_csv_folders(spark: SparkSession, folders: dict[str, str], database: s
             create_table(spark, table, batch_keyed_table_schema(schema, EXPORT_KEY_SCHEMA), partition_by=BATCH_ID)
             apply = append_batches(table, typed, key=EXPORT_KEY, archive_root=archive_root, archive_name=target)
 
-        def apply_cells(cells: DataFrame, batch_id: int, apply=apply, export=export) -> None:
-            apply(by_heading(cells, export), batch_id)
+        def apply_lines(lines: DataFrame, batch_id: int, apply=apply, export=export) -> None:
+            apply(by_heading(file_cells(lines), export), batch_id)
 
-        consume_drop_folder(spark, folder, CELLS, apply_cells, f"{checkpoints}/{target}", "csv", files_per_batch, OPTIONS, file_cells)
+        consume_drop_folder(spark, folder, TEXT, apply_lines, f"{checkpoints}/{target}", "text", files_per_batch, LINES, lambda lines: lines.select("value", "_metadata"))
         if export in reloads:
             files = loaded_rows(spark, table).withColumn("export_file", F.expr("substr(export_file, instr(export_file, '|') + 1)"))
         else:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import csv
+import random
 
 import pytest
 
 from rollcall.plans.csv_loads import load_csv_exports
 from rollcall.sources.csv_exports import read_exports
+from rollcall.sources.csv_records import LINES, csv_records
 
 
 def write(folder, name, text):
@@ -36,6 +38,37 @@ def test_a_file_without_a_needed_heading_is_refused(spark, tmp_path):
         read_exports(spark, folder, "student_exports").collect()
 
 
+def test_one_file_is_read_in_many_splits(spark, tmp_path):
+    """Made-up files with line breaks, commas and quotes in cells, cut at any place, against Python's own reader."""
+    r = random.Random(8)
+    for name, end in (("a.csv", "\n"), ("b.csv", "\r\n")):
+        rows = [["".join(r.choice('ab ,"\n') for _ in range(r.choice([0, 3, 30]))) for _ in range(4)] for _ in range(400)]
+        rows[200][1] = "long\n" * 500
+        with open(tmp_path / name, "w", newline="", encoding="utf-8") as f:
+            csv.writer(f, lineterminator=end).writerows(rows[:100])
+            f.write(f'5" pipe,x"y,,{end}{end}')
+            csv.writer(f, lineterminator=end).writerows(rows[100:])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        lines = spark.read.options(**LINES).text(str(tmp_path))
+        assert lines.rdd.getNumPartitions() > 20
+        found = {(x["file"].rsplit("/", 1)[1], x["record_no"]): x["cells"] for x in csv_records(lines).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    expected = {}
+    for name in ("a.csv", "b.csv"):
+        with open(tmp_path / name, newline="", encoding="utf-8") as f:
+            expected |= {(name, k): cells for k, cells in enumerate((row for row in csv.reader(f) if row), 1)}
+    assert found == expected
+
+
+def test_headings_may_stand_far_to_the_right(spark, tmp_path):
+    text = "," * 150 + "Name,Student ID,YOG,Homeroom\n" + "," * 150 + "Doe,10000001,2026,H1\n"
+    rows = read_exports(spark, write(tmp_path / "wide", "r_20240901.csv", text), "student_exports").collect()
+    assert [tuple(r)[1:] for r in rows] == [(1, "Doe", 10000001, 2026, "H1")]
+
+
 def test_dropped_csv_files_report_what_became_of_them(spark, tmp_path):
     """Made-up attendance and roster files; the newest attendance file arrives first, and a restart finds one more."""
     from rollcall.sinks.runs import LoadRun
