@@ -36,7 +36,7 @@ def drop_empty_rows(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     cols = cols or df.columns
     any_value = F.lit(False)
     for c in cols:
-        any_value = any_value | ~is_blank(F.col(c).cast("string"))
+        any_value = any_value | ~is_blank(F.col(f"`{c}`").cast("string"))
     return df.where(any_value)
 
 

@@ -2,47 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.operators.project import drop_empty_rows
+from rollcall.sinks.tables import stage
+from rollcall.sources.csv_records import LINES, csv_records
 from rollcall.sources.grid import read_grid_files
 
 # Texts read as missing values in flat exports, besides the empty cell.
 DEFAULT_NULL_TOKENS = ["", "NA", "N/A", "NULL", "null", "NaN", "nan"]
 
 
-def read_report(spark: SparkSession, path: str, null_tokens: list[str] | None = None,
-                multiline: bool = True) -> DataFrame:
+def read_report(spark: SparkSession, path: str, null_tokens: list[str] | None = None) -> DataFrame:
     """Read flat CSV exports with a header row; every cell stays text.
 
-    Quoted cells may hold commas and doubled quotes, and with ``multiline`` also
-    line breaks (each file is then parsed by one task; without it files are
-    split and read in parallel). Files must agree on their header: a file whose
+    Quoted cells may hold commas, doubled quotes and line breaks, and large files are read
+    by many tasks. Files must agree on their header: a file whose
     columns are reordered fails instead of being read by position. Cells equal
     to a null token become null, and rows with nothing in any column are
     dropped. ``export_file`` and ``row_no`` (the 1-based data row within its
-    file) are added.
+    file) are added. Columns without a name, or with one that is taken, are named by their position.
     """
     tokens = DEFAULT_NULL_TOKENS if null_tokens is None else null_tokens
-    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", multiline)
-           .option("enforceSchema", False).option("inferSchema", False).option("nullValue", "\u0000")
-           .csv(path))
-    data_cols = raw.columns
-    cleaned = raw.select(*[F.when(~F.col(f"`{c}`").isin(tokens), F.col(f"`{c}`")).alias(c) for c in data_cols],
-                         F.col("_metadata.file_path").alias("export_file"),
-                         F.col("_metadata.file_block_start").alias("_block"),
-                         F.monotonically_increasing_id().alias("_pos"))
-    # Rows of one file block are read in order by one task and get consecutive
-    # ids; a row's number is the rows of the file's earlier blocks plus its
-    # distance from the block's first id.
-    blocks = cleaned.groupBy("export_file", "_block").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("export_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select("export_file", "_block", "_first",
-                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    numbered = cleaned.join(offsets, ["export_file", "_block"]).withColumn(
-        "row_no", F.col("_before") + F.col("_pos") - F.col("_first") + 1)
-    return drop_empty_rows(numbered, data_cols).select("export_file", "row_no", *[F.col(f"`{c}`") for c in data_cols])
+    records = stage(csv_records(spark.read.options(**LINES).text(path)))
+    # One row per different header, of which there may be one.
+    heads = records.where("record_no = 1").groupBy("cells").agg(F.min("file").alias("file")).orderBy("file").take(2)
+    if len(heads) > 1:
+        raise ValueError(f"{heads[1]['file']} has other columns than {heads[0]['file']}")
+    names: list[str] = []
+    for i, name in enumerate(heads[0]["cells"] if heads else []):
+        names.append(name if name and name not in names else f"{name}_c{i}")
+    cells = [F.get("cells", F.lit(i)) for i in range(len(names))]
+    rows = records.where("record_no > 1").select(
+        F.col("file").alias("export_file"), (F.col("record_no") - 1).alias("row_no"),
+        *[F.when(~cell.isin(tokens), cell).alias(name) for cell, name in zip(cells, names)])
+    return drop_empty_rows(rows, names)
 
 
 def collect_exports(spark: SparkSession, root: str) -> DataFrame:

@@ -40,8 +40,8 @@ def test_read_report_rejects_reordered_headers(spark):
     folder = tempfile.mkdtemp(prefix="run-")
     write(folder, "a.csv", "Name,Student ID\nDoe,1\n")
     write(folder, "b.csv", "Student ID,Name\n2,Roe\n")
-    with pytest.raises(Exception):
-        read_report(spark, folder).collect()
+    with pytest.raises(ValueError, match="b.csv has other columns than .*a.csv"):
+        read_report(spark, folder)
 
 
 def test_collect_exports_keeps_same_named_files_apart(spark):
@@ -132,11 +132,11 @@ def test_coerce_numeric(spark):
 def test_read_report_split_parallel_keeps_row_numbers(spark):
     folder = tempfile.mkdtemp(prefix="run-")
     # made-up flat export long enough to be split into many blocks
-    write(folder, "20240105_marks.csv", "id,code\n" + "".join(f"{10000000 + i},A\n" for i in range(1, 300)))
+    write(folder, "20240105_marks.csv", "id,code\n" + "".join(f'{10000000 + i},"A\nB"\n' for i in range(1, 300)))
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
     try:
-        rows = {r["row_no"]: r["id"] for r in read_report(spark, folder, multiline=False).collect()}
+        rows = {r["row_no"]: r["id"] for r in read_report(spark, folder).collect()}
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert rows == {i: str(10000000 + i) for i in range(1, 300)}
