@@ -44,7 +44,7 @@ BLOCKS = frozenset(
     "h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 #: Elements that never hold article text.
 LEFT_OUT = frozenset(
-    "aside audio button canvas dialog datalist embed footer form head iframe input menu nav noscript object option script select "
+    "aside audio button canvas dialog datalist embed footer form head iframe input label menu nav noscript object option script select "
     "style svg template textarea title video".split())
 #: Elements that an opening tag of the same group ends, and where that search stops.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -84,6 +84,7 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.open = Node("", False, None)
         self.articles: list[Node] = []
+        self.forms: list[Node] = []
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in BLOCKS:
@@ -96,6 +97,8 @@ class TreeBuilder(HTMLParser):
         self.open.children.append(node)
         if tag in ("article", "main"):
             self.articles.append(node)
+        elif tag == "form":
+            self.forms.append(node)
         if tag not in VOID:
             self.open = node
 
@@ -141,7 +144,8 @@ def parse(html: str | None) -> Node:
     """The tree of a page. Names do not count on elements around its ``main`` element and its article.
 
     Comments and teasers may be ``article`` elements too. So if all lie in named elements, the longest is
-    the article, unless it is the smaller part of ``main``.
+    the article, unless it is the smaller part of ``main``. Some sites put whole pages into a form: one that
+    holds an article or most of the page's text counts as a plain element.
     """
     builder = TreeBuilder()
     builder.feed(html or "")
@@ -153,6 +157,11 @@ def parse(html: str | None) -> Node:
             if found is mains or 2 * length(longest) > max(map(length, mains), default=0):
                 for node in outer(longest):
                     node.named = False
+    around = {node for article in builder.articles for node in outer(article)}
+    half = length(builder.root) / 2 if builder.forms else 0
+    for form in builder.forms:
+        if form in around or length(form) > half:
+            form.tag, form.named = "div", False
     return builder.root
 
 

@@ -189,3 +189,14 @@ def test_many_spans_take_little_time():
     started = time.monotonic()
     assert secret_scan.scan(("0123456789abcdef" * 2 + " ") * 100_000)["n_hex"] == 100_000
     assert time.monotonic() - started < 20
+
+
+def test_pages_inside_one_form_keep_their_text():
+    """Made-up pages of a site that puts everything into a form, beside a small form for a newsletter."""
+    story = "<p>The first paragraph of a long story.</p><p>And its second one.</p>"
+    small = "<form><label>Your name</label><p>Write to us</p><input></form>"
+    for inner in (f"<nav>Home</nav><article>{story}{small}</article>", f"<nav>Home</nav><div>{story}</div>{small}"):
+        for page in (f"<body><form id='aspnetForm'><label>Find</label>{inner}</form></body>", f"<body>{inner}</body>"):
+            _, blocks = main_text.outline(main_text.parse(page))
+            texts = [" ".join("".join(b.parts).split()) for b in blocks]
+            assert [t for t in texts if t] == ["The first paragraph of a long story.", "And its second one."]
