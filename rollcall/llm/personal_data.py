@@ -8,7 +8,7 @@ The trees learn from the checks, which they can't see. Of all numbers that look
 card number and stand in such places, either a tenth passes the checksum, as random numbers do, or
 nearly all do. In the latter case one that fails is a card number too, with a typing error. So a span is
 taken if at least ``PRECISION`` of the spans with its score or a higher one pass the check of their kind, measured on
-examples that the trees haven't seen. At most ``SAMPLE`` examples per kind are used for training and measuring.
+examples that the trees haven't seen. All examples count, in the trees or in the measuring.
 
 Spans are ``kind:start:end`` in code points, end exclusive. Edge cases: a null or empty text has no
 spans; repeated rows are judged alike; a kind with too few examples adds no spans; time and
@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.sinks.tables import stage
@@ -53,13 +53,16 @@ CUES = (("mail", "contact"), ("ip", "host", "server"), ("card", "visa", "credit"
 NEAR = 40
 LONGEST = 254
 
-SAMPLE = 4000
 PRECISION = 0.95
 #: Unseen examples that a score must be measured on.
 SUPPORT = 30
 TREES, DEPTH, RATE = 40, 3, 0.3
 #: Pull of each leaf towards no opinion, so that a few odd examples decide little.
 CALM = 10
+#: Sums over examples are kept as whole numbers of this fraction.
+WHOLE = 1 << 20
+#: So many different examples are added up without Spark's tasks.
+FEW = 20_000
 
 
 def luhn(digits: str) -> bool:
@@ -171,78 +174,123 @@ class BoostedTrees:
         margin = self.bias + self.leaves[np.arange(len(self.leaves)), leaf].sum(axis=1)
         return 1 / (1 + np.exp(-margin))
 
-    @classmethod
-    def fit(cls, x: np.ndarray, y: np.ndarray, trees: int = TREES, depth: int = DEPTH) -> BoostedTrees:
-        cuts = [(f, c) for f in range(x.shape[1]) for c in np.unique(np.quantile(x[:, f], np.linspace(0, 1, 17), method="lower"))[:-1]]
-        # A question that hardly any example answers otherwise teaches nothing.
-        cuts = [(f, c) for f, c in cuts if SUPPORT <= (x[:, f] > c).sum() <= len(y) - SUPPORT] or [(0, 0.0)]
-        answers = np.stack([x[:, f] > c for f, c in cuts])
-        numbers = answers.astype(np.float32)
-        rate = np.clip(y.mean(), 0.01, 0.99)
-        bias = float(np.log(rate / (1 - rate)))
-        margin = np.full(len(y), bias)
-        asked, leaves = np.zeros((trees, depth), int), np.zeros((trees, 1 << depth))
-        for t in range(trees):
-            p = 1 / (1 + np.exp(-margin))
-            pull, weight, leaf = y - p, p * (1 - p), np.zeros(len(y), int)
-            for level in range(depth):
-                groups = np.eye(1 << level, dtype=np.float32)[leaf]
-                gain = np.zeros(len(cuts))
-                g, w = groups * pull[:, None], groups * weight[:, None]
-                yes, yes_weight = numbers @ g, numbers @ w
-                for side, side_weight in ((yes, yes_weight), (g.sum(axis=0) - yes, w.sum(axis=0) - yes_weight)):
-                    gain += (side**2 / (np.maximum(side_weight, 0) + CALM)).sum(axis=1)
-                asked[t, level] = gain.argmax()
-                leaf += answers[asked[t, level]].astype(int) << level
-            sums = np.bincount(leaf, pull, 1 << depth) / (np.bincount(leaf, weight, 1 << depth) + CALM)
-            leaves[t] = RATE * sums
-            margin += leaves[t][leaf]
-        table = np.array(cuts)
-        return cls(bias, table[asked, 0].astype(int), table[asked, 1], leaves)
-
-
-def least_score(scores: np.ndarray, passes: np.ndarray) -> float:
-    """The lowest score from which on enough spans pass their check; above 1 if there is none.
 
-    The limit lies halfway to the next lower score, so that small differences decide nothing. If no score
-    is lower, the trees' own estimate may be as low as ``PRECISION``.
-    """
-    order = np.argsort(-scores, kind="stable")
-    n = np.arange(1, len(order) + 1)
-    last = np.append(np.diff(scores[order]) != 0, True)  # equal scores are taken together
-    good = last & (n >= SUPPORT) & (np.cumsum(passes[order]) >= PRECISION * n)
-    if not good.any():
-        return 2.0
-    least = float(scores[order][good].min())
-    lower = scores[scores < least]
-    return (least + float(lower.max())) / 2 if len(lower) else min(least, PRECISION)
+#: The features of an example, as columns.
+FEATURES = [f"look_{i}" for i in range(len(looks("1.2.3.4", 0, 1, 7, 0)))]
+
+
+def questions(values: pd.DataFrame) -> np.ndarray:
+    """``(feature, limit)`` pairs for one kind, from ``values(feature, value, n)``: how often each value occurs."""
+    cuts = []
+    for feature, part in values.sort_values("value").groupby("feature"):
+        value, upto = part["value"].to_numpy(), part["n"].to_numpy().cumsum()
+        at = np.unique(np.searchsorted(upto, np.floor(np.linspace(0, 1, 17) * (upto[-1] - 1)), side="right"))[:-1]
+        # A question that hardly any example answers otherwise teaches nothing.
+        cuts += [(feature, value[i]) for i in at if SUPPORT <= upto[i] <= upto[-1] - SUPPORT]
+    return np.array(cuts or [(0, 0.0)], float)
 
 
-MODEL = "kind int, least double, bias double, features array<int>, limits array<double>, leaves array<double>"
+def answer_sums(examples: DataFrame | pd.DataFrame, growing: dict[int, tuple[BoostedTrees, np.ndarray, np.ndarray]]) -> dict[int, np.ndarray]:
+    """Per kind, what all examples in each leaf of a growing tree still pull, and their weight: in all, then for those that answer each question with yes.
 
+    ``growing`` has the trees so far, the questions, and those that the growing tree asks already. Sums are whole
+    numbers, so they don't depend on how examples are dealt to tasks.
+    """
+    def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = {}
+        for pdf in batches:
+            for kind, rows in pdf.groupby("kind"):
+                trees, cuts, asked = growing[kind]
+                x, n = rows[FEATURES].to_numpy(float), rows["n"].to_numpy(float)
+                p = trees.score(x)
+                leaf = ((x[:, asked[:, 0].astype(int)] > asked[:, 1]) << np.arange(len(asked))).sum(axis=1)
+                inside = np.eye(1 << len(asked))[leaf]
+                answers = np.vstack([np.ones(len(x)), (x[:, cuts[:, 0].astype(int)] > cuts[:, 1]).T])
+                found = [answers @ (inside * np.rint(WHOLE * v)[:, None]) for v in (rows["passed"].to_numpy(float) - n * p, n * p * (1 - p))]
+                sums[kind] = sums.get(kind, 0) + np.stack(found, axis=-1).astype(np.int64)
+        for kind, found in sums.items():
+            pull, weight = found.reshape(-1, 2).T
+            yield pd.DataFrame({"kind": kind, "at": np.arange(len(pull)), "pull": pull, "weight": weight})
+
+    if isinstance(examples, pd.DataFrame):
+        added = pd.concat(parts(iter([examples])))
+    else:
+        added = (examples.mapInPandas(parts, "kind int, at int, pull long, weight long").repartition(1)
+                 .groupBy("kind", "at").agg(F.sum("pull").alias("pull"), F.sum("weight").alias("weight")).toPandas())
+    return {kind: part.sort_values("at")[["pull", "weight"]].to_numpy(float).reshape(len(growing[kind][1]) + 1, -1, 2) / WHOLE
+            for kind, part in added.groupby("kind")}
+
+
+def fit(examples: DataFrame, trees: int = TREES, depth: int = DEPTH) -> dict[int, BoostedTrees]:
+    """Trees for every kind from all ``examples(kind, n, passed, *FEATURES)``.
+
+    Each question of a tree is chosen by sums over all examples. Spark adds them up, unless there are so few different
+    examples that starting its tasks would take longer than adding.
+    """
+    value = F.posexplode(F.array(*FEATURES)).alias("feature", "value")
+    values = examples.select("kind", "n", value).groupBy("kind", "feature", "value").agg(F.sum("n").alias("n")).toPandas()
+    cuts = {kind: questions(part) for kind, part in values.groupby("kind")}
+    models = {}
+    for kind, n, passed in examples.groupBy("kind").agg(F.sum("n"), F.sum("passed")).collect():
+        rate = min(max(passed / n, 0.01), 0.99)
+        models[kind] = BoostedTrees(float(np.log(rate / (1 - rate))), np.zeros((0, depth), int), np.zeros((0, depth)), np.zeros((0, 1 << depth)))
+    few = examples.limit(FEW + 1).toPandas()
+    given = few if len(few) <= FEW else examples
+    for _ in range(trees if models else 0):
+        asked = {kind: np.zeros((0, 2)) for kind in models}
+        for _ in range(depth):
+            leaves = {}
+            for kind, sums in answer_sums(given, {k: (models[k], cuts[k], asked[k]) for k in models}).items():
+                every, yes = sums[0], sums[1:]
+                gain = sum((side[..., 0] ** 2 / (side[..., 1] + CALM)).sum(axis=1) for side in (yes, every - yes))
+                best = gain.argmax()
+                asked[kind] = np.vstack([asked[kind], cuts[kind][best]])
+                leaves[kind] = np.concatenate([every - yes[best], yes[best]])
+        for kind, m in models.items():
+            pull, weight = leaves[kind].T
+            models[kind] = BoostedTrees(m.bias, np.vstack([m.features, asked[kind][:, 0].astype(int)]), np.vstack([m.limits, asked[kind][:, 1]]),
+                                        np.vstack([m.leaves, RATE * pull / (weight + CALM)]))
+    return models
+
+
+def least_score(scores: np.ndarray, n: np.ndarray, passed: np.ndarray) -> float:
+    """The lowest score from which on enough spans pass their check; above 1 if there is none.
 
-def learn(examples: pd.DataFrame) -> pd.DataFrame:
-    """Trees for one kind from three quarters of its examples, and their least score from the rest."""
-    examples = examples.sort_values("place")
-    x, y = np.stack(examples["looks"]).astype(float), examples["passes"].to_numpy(float)
-    unseen = np.arange(len(y)) % 4 == 0
-    if (~unseen).sum() == 0 or unseen.sum() < SUPPORT:
-        return pd.DataFrame([], columns=["kind", "least", "bias", "features", "limits", "leaves"])
-    trees = BoostedTrees.fit(x[~unseen], y[~unseen])
-    least = least_score(trees.score(x[unseen]), y[unseen])
-    return pd.DataFrame([(examples["kind"].iloc[0], least, trees.bias, trees.features.ravel(), trees.limits.ravel(), trees.leaves.ravel())],
-                        columns=["kind", "least", "bias", "features", "limits", "leaves"])
+    ``n`` spans have each of the different ``scores``, and ``passed`` of them pass. The limit lies halfway to the next lower
+    score, so that small differences decide nothing. A span that more likely fails than passes is never taken along by better ones. If no score is lower, the trees' own estimate may be as low as ``PRECISION``.
+    """
+    order = np.argsort(-scores)
+    upto = np.cumsum(n[order])
+    good = np.flatnonzero((upto >= SUPPORT) & (np.cumsum(passed[order]) >= PRECISION * upto) & (scores[order] >= 0.5))
+    if not len(good):
+        return 2.0
+    least, lower = float(scores[order][good[-1]]), scores[order][good[-1] + 1 :]
+    return (least + float(lower[0])) / 2 if len(lower) else min(least, PRECISION)
 
 
 def train(scanned: DataFrame) -> dict[int, tuple[float, BoostedTrees]]:
-    """Per kind, the least score and the trees, learnt from ``scanned(base_sha256, offered)`` in one task per kind."""
-    examples = scanned.select("base_sha256", F.explode("offered").alias("o")).select(
-        "o.kind", "o.passes", "o.looks", F.xxhash64("base_sha256", "o").alias("place"))
-    first = Window.partitionBy("kind").orderBy("place")
-    sample = examples.withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") <= SAMPLE).drop("_rank")
-    models = sample.groupBy("kind").applyInPandas(lambda pdf: learn(pdf), MODEL).collect()
-    return {m["kind"]: (m["least"], BoostedTrees(m["bias"], np.array(m["features"]).reshape(-1, DEPTH), np.array(m["limits"]).reshape(-1, DEPTH),
-                                                 np.array(m["leaves"]).reshape(-1, 1 << DEPTH))) for m in models}
+    """Per kind, the least score and the trees, learnt from all of ``scanned(text_hash, offered)``.
+
+    Three quarters of the examples grow the trees, the others measure them; equal texts are on one side. Equal examples are kept as one row with their number.
+    """
+    examples = scanned.select("text_hash", F.explode("offered").alias("o")).select(
+        "o.kind", "o.passes", (F.pmod(F.xxhash64("text_hash", "o.start"), F.lit(4)) == 0).alias("unseen"),
+        *[F.col("o.looks")[i].alias(name) for i, name in enumerate(FEATURES)])
+    examples = stage(examples.groupBy("kind", "unseen", *FEATURES).agg(F.count("*").alias("n"), F.sum(F.col("passes").cast("long")).alias("passed")))
+    sides = examples.groupBy("kind").agg(F.sum(F.when(F.col("unseen"), F.col("n"))).alias("unseen"), F.sum(F.when(~F.col("unseen"), F.col("n"))).alias("seen"))
+    kinds = [r["kind"] for r in sides.where(f"seen > 0 AND unseen >= {SUPPORT}").collect()]
+    known = examples.where(F.col("kind").isin(kinds))
+    models = fit(known.where("NOT unseen"))
+
+    def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for kind, rows in pdf.groupby("kind"):
+                yield rows[["kind", "n", "passed"]].assign(score=np.round(models[kind].score(rows[FEATURES].to_numpy(float)), 4))
+
+    # Scores are told apart by four decimals, which bounds the number of rows.
+    measured = (known.where("unseen").mapInPandas(scored, "kind int, n long, passed long, score double")
+                .groupBy("kind", "score").agg(F.sum("n").alias("n"), F.sum("passed").alias("passed")).toPandas()) if kinds else pd.DataFrame({"kind": []})
+    return {kind: (least_score(*(part[c].to_numpy() for c in ("score", "n", "passed"))), models[kind]) for kind, part in measured.groupby("kind")}
 
 
 def chosen(usual: list, offered: list, scores: np.ndarray) -> list[tuple[int, int, int]]:
@@ -261,8 +309,8 @@ def chosen(usual: list, offered: list, scores: np.ndarray) -> list[tuple[int, in
 
 def find_personal_data(docs: DataFrame, columns: list[Column | str]) -> DataFrame:
     """``columns`` of ``docs(text, ...)`` with the scan of each text and all ``_found`` spans in order."""
-    scanned = stage(docs.select(*columns, scan_column(F.col("text")).alias("_scan")))
-    models = train(scanned.select("_scan.base_sha256", "_scan.offered"))
+    scanned = stage(docs.select(*columns, scan_column(F.col("text")).alias("_scan"), F.xxhash64("text").alias("_text_hash")))
+    models = train(scanned.select(F.col("_text_hash").alias("text_hash"), "_scan.offered"))
 
     @F.pandas_udf(f"array<struct<{SPAN}>>")
     def added(usual: pd.Series, offered: pd.Series) -> pd.Series:
@@ -278,7 +326,7 @@ def find_personal_data(docs: DataFrame, columns: list[Column | str]) -> DataFram
         return pd.Series([chosen(u, o, scores[e - len(o) : e]) if len(o) else [] for u, o, e in zip(usual, offered, ends)], dtype=object)
 
     more = F.when(F.size("_scan.offered") > 0, added("_scan.usual", "_scan.offered")).otherwise(F.array().cast(f"array<struct<{SPAN}>>"))
-    return scanned.withColumn("_found", F.array_sort(F.concat("_scan.usual", more)))
+    return scanned.drop("_text_hash").withColumn("_found", F.array_sort(F.concat("_scan.usual", more)))
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

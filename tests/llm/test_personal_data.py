@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 import time
@@ -69,6 +70,29 @@ def test_unusual_forms_are_learnt_from_usual_ones(spark):
         assert set(usual) <= {(s["start"], s["kind"], s["end"]) for s in row["_found"]}
 
 
+def made_up_examples(spark, n: int):
+    """Examples of one kind that pass their check if their first feature is above 5, and seldom otherwise."""
+    rows = [(2, 3, 3 if i % 10 > 5 or i % 97 == 0 else 0, *[float(i // 10**k % 10) for k in range(len(personal_data.FEATURES))]) for i in range(n)]
+    return spark.createDataFrame(rows, "kind int, n long, passed long, " + ", ".join(f"{f} float" for f in personal_data.FEATURES))
+
+
+def test_every_example_counts(spark):
+    """The trees' first estimate is the share of passes among all examples, of which there are more than 4,000."""
+    examples = made_up_examples(spark, 5000)
+    passed = sum(r["passed"] for r in examples.select("passed").collect()) / 15000
+    model = personal_data.fit(examples, trees=1)[2]
+    assert 1 / (1 + math.exp(-model.bias)) == pytest.approx(passed)
+    assert (model.features[0][0], model.limits[0][0]) == (0, 5.0)
+
+
+def test_spark_adds_up_the_same_sums(spark, monkeypatch):
+    examples = made_up_examples(spark, 600).repartition(3)
+    alone = personal_data.fit(examples, trees=2)[2]
+    monkeypatch.setattr(personal_data, "FEW", 0)
+    spread = personal_data.fit(examples, trees=2)[2]
+    assert all((getattr(alone, a) == getattr(spread, a)).all() for a in ("features", "limits", "leaves"))
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert personal_data.find_personal_data(docs, ["doc_id"]).count() == 0
