@@ -92,3 +92,11 @@ def test_dropped_csv_files_report_what_became_of_them(spark, tmp_path):
     assert sorted((r["export_file"].rsplit("/", 1)[1], r["target"], r["rows_loaded"], r["rows_kept"]) for r in files) == [
         ("a_20240105.csv", "attendance", 4, 2), ("all_20240101.csv", "roster", 1, 1), ("b_20240112.csv", "attendance", 2, 2)]
     assert len(list((tmp_path / "archive").glob("*/file=*"))) == 3
+
+
+def test_lines_are_parsed_once(spark, tmp_path):
+    """Blocks, whole records and broken ones are found from lines that were examined before."""
+    (tmp_path / "a.csv").write_text('x,"y\nz"\n1,2\n')
+    records = csv_records(spark.read.options(**LINES).text(str(tmp_path)))
+    assert "ArrowEvalPython" not in records._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r["record_no"], r["cells"]) for r in records.collect()) == [(1, ["x", "y\nz"]), (2, ["1", "2"])]
