@@ -11,7 +11,7 @@ from rollcall import schemas
 from rollcall.functions.dates import entry_id, file_date_digits, parse_mdy, parse_mdy_or_iso, parse_swipe_time
 from rollcall.functions.numbers import digits_to_long, to_double
 from rollcall.functions.text import is_blank, parse_flag, semester_from_class_code, strip
-from rollcall.plans.attendance import class_attendance_rows, typed_half_day
+from rollcall.plans.attendance import typed_half_day
 from rollcall.plans.balances import typed_account_balances
 from rollcall.plans.behavior import typed_referrals
 from rollcall.plans.grades import typed_grades
@@ -30,7 +30,8 @@ def latest_attendance_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
     A mark is one student, day, class and period. Marks that later files no longer
     repeat stay. Rows combine before the shuffle, so a mark exported many times costs little.
     """
-    rows = class_attendance_rows(spark, tables_dir, cols=["student_id", "att_date", "class_code", "period", "code", "absent", "tardy"])
+    # Copies of a row change none of the aggregates, so they need not be dropped first.
+    rows = read_table(spark, tables_dir, "class_attendance")
     marks = rows.withColumns({"id": F.col("student_id"), "date": parse_mdy_or_iso(F.col("att_date"))}).where("id IS NOT NULL AND date IS NOT NULL")
     version = F.struct(F.coalesce(file_date_digits(F.col("export_file")), F.lit("")), "export_file", "row_no")
     given = F.struct("code", "absent", "tardy")

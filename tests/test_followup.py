@@ -99,3 +99,8 @@ def test_student_overview_has_one_row_per_roster_student(spark, data_root):
     absent = marks[(marks["absent"] == "Y") & marks["id"].isin(found["id"])]
     assert found["absences"].sum() == len(absent) > 0
     assert found["balance"].notna().any() and found["attPercentage"].between(0, 100).any()
+
+
+def test_latest_marks_are_shuffled_once(spark, data_root):
+    plan = followup.latest_attendance_marks(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
