@@ -27,7 +27,10 @@ def export_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
         part = read_table(spark, tables_dir, table).select(
             F.col(path_col).alias("path"), F.col(row_col).alias("row_no")).where(F.col("path").isNotNull())
         rows = part if rows is None else rows.unionByName(part)
-    counts = rows.distinct().groupBy("path").agg(F.count("row_no").alias("rows"))
+    # 64 neighbouring row numbers are the bits of one number, so a row delivered again adds nothing and tasks remember little.
+    bit = F.expr("shiftleft(1L, CAST(row_no & 63 AS INT))")
+    seen = rows.groupBy("path", F.shiftright("row_no", 6).alias("block")).agg(F.bit_or(bit).alias("bits"))
+    counts = seen.groupBy("path").agg(F.coalesce(F.sum(F.bit_count("bits")), F.lit(0)).cast("bigint").alias("rows"))
     p = F.col("path")
     return counts.select(
         "path", F.split_part(p, F.lit("/"), F.lit(1)).alias("folder"),
