@@ -66,8 +66,14 @@ def _copies(rate: Column, doc_id: Column, seed: Column | int) -> Column:
     return whole + (_draw(doc_id, seed) < rate - whole).cast("long")
 
 
-def copies_per_document(sized: DataFrame, weights: tuple = WEIGHTS, max_repeats: float = MAX_REPEATS) -> DataFrame:
-    """``sized(doc_id, source, size)`` with ``source_size``, ``target`` and ``copies`` added.
+def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """``rows(source, ...)`` with the columns of their source, of which ``sources`` has one row each."""
+    sources = sources.withColumnRenamed("source", "_mix_source")
+    return rows.join(sources, rows["source"].eqNullSafe(F.col("_mix_source"))).drop("_mix_source")
+
+
+def source_rates(sized: DataFrame, weights: tuple = WEIGHTS, max_repeats: float = MAX_REPEATS) -> DataFrame:
+    """Per source of ``sized(doc_id, source, size)``: ``source_size``, ``target``, repetition ``rate`` and hash ``seed``.
 
     A source with few or very long documents can miss its target by one unlucky draw.
     Each source therefore uses whichever of ``SEEDS`` hash seeds brings its total nearest.
@@ -76,29 +82,29 @@ def copies_per_document(sized: DataFrame, weights: tuple = WEIGHTS, max_repeats:
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     targets = stage(source_targets(sizes, weights, max_repeats).withColumn("rate", rate))
 
-    def with_source(other: DataFrame) -> DataFrame:
-        other = other.withColumnRenamed("source", "of_source")
-        return sized.join(other, F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source")
-
-    totals = with_source(targets).groupBy("source").agg(
+    totals = _with_source(sized, targets).groupBy("source").agg(
         F.first("target").alias("target"), F.first("rate").alias("rate"), F.first("source_size").alias("source_size"),
         *[F.sum(F.col("size") * _copies(F.col("rate"), F.col("doc_id"), k)).alias(f"taken_{k}") for k in range(SEEDS)])
     nearest = F.array_min(F.array(*[F.struct(F.abs(F.col(f"taken_{k}") - F.col("target")).alias("off"),
                                              F.lit(k).alias("seed")) for k in range(SEEDS)]))
-    seeded = stage(totals.select("source", "source_size", "target", "rate", nearest["seed"].alias("seed")))
-    return with_source(seeded).withColumn("copies", _copies(F.col("rate"), F.col("doc_id"), F.col("seed"))).drop("rate", "seed")
+    return stage(totals.select("source", "source_size", "target", "rate", nearest["seed"].alias("seed")))
+
+
+def copies_per_document(sized: DataFrame, weights: tuple = WEIGHTS, max_repeats: float = MAX_REPEATS) -> DataFrame:
+    """``sized(doc_id, source, size)`` with ``source_size``, ``target`` and ``copies`` added."""
+    return _with_source(sized, source_rates(sized, weights, max_repeats)).withColumn("copies", _copies(F.col("rate"), F.col("doc_id"), F.col("seed"))).drop("rate", "seed")
 
 
 def mix_documents(docs: DataFrame, weights: tuple = WEIGHTS, max_repeats: float = MAX_REPEATS) -> DataFrame:
-    """The mixed corpus: every row of ``docs(doc_id, source, text, ...)`` as often as the mix takes it."""
+    """The mixed corpus: every row of ``docs(doc_id, source, text, ...)`` as often as the mix takes it.
+
+    A row's copies follow from its id and its source's rate, so texts stay where they are.
+    """
     keys = [F.col("doc_id").alias("doc_id"), F.col("source").alias("source")]
     plan = stage(docs.select(*keys, word_count(F.col("text")).alias("size")))
-    rates = (copies_per_document(plan, weights, max_repeats)
-             .groupBy("doc_id", "source").agg(F.max("copies").alias("_mix_copies"))
-             .withColumnsRenamed({"doc_id": "_mix_doc", "source": "_mix_source"}))
-    joined = docs.join(rates, docs["doc_id"].eqNullSafe(F.col("_mix_doc"))
-                       & docs["source"].eqNullSafe(F.col("_mix_source")))
-    return (joined.withColumn("_mix_turn", F.explode(F.array_repeat(F.lit(0), F.col("_mix_copies").cast("int"))))
+    rates = source_rates(plan, weights, max_repeats).select("source", F.col("rate").alias("_mix_rate"), F.col("seed").alias("_mix_seed"))
+    copies = _copies(F.col("_mix_rate"), F.col("doc_id"), F.col("_mix_seed"))
+    return (_with_source(docs, rates).withColumn("_mix_turn", F.explode(F.array_repeat(F.lit(0), copies.cast("int"))))
             .select(*docs.columns))
 
 

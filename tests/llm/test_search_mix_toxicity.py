@@ -115,3 +115,10 @@ def test_one_class_or_no_labels(spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.train(docs, none).score("some text") < 1e-6
     assert toxicity.train(docs, spark.createDataFrame([(1, 1), (2, 1)], "doc_id long, toxic int")).score("any") > 0.99
+
+
+def test_mixing_leaves_texts_where_they_are(spark):
+    docs = spark.createDataFrame([(i, f"s{i % 3}", "a b c") for i in range(60)] + [(None, None, None)], "doc_id long, source string, text string")
+    mixed = source_mixing.mix_documents(docs)
+    assert "Exchange hashpartitioning" not in mixed._jdf.queryExecution().executedPlan().toString()
+    assert {r["text"] for r in mixed.collect()} == {"a b c"}
