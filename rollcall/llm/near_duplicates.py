@@ -48,6 +48,8 @@ SET_BLOCK = 256
 CANDIDATE = THRESHOLD - 4 * (THRESHOLD * (1 - THRESHOLD) / SKETCH) ** 0.5
 #: 5-grams compared at once.
 COLUMNS = 4096
+#: Hash slots that tell which texts may belong to a group; their number bounds what every task gets to know.
+SLOTS = 1 << 22
 
 
 def gram_sets(texts: list[str | None], gram: int = GRAM) -> Iterator[np.ndarray]:
@@ -208,7 +210,11 @@ def text_classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         for part in batches:
             yield pd.Series([g.tobytes() for g in gram_sets(part.tolist())], dtype=object)
 
+    # Most texts belong to no group. They are left out before the join, so that they aren't shuffled.
+    slot = F.pmod(F.xxhash64("digest"), F.lit(SLOTS))
+    taken = groups.select(slot.alias("slot")).distinct()
     written = docs.select(F.col("doc_id").alias("first_id"), "text", F.md5(text.cast("binary")).alias("digest"))
+    written = written.join(F.broadcast(taken), slot == F.col("slot"), "left_semi")
     members = written.join(groups, ["first_id", "digest"]).select("component", "size", "rep", grams("text").alias("grams")).dropDuplicates(["rep"])
     links = stage(compare_within(members, "component", "grams", sets_alike, SET_BLOCK))
     counts = links.groupBy("rep").agg(F.sum("links").alias("n_links"))

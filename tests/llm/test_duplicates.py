@@ -151,3 +151,13 @@ def test_single_and_no_documents(spark, tmp_path):
     assert only["near_next"] == 1.0
     assert only["edited_sha256"] == hashlib.sha256(b"abcd efab").hexdigest()
     assert fingerprinted(spark, [], tmp_path / "none") == {}
+
+
+def test_texts_outside_groups_may_share_a_slot(spark, monkeypatch):
+    """The filter before the join only saves work: with a single slot, which lets every text through, nothing changes."""
+    texts = [" ".join(f"w{i}x{k}" for k in range(40)) for i in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts + [t + " more" for t in texts[:5]])), "doc_id long, text string")
+    filtered = sorted(map(tuple, near_duplicates.similar_documents(docs).collect()))
+    monkeypatch.setattr(near_duplicates, "SLOTS", 1)
+    assert sorted(map(tuple, near_duplicates.similar_documents(docs).collect())) == filtered
+    assert sum(row[3] for row in filtered) == 10
