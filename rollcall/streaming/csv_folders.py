@@ -14,7 +14,7 @@ from rollcall.plans.students import typed_roster
 from rollcall.plans.swipes import typed_swipes
 from rollcall.sinks.dated import create_reload_table, loaded_rows
 from rollcall.sinks.tables import create_table
-from rollcall.sources.csv_exports import by_heading, file_cells
+from rollcall.sources.csv_exports import by_heading, export_records
 from rollcall.sources.csv_records import LINES
 from rollcall.streaming.drop_folder import BATCH_ID, append_batches, batch_keyed_table_schema, consume_drop_folder, reload_batches
 from rollcall.streaming.pipelines import EXPORT_KEY, EXPORT_KEY_SCHEMA
@@ -45,7 +45,7 @@ def ingest_csv_folders(spark: SparkSession, folders: dict[str, str], database: s
             apply = append_batches(table, typed, key=EXPORT_KEY, archive_root=archive_root, archive_name=target)
 
         def apply_lines(lines: DataFrame, batch_id: int, apply=apply, export=export) -> None:
-            apply(by_heading(file_cells(lines), export), batch_id)
+            apply(by_heading(export_records(lines), export), batch_id)
 
         consume_drop_folder(spark, folder, TEXT, apply_lines, f"{checkpoints}/{target}", "text", files_per_batch, LINES, lambda lines: lines.select("value", "_metadata"))
         if export in reloads:

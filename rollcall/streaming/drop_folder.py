@@ -52,6 +52,11 @@ def file_order(path_col: str) -> F.Column:
     return F.concat(F.coalesce(file_date_digits(F.col(path_col)), F.lit("00000000")), F.lit("|"), F.col(path_col))
 
 
+def _by_file(rows: DataFrame, file_order_col: str) -> DataFrame:
+    """Gather rows that were dealt out by their keys, as else every task would write a part of every file. Large files stay split."""
+    return rows.hint("rebalance", F.col(file_order_col))
+
+
 def _archive(rows: DataFrame, file_order_col: str, path: str) -> None:
     """Write a batch as CSV, one folder per export file, named by its date and a digest of its path."""
     order = F.col(file_order_col)
@@ -72,7 +77,7 @@ def reload_batches(table: str, typed: Callable[..., DataFrame], path_col: str =
         rows = rows.withColumn("_file_order", file_order(path_col))
         stored, _ = reload_files(typed(rows, keep=("_file_order",)), table, "date", "_file_order")
         if archive_root:
-            _archive(stored, FILE.name, f"{archive_root}/{archive_name}-batch-{batch_id:06d}")
+            _archive(_by_file(stored, FILE.name) if key else stored, FILE.name, f"{archive_root}/{archive_name}-batch-{batch_id:06d}")
 
     return apply
 
@@ -103,6 +108,6 @@ def append_batches(table: str, transform: Callable[..., DataFrame], key: list[st
             out.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
         if archive_root:
             cleaned = spark.table(table).where(F.col(BATCH_ID) == batch_id).withColumn("_file_order", file_order("export_file"))
-            _archive(cleaned.drop(BATCH_ID, *key), "_file_order", f"{archive_root}/{archive_name}-batch-{batch_id:06d}")
+            _archive(_by_file(cleaned.drop(BATCH_ID, *key), "_file_order"), "_file_order", f"{archive_root}/{archive_name}-batch-{batch_id:06d}")
 
     return apply

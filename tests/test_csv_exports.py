@@ -100,3 +100,10 @@ def test_lines_are_parsed_once(spark, tmp_path):
     records = csv_records(spark.read.options(**LINES).text(str(tmp_path)))
     assert "ArrowEvalPython" not in records._jdf.queryExecution().executedPlan().toString()
     assert sorted((r["record_no"], r["cells"]) for r in records.collect()) == [(1, ["x", "y\nz"]), (2, ["1", "2"])]
+
+
+def test_records_are_not_shuffled(spark, tmp_path):
+    """Made-up roster without broken or empty lines: headings are joined to its records where these are read."""
+    rows = read_exports(spark, write(tmp_path / "roster", "r_20240901.csv", 'Name,Student ID,YOG,Homeroom\n"Doe, A",1,2026,H1\n"",,,\n"Doe, B",2,2026,\n'), "student_exports")
+    assert "hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(r)[1:] for r in rows.collect()) == [(1, "Doe, A", 1, 2026, "H1"), (3, "Doe, B", 2, 2026, None)]
